@@ -45,39 +45,52 @@ def tumbling_distinct(df: DataFrame, ts: str, size, value: str, out: str,
     )
 
 
-def sliding_counts(df: DataFrame, keys: list[str], ts: str, size, slide,
-                   count_name: str = "cnt") -> DataFrame:
-    """Rows per key and sliding window (``size`` long, starting every ``slide``).
+def pane_counts(df: DataFrame, keys: list[str], ts: str, slide, count_name: str = "_n") -> DataFrame:
+    """Rows per key and epoch-aligned pane of ``slide``: keys, ``_pane`` (start in ms), count."""
+    slide_ms = duration_ms(slide)
+    ms = epoch_millis(F.col(ts))
+    return (
+        df.select(*keys, (ms - F.pmod(ms, F.lit(slide_ms))).alias("_pane"))
+        .groupBy(*keys, "_pane")
+        .agg(F.count(F.lit(1)).alias(count_name))
+    )
 
-    Every row falls in ``size / slide`` windows; ``size`` must be a multiple of
-    ``slide``. Output: keys, window_start, window_end, count; only windows with
-    rows appear.
-    """
+
+def windows_from_panes(panes: DataFrame, keys: list[str], size, slide, count_name: str = "cnt",
+                       pane_count: str = "_n") -> DataFrame:
+    """Sliding-window counts from pane counts (``_pane`` in ms): each pane adds to ``size / slide`` windows."""
     size_ms, slide_ms = duration_ms(size), duration_ms(slide)
     if size_ms % slide_ms:
         raise ValueError("window size must be a multiple of the slide")
     per_window = size_ms // slide_ms
-    ms = epoch_millis(F.col(ts))
-    panes = (
-        df.select(*keys, (ms - F.pmod(ms, F.lit(slide_ms))).alias("_pane"))
-        .groupBy(*keys, "_pane")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
     if per_window == 1:
-        spread = panes.withColumnRenamed("_pane", "_start")
+        spread = panes.select(*keys, F.col("_pane").alias("_start"), pane_count)
     else:
         offsets = F.array(*[F.lit(k * slide_ms) for k in range(per_window)])
-        spread = (panes.select(*keys, "_pane", "_n", F.explode(offsets).alias("_k"))
-                  .select(*keys, (F.col("_pane") - F.col("_k")).alias("_start"), "_n"))
+        spread = (panes.select(*keys, "_pane", pane_count, F.explode(offsets).alias("_k"))
+                  .select(*keys, (F.col("_pane") - F.col("_k")).alias("_start"), pane_count))
     return (
         spread.groupBy(*keys, "_start")
-        .agg(F.sum("_n").alias(count_name))
+        .agg(F.sum(pane_count).alias(count_name))
         .select(*keys, millis_to_ts(F.col("_start")).alias("window_start"),
                 millis_to_ts(F.col("_start") + F.lit(size_ms)).alias("window_end"),
                 F.col(count_name).cast("bigint").alias(count_name))
     )
 
 
+def sliding_counts(df: DataFrame, keys: list[str], ts: str, size, slide,
+                   count_name: str = "cnt") -> DataFrame:
+    """Rows per key and sliding window (``size`` long, starting every ``slide``).
+
+    Every row falls in ``size / slide`` windows; ``size`` must be a multiple of
+    ``slide``. Output: keys, window_start, window_end, count; only windows with
+    rows appear.
+    """
+    if duration_ms(size) % duration_ms(slide):
+        raise ValueError("window size must be a multiple of the slide")
+    return windows_from_panes(pane_counts(df, keys, ts, slide), keys, size, slide, count_name)
+
+
 def window_of(ts: str | Column, size) -> Column:
     """The tumbling window struct ``{start, end}`` of ``size`` holding ``ts``."""
     col = F.col(ts) if isinstance(ts, str) else ts
