@@ -61,4 +61,5 @@ def result_sink(spark: SparkSession, data_dir: str, label: str = "page-views", o
     stored = spark.read.schema(
         "line_no bigint, user_id string, item_id string, category_id string, behavior string, ts timestamp"
     ).json(f"{base}/{label}")
-    return stored.select(F.lit(label).alias("label"), "*")
+    return stored.select(F.lit(label).alias("label"), "line_no", "user_id", "item_id", "category_id",
+                         "behavior", "ts")
