@@ -63,6 +63,13 @@ def windows_from_panes(panes: DataFrame, keys: list[str], size, slide, count_nam
     if size_ms % slide_ms:
         raise ValueError("window size must be a multiple of the slide")
     per_window = size_ms // slide_ms
+    if keys:
+        # A key has at most one pane per slide of its time range, so hashing panes by
+        # key cannot concentrate a hot key; the window aggregation then needs no
+        # further shuffle, and the fan-out runs in as many tasks as the session's
+        # shuffle partitions instead of the few that small pane data coalesces into.
+        n = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        panes = panes.repartition(n, *keys)
     if per_window == 1:
         spread = panes.select(*keys, F.col("_pane").alias("_start"), pane_count)
     else:
