@@ -51,32 +51,86 @@ def map_with_setup(df: DataFrame, fn: Callable[[Any, pd.DataFrame], pd.DataFrame
     return df.mapInPandas(per_task, schema)
 
 
+def apply_sorted_groups(df: DataFrame, keys: list[str], order: list[str],
+                        fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str,
+                        partitions: int | None = None) -> DataFrame:
+    """Call ``fn`` once per group of equal ``keys``, with the group's rows sorted by ``order``.
+
+    Rows are hash-partitioned by the keys and sorted within each partition, so a
+    group is a contiguous run; Arrow batches stream through one Python worker per
+    partition and a group that spans two batches is joined before ``fn`` sees
+    it. This costs one shuffle and a sort, and far less per group than a grouped
+    map. A group is held in memory while ``fn`` runs.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    clustered = df.repartition(n, *keys).sortWithinPartitions(*keys, *order)
+
+    def run(frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        if not len(frame):
+            return
+        for _, group in frame.groupby(keys, sort=False, dropna=False):
+            out = fn(group.reset_index(drop=True))
+            if out is not None and len(out):
+                yield out
+
+    def same_as_last(frame: pd.DataFrame) -> pd.Series:
+        last = frame[keys].iloc[-1]
+        same = pd.Series(True, index=frame.index)
+        for k in keys:
+            same &= frame[k].isna() if pd.isna(last[k]) else (frame[k] == last[k])
+        return same
+
+    def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry = None
+        for batch in batches:
+            frame = batch if carry is None else pd.concat([carry, batch], ignore_index=True)
+            if not len(frame):
+                continue
+            # Rows are sorted, so the last group is a suffix and may continue in the
+            # next batch: keep it back.
+            first_tail = int(same_as_last(frame).to_numpy().nonzero()[0][0])
+            carry = frame.iloc[first_tail:].reset_index(drop=True)
+            outs = list(run(frame.iloc[:first_tail]))
+            if outs:
+                yield pd.concat(outs, ignore_index=True)
+        if carry is not None and len(carry):
+            outs = list(run(carry))
+            if outs:
+                yield pd.concat(outs, ignore_index=True)
+
+    return clustered.mapInPandas(per_partition, schema)
+
+
 def mergeable_fold(df: DataFrame, key: str, fn_schema: str, state_schema: str,
                    accumulate: Callable[[pd.DataFrame], pd.DataFrame],
                    merge: Callable[[pd.DataFrame], pd.DataFrame],
-                   finish: Callable[[pd.DataFrame], pd.DataFrame],
-                   salt_col: str, pieces: int = 64) -> DataFrame:
+                   finish: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
     """Fold each key's rows with a user-written accumulate / merge / finish.
 
-    ``accumulate(rows)`` turns a piece of one key's rows into one state row;
+    ``accumulate(rows)`` turns some rows of one key into one state row;
     ``merge(states)`` combines state rows of one key into one; ``finish(state)``
-    turns it into output rows. Each key is split into ``pieces`` by a hash of
-    ``salt_col`` and folded piece by piece, so a hot key is spread over many
-    tasks and the final merge of a key only sees ``pieces`` state rows.
+    turns it into output rows. Every input batch is folded per key where it is
+    read (a map-side combine), so only state rows are shuffled and a hot key
+    reaches its final merge as one state row per input batch.
     """
-    salted = df.withColumn("_piece", F.pmod(F.xxhash64(F.col(salt_col)), F.lit(pieces)))
-    partial = salted.groupBy(key, "_piece").applyInPandas(
-        lambda pdf: accumulate(pdf.drop(columns=["_piece"])), state_schema)
-    merged = partial.groupBy(key).applyInPandas(lambda pdf: finish(merge(pdf)), fn_schema)
-    return merged
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            outs = [accumulate(g) for _, g in batch.groupby(key, sort=False, dropna=False)]
+            if outs:
+                yield pd.concat(outs, ignore_index=True)
+
+    states = df.mapInPandas(partial, state_schema)
+    return apply_sorted_groups(states, [key], [], lambda g: finish(merge(g)), fn_schema)
 
 
 def window_apply(df: DataFrame, key: str, ts: str, size: str, fn: Callable[[pd.DataFrame], pd.DataFrame],
-                 schema: str) -> DataFrame:
-    """Call ``fn`` with all rows of each (key, tumbling window); rows carry window_start/window_end.
+                 schema: str, order: list[str] | None = None) -> DataFrame:
+    """Call ``fn`` with all rows of each (key, tumbling window), sorted by ``order``.
 
-    A window's rows are held together by definition, so the window size bounds a group.
+    Rows carry window_start and window_end. A window's rows are held together
+    by definition, so the window size bounds a group.
     """
     w = F.window(F.col(ts), size)
     rows = df.withColumn("window_start", w.start).withColumn("window_end", w.end)
-    return rows.groupBy(key, "window_start", "window_end").applyInPandas(fn, schema)
+    return apply_sorted_groups(rows, [key, "window_start"], order or [ts], fn, schema)

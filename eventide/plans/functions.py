@@ -82,13 +82,13 @@ def _finish(state: pd.DataFrame) -> pd.DataFrame:
     })
 
 
-def custom_aggregate(spark: SparkSession, data_dir: str, pieces: int = 64) -> DataFrame:
+def custom_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key: readings with a value, their mean and their range, by a user-written fold."""
     readings = read_table(spark, data_dir, "int_readings")
     return mergeable_fold(readings.select("key", "seq", "value"), "key",
                           "key bigint, n bigint, mean_value double, value_range bigint",
                           "key bigint, n bigint, total bigint, lo bigint, hi bigint",
-                          _accumulate, _merge, _finish, salt_col="seq", pieces=pieces)
+                          _accumulate, _merge, _finish)
 
 
 def _window_summary(rows: pd.DataFrame) -> pd.DataFrame:
@@ -106,4 +106,4 @@ def window_apply(spark: SparkSession, data_dir: str, size: str = "1 minute") ->
     visits = read_table(spark, data_dir, "url_visits")
     return apply_per_window(visits, "user", "ts", size, _window_summary,
                             "user string, window_start timestamp, window_end timestamp, clicks bigint, "
-                            "distinct_urls bigint, first_url string")
+                            "distinct_urls bigint, first_url string", order=["seq"])

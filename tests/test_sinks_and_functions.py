@@ -148,7 +148,7 @@ def test_table_udf_matches_python(spark, sf001):
 def test_custom_aggregate_matches_sql(spark, sf001):
     sql = """SELECT key, count(value) AS n, avg(value) AS mean_value,
                     (max(value) - min(value))::BIGINT AS value_range FROM int_readings GROUP BY key"""
-    got = functions.custom_aggregate(spark, sf001, pieces=16)
+    got = functions.custom_aggregate(spark, sf001)
     assert_same_rows(got, duckdb_result(sql, sf001, ["int_readings"]), ("mean_value",))
 
 
@@ -159,3 +159,27 @@ def test_window_apply_matches_sql(spark, sf001):
            count(*) AS clicks, count(DISTINCT url) AS distinct_urls, arg_min(url, seq) AS first_url
     FROM (SELECT *, epoch_ms(ts) - epoch_ms(ts) % 60000 AS b FROM url_visits) GROUP BY 1, 2, 3"""
     assert_same_rows(functions.window_apply(spark, sf001), duckdb_result(sql, sf001, ["url_visits"]))
+
+
+def test_sorted_groups_cross_batches_and_null_keys(spark):
+    from eventide.operators.udf import apply_sorted_groups
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        rows = [(None if i % 11 == 0 else i % 5, i) for i in range(200)]
+        df = spark.createDataFrame(rows, "k int, x int")
+
+        def summary(g: pd.DataFrame) -> pd.DataFrame:
+            k = g["k"].iloc[0]
+            return pd.DataFrame({"k": [None if pd.isna(k) else int(k)], "n": [len(g)], "first": [int(g["x"].iloc[0])]})
+
+        got = sorted(apply_sorted_groups(df, ["k"], ["x"], summary, "k int, n bigint, first int", 3).collect(),
+                     key=lambda r: (r.k is not None, r.k or 0))
+        want = {}
+        for k, x in rows:
+            n, first = want.get(k, (0, x))
+            want[k] = (n + 1, min(first, x))
+        assert [(r.k, r.n, r.first) for r in got] == sorted(
+            [(k, n, f) for k, (n, f) in want.items()], key=lambda t: (t[0] is not None, t[0] or 0))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
