@@ -11,9 +11,9 @@ task. Instead the order column is cut into ranges ("buckets"):
    carry-in of everything in earlier buckets of the key;
 4. the carry-in is joined back and combined with the in-bucket value.
 
-Buckets are equal-width ranges of the first order column between its minimum
-and maximum, so a hot key is split across all buckets its rows span. Only the
-minimum, maximum and row count come back to the driver.
+Buckets are ranges of the first order column cut at its approximate quantiles,
+so they hold about equally many rows and a hot key is split across all buckets
+its rows span. Only the row count and the boundaries come back to the driver.
 
 Supported kinds: ``count`` (non-null values, or rows when the column is None),
 ``sum``, ``max``, ``min`` and ``last`` (value of the latest row, nulls
@@ -102,16 +102,28 @@ def _combine(spec: Running, carry: Column, part: Column, part_rows: Column) -> C
     raise ValueError(spec.kind)
 
 
-def bucket_bounds(df: DataFrame, order_col: str, rows_per_bucket: int, min_buckets: int) -> tuple[int, int, int]:
-    """(low, width, count) of equal-width buckets over ``order_col``."""
-    row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                 F.count(F.lit(1)).alias("n")).first()
-    if row is None or row["lo"] is None:
-        return 0, 1, 1
-    lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
+def bucket_splits(df: DataFrame, order_col: str, rows_per_bucket: int, min_buckets: int) -> list[float]:
+    """Bucket boundaries on ``order_col``: approximate quantiles, so buckets hold about
+    equally many rows whatever the spread of the values. Only the boundaries (one
+    number per bucket) and the row count reach the driver."""
+    n = df.where(F.col(order_col).isNotNull()).count()
     buckets = max(min_buckets, math.ceil(n / max(1, rows_per_bucket)), 1)
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    return lo, width, buckets
+    if n == 0 or buckets == 1:
+        return [-math.inf, math.inf]
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = df.approxQuantile(order_col, probs, 1.0 / (4 * buckets))
+    inner = sorted(set(float(c) for c in cuts if c is not None))
+    return [-math.inf, *inner, math.inf]
+
+
+def _with_bucket(df: DataFrame, order_col: str, splits: list[float], bucket_col: str) -> DataFrame:
+    from pyspark.ml.feature import Bucketizer
+
+    tmp = f"{bucket_col}_in"
+    staged = df.withColumn(tmp, F.col(order_col).cast("double"))
+    out = Bucketizer(splits=splits, inputCol=tmp, outputCol=bucket_col, handleInvalid="keep").transform(staged)
+    # Rows with a null order value sort first: they get the bucket before all others.
+    return out.withColumn(bucket_col, F.coalesce(F.col(bucket_col).cast("bigint"), F.lit(-1).cast("bigint"))).drop(tmp)
 
 
 def running_aggregates(df: DataFrame, keys: list[str], order: list[str], specs: list[Running],
@@ -126,11 +138,8 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[str], specs:
     spark = df.sparkSession
     if min_buckets is None:
         min_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lo, width, _ = bucket_bounds(df, order[0], rows_per_bucket, min_buckets)
-    first = F.col(order[0])
-    bucket = F.coalesce(F.floor((first.cast("decimal(20,0)") - F.lit(lo)) / F.lit(width)).cast("bigint"),
-                        F.lit(-1).cast("bigint"))
-    rows = df.withColumn(bucket_col, bucket)
+    splits = bucket_splits(df, order[0], rows_per_bucket, min_buckets)
+    rows = _with_bucket(df, order[0], splits, bucket_col)
     order_cols = [F.col(c).asc_nulls_first() for c in order]
     end = 0 if include_current else -1
     w_in = Window.partitionBy(*keys, bucket_col).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)
