@@ -94,3 +94,14 @@ FROM ({BEHAVIOR_ROWS_SQL})
 """
 
 REDISTRIBUTE_BY_KEY_SQL = PARSE_BEHAVIOR_LOG_SQL
+
+HOT_ITEMS_REPORT_SQL = f"""
+WITH top AS ({HOT_ITEMS_FROM_LOG_SQL})
+SELECT window_end,
+       'window end: ' || strftime(window_end AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') || '.'
+       || coalesce(nullif(rtrim(lpad(CAST(epoch_us(window_end) % 1000000 AS VARCHAR), 6, '0'), '0'), ''), '0')
+       || chr(10)
+       || string_agg('No.' || rank || ': item ' || item_id || ', views ' || views, chr(10) ORDER BY rank)
+       || chr(10) AS report
+FROM top GROUP BY window_end
+"""

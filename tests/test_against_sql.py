@@ -14,6 +14,7 @@ CASES = [
     (behavior.hot_items_from_log, behavior_sql.HOT_ITEMS_FROM_LOG_SQL, ["behavior_log"], ()),
     (behavior.hot_users_from_log, behavior_sql.HOT_USERS_FROM_LOG_SQL, ["behavior_log"], ()),
     (behavior.hourly_unique_visitors, behavior_sql.HOURLY_UNIQUE_VISITORS_SQL, ["behavior_log"], ()),
+    (behavior.hot_items_report, behavior_sql.HOT_ITEMS_REPORT_SQL, ["behavior_log"], ()),
     (behavior.behavior_fanout, behavior_sql.BEHAVIOR_FANOUT_SQL, ["behavior_log"], ()),
     (behavior.route_behavior_outputs, behavior_sql.ROUTE_BEHAVIOR_OUTPUTS_SQL, ["behavior_log"], ()),
     (behavior.redistribute_by_key, behavior_sql.REDISTRIBUTE_BY_KEY_SQL, ["behavior_log"], ()),
