@@ -28,6 +28,21 @@ from eventide.operators.prefix import Running, running_aggregates
 ON_TIME, IN_GRACE, TOO_LATE = "on_time", "in_grace", "too_late"
 
 
+def event_time(df: DataFrame, ts: str, delay="0 seconds") -> DataFrame:
+    """Name ``ts`` as the event time of a stream and the disorder tolerated (the watermark delay).
+
+    A time without zone (``timestamp_ntz``) is taken as a UTC wall time, since
+    watermarks need a ``timestamp``. On a batch DataFrame Spark ignores the
+    watermark; use :func:`with_watermark_column` there.
+    """
+    d = duration_ms(delay)
+    col = F.col(ts)
+    if dict(df.dtypes).get(ts) == "timestamp_ntz":
+        session_tz = df.sparkSession.conf.get("spark.sql.session.timeZone")
+        col = F.convert_timezone(F.lit("UTC"), F.lit(session_tz), col)
+    return df.withColumn(ts, col.cast("timestamp")).withWatermark(ts, f"{d} milliseconds")
+
+
 def with_watermark_column(df: DataFrame, order: str, ts: str, delay=0, out: str = "watermark") -> DataFrame:
     """Add the watermark in force when each row arrived (null for the first row)."""
     d = duration_ms(delay)

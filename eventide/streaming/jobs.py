@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.text import tokens
 from eventide.functions.time import duration_ms
+from eventide.operators.lateness import event_time
 from eventide.operators.ranking import top_n_per_window
 from eventide.operators.windows import pane_counts, windows_from_panes
 from eventide.session import work_dir
@@ -162,7 +163,7 @@ def keyed_window_count_writer(spark: SparkSession, data_dir: str, sink: str, siz
     and rows arriving after that are dropped."""
     lines = read_stream_table(spark, data_dir, "keyed_lines")
     parsed, _ = decode_key_time_lines(lines, keep=["seq"])
-    counts = (parsed.withWatermark("ts", delay)
+    counts = (event_time(parsed, "ts", delay)
               .groupBy("key", F.window("ts", f"{duration_ms(size)} milliseconds").alias("w"))
               .agg(F.count(F.lit(1)).alias("cnt"))
               .select("key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cnt"))

@@ -10,8 +10,10 @@ from eventide.functions.time import duration_ms
 from eventide.session import work_dir
 from eventide.sources.tables import read_stream_table
 from eventide.streaming.processors import (
+    ONE_TO_ONE_OUTPUT,
     RISING_OUTPUT,
     THROTTLED_OUTPUT,
+    OneToOneMatchProcessor,
     RisingAlertProcessor,
     ThrottledMeanProcessor,
 )
@@ -80,3 +82,33 @@ def keyed_process_throttled_mean(spark: SparkSession, data_dir: str, work: str |
     base = work or work_dir(spark, "keyed_process")
     run_available(throttled_mean_writer(spark, data_dir, f"{base}/sink"), f"{base}/checkpoint")
     return read_throttled_means(spark, f"{base}/sink")
+
+
+def one_to_one_writer(spark: SparkSession, data_dir: str, sink: str, timeout: str = "5 seconds",
+                      max_files_per_trigger: int | None = None):
+    """Two connected streams (orders, payments) tagged with a side and matched per order id."""
+    o = read_stream_table(spark, data_dir, "order_events", max_files_per_trigger).select(
+        "order_id", F.lit(0).alias("side"), "seq", F.unix_micros("ts").alias("t"))
+    p = read_stream_table(spark, data_dir, "pay_events", max_files_per_trigger).select(
+        "order_id", F.lit(1).alias("side"), "seq", F.unix_micros("ts").alias("t"))
+    events = keyed_process(o.unionByName(p), "order_id", OneToOneMatchProcessor(duration_ms(timeout) * 1000),
+                           ONE_TO_ONE_OUTPUT)
+    return events.writeStream.outputMode("append").foreachBatch(epoch_writer(sink))
+
+
+def read_one_to_one(spark: SparkSession, sink: str, finished: bool = True) -> DataFrame:
+    """Matches and unmatched rows; with ``finished``, also the rows still waiting at the end."""
+    events = read_epochs(spark, sink, ONE_TO_ONE_OUTPUT)
+    rows = events.where(F.col("kind") == "final").drop("kind", "epoch")
+    if finished:
+        pending = latest_per_key(events.where(F.col("kind") == "pending"), ["order_id"])
+        rows = rows.unionByName(pending.where(F.col("status").isNotNull()).drop("kind"))
+    return rows.select("order_id", "status", "first_side", "order_seq", "pay_seq",
+                       F.timestamp_micros("order_us").alias("order_ts"), F.timestamp_micros("pay_us").alias("pay_ts"))
+
+
+def order_payment_reconcile_one_to_one_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """One-to-one order/payment matching over two live streams with keyed state."""
+    base = work or work_dir(spark, "order_payment_reconcile_one_to_one_stream")
+    run_available(one_to_one_writer(spark, data_dir, f"{base}/sink"), f"{base}/checkpoint")
+    return read_one_to_one(spark, f"{base}/sink")

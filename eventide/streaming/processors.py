@@ -112,3 +112,64 @@ class ThrottledMeanProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+ONE_TO_ONE_OUTPUT = ("order_id string, kind string, status string, first_side string, order_seq bigint, "
+                     "pay_seq bigint, order_us bigint, pay_us bigint")
+
+
+class OneToOneMatchProcessor(StatefulProcessor):
+    """Match orders and payments of one order id one to one, over two connected streams.
+
+    Input columns: order_id, side (0 order, 1 payment), seq, t (µs); rows are
+    handled in (t, side, seq) order. At most one row waits per key: a row on the
+    other side at most ``timeout_us`` after it matches it; any other row sends the
+    waiting row out unmatched and waits itself. Each micro-batch also emits the
+    row still waiting (kind "pending"), which is unmatched if the input ends.
+    """
+
+    def __init__(self, timeout_us: int = 5_000_000):
+        self.timeout_us = int(timeout_us)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("waiting", "side int, seq bigint, t bigint")
+
+    @staticmethod
+    def _unmatched(key, side, seq, t):
+        if side == 0:
+            return (key, "final", "payment_missing", None, seq, None, t, None)
+        return (key, "final", "order_missing", None, None, seq, None, t)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        frames = [f for f in rows if len(f)]
+        k = key[0]
+        waiting = self.state.get() if self.state.exists() else None
+        out = []
+        if frames:
+            batch = pd.concat(frames, ignore_index=True).sort_values(["t", "side", "seq"], kind="stable")
+            for side, seq, t in zip(batch["side"].tolist(), batch["seq"].tolist(), batch["t"].tolist()):
+                side, seq, t = int(side), int(seq), int(t)
+                if waiting is not None and waiting[0] != side and t - waiting[2] <= self.timeout_us:
+                    o, p = (waiting, (side, seq, t)) if waiting[0] == 0 else ((side, seq, t), waiting)
+                    out.append((k, "final", "matched", "order" if waiting[0] == 0 else "payment",
+                                o[1], p[1], o[2], p[2]))
+                    waiting = None
+                else:
+                    if waiting is not None:
+                        out.append(self._unmatched(k, *waiting))
+                    waiting = (side, seq, t)
+        if waiting is None:
+            self.state.clear()
+            out.append((k, "pending", None, None, None, None, None, None))
+        else:
+            self.state.update(waiting)
+            pending = self._unmatched(k, *waiting)
+            out.append((k, "pending", *pending[2:]))
+        cols = ["order_id", "kind", "status", "first_side", "order_seq", "pay_seq", "order_us", "pay_us"]
+        df = pd.DataFrame(out, columns=cols)
+        for c in ["order_seq", "pay_seq", "order_us", "pay_us"]:
+            df[c] = df[c].astype("Int64")
+        yield df
+
+    def close(self) -> None:
+        pass

@@ -196,3 +196,27 @@ def test_followups_one_per_key_and_due_time(spark):
     df = spark.createDataFrame([("a", ms(0)), ("a", ms(0)), ("a", ms(1)), ("b", ms(0))], "k string, ts timestamp")
     got = sorted((r.k, int(r.due_ts.timestamp() * 1000)) for r in delayed_followups(df, "k", "ts", "5 seconds").collect())
     assert got == [("a", 5000), ("a", 5001), ("b", 5000)]
+
+
+def test_text_lines_round_trip(spark, sf001):
+    import os
+    import tempfile
+
+    from eventide.plans.behavior import behavior_rows
+    from eventide.sources.behavior import parse_behavior
+    from eventide.sources.tables import read_table
+    from eventide.sources.text_files import read_lines, write_lines
+
+    lines = read_table(spark, sf001, "behavior_log").where(~F.col("line").contains("\n") & ~F.col("line").contains("\r"))
+    path = os.path.join(tempfile.mkdtemp(prefix="eventide-text-"), "lines")
+    write_lines(lines, "line", path)
+    back = parse_behavior(read_lines(spark, path), keep=[])
+    want = behavior_rows(spark, sf001).join(lines.select("line_no"), "line_no").drop("line_no")
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+
+
+def test_event_time_sets_a_watermark(spark):
+    df = spark.createDataFrame([(dt.datetime(1970, 1, 1, 0, 0, 5),)], "ts timestamp_ntz")
+    out = lateness.event_time(df, "ts", "5 seconds")
+    assert dict(out.dtypes)["ts"] == "timestamp"
+    assert out.select(F.unix_millis("ts")).first()[0] == 5000

@@ -158,3 +158,39 @@ def test_keyed_window_count_stream_counts_are_bounded_by_batch(spark, sf001):
     joined = got.alias("g").join(full.alias("f"), ["key", "window_start"])
     assert joined.count() == got.count()
     assert joined.where(F.col("g.cnt") > F.col("f.cnt")).count() == 0
+
+
+def test_one_to_one_stream_equals_batch(spark, sf001):
+    from eventide.plans import orders
+
+    _same(keyed.order_payment_reconcile_one_to_one_stream(spark, sf001),
+          orders.order_payment_reconcile_one_to_one(spark, sf001))
+
+
+def test_one_to_one_stream_restarts_on_time_ordered_parts(spark, sf001, fresh_dirs):
+    from eventide.plans import orders
+
+    data, work = fresh_dirs
+    o_parts = _split_table(sf001, data, "order_events", "ts", 2)
+    p_parts = _split_table(sf001, data, "pay_events", "ts", 2)
+    # Split both feeds at the same instant so each run sees a time range of both.
+    import pyarrow.parquet as pq
+
+    cut = pq.read_table(o_parts[1]).column("ts")[0]
+    o_all = pq.read_table(os.path.join(sf001, "order_events.parquet"))
+    p_all = pq.read_table(os.path.join(sf001, "pay_events.parquet"))
+    import pyarrow.compute as pc
+
+    stage = tempfile.mkdtemp(prefix="eventide-stage-")
+    for name, t in [("order_events", o_all), ("pay_events", p_all)]:
+        early = t.filter(pc.less(t.column("ts"), cut))
+        late = t.filter(pc.greater_equal(t.column("ts"), cut))
+        pq.write_table(early, os.path.join(stage, f"{name}-0.parquet"))
+        pq.write_table(late, os.path.join(stage, f"{name}-1.parquet"))
+    for name in ["order_events", "pay_events"]:
+        _land(os.path.join(stage, f"{name}-0.parquet"), data, name)
+    run_available(keyed.one_to_one_writer(spark, data, f"{work}/sink"), f"{work}/ck")
+    for name in ["order_events", "pay_events"]:
+        _land(os.path.join(stage, f"{name}-1.parquet"), data, name)
+    run_available(keyed.one_to_one_writer(spark, data, f"{work}/sink"), f"{work}/ck")
+    _same(keyed.read_one_to_one(spark, f"{work}/sink"), orders.order_payment_reconcile_one_to_one(spark, sf001))
