@@ -26,7 +26,8 @@ def split_fields(text, sep: str) -> Column:
     """
     text = _col(text)
     pattern = re.escape(sep)
-    stripped = F.regexp_replace(text, F.lit(pattern + "+\\z"), F.lit(""))
+    # Only a text ending with the separator has trailing empty fields to strip.
+    stripped = F.when(text.endswith(sep), F.regexp_replace(text, F.lit(pattern + "+\\z"), F.lit(""))).otherwise(text)
     return (
         F.when(text == F.lit(""), F.array(F.lit("")))
         .when(stripped == F.lit(""), F.array().cast("array<string>"))

@@ -25,7 +25,10 @@ REASON_BAD_TIME = "bad_time"
 def _decode(lines: DataFrame, line_col: str) -> DataFrame:
     # Trailing empty fields are stripped before splitting. An empty or all-comma
     # line yields one field here, which is as invalid as none.
-    fields = F.split(F.regexp_replace(F.col(line_col), ",+\\z", ""), ",", -1)
+    line = F.col(line_col)
+    # Only a line ending with the separator has trailing empty fields to strip.
+    stripped = F.when(line.endswith(","), F.regexp_replace(line, ",+\\z", "")).otherwise(line)
+    fields = F.split(stripped, ",", -1)
     # The one-element generator evaluates the split once per line: filters on
     # the decoded columns cannot be pushed below it, so the optimizer does not
     # copy the split into each predicate.

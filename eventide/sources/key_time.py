@@ -22,7 +22,9 @@ def decode_key_time_lines(lines: DataFrame, line_col: str = "line", unit: str =
                           keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """(parsed rows with key and ts, quarantined rows with the line and a reason)."""
     keep = keep if keep is not None else [c for c in lines.columns if c != line_col]
-    fields = F.split(F.regexp_replace(F.col(line_col), " +\\z", ""), " ", -1)
+    line = F.col(line_col)
+    stripped = F.when(line.endswith(" "), F.regexp_replace(line, " +\\z", "")).otherwise(line)
+    fields = F.split(stripped, " ", -1)
     # Split once per line (see the behaviour decoder): filters stay above the generator.
     decoded = lines.select("*", F.inline(F.array(F.struct(fields.alias("_f")))))
     decoded = decoded.withColumn("_ts", parse_epoch(F.get(F.col("_f"), 1), unit)).withColumn(
