@@ -11,7 +11,7 @@ from eventide.session import work_dir
 from eventide.sources.behavior import page_views, parse_behavior
 from eventide.sources.tables import read_stream_table
 from eventide.sources.topic import encode_lines
-from eventide.streaming.runner import run_available
+from eventide.streaming.runner import is_committed, run_available
 
 
 def publish_log_to_topic(spark: SparkSession, data_dir: str, topic: str = "behavior-log",
@@ -48,14 +48,16 @@ def result_sink(spark: SparkSession, data_dir: str, label: str = "page-views", o
     """Hand every micro-batch of parsed page views to a writer that files them under a label.
 
     The writer is an ordinary function of (batch, batch id); this one writes
-    each batch as JSON lines to ``<out>/<label>/epoch=<id>``, replacing a
-    replayed batch. Returns what the writer stored.
+    each batch as JSON lines to ``<out>/<label>/epoch=<id>``, once per batch
+    id. Returns what the writer stored.
     """
     base = out or work_dir(spark, "result_sink")
     views = page_views(parse_behavior(read_stream_table(spark, data_dir, "behavior_log"), keep=["line_no"]))
 
     def labelled_writer(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").json(f"{base}/{label}/epoch={epoch_id}")
+        path = f"{base}/{label}/epoch={epoch_id}"
+        if not is_committed(spark, path):
+            batch.write.mode("append").json(path)
 
     deliver_batches(views, labelled_writer, f"{base}/checkpoint")
     stored = spark.read.schema(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.session import work_dir
-from eventide.sources.sinks import apply_versioned_upsert, hash_fields, latest_writes, split_writes
+from eventide.sources.sinks import apply_versioned_upsert, latest_writes, split_writes
 from eventide.sources.tables import read_table
 
 MAX_KEY_LENGTH = 10  # the store's key column is varchar(10)
@@ -28,23 +28,25 @@ def jdbc_upsert(spark: SparkSession, data_dir: str, table: str | None = None) ->
     base = table or work_dir(spark, "kv_table")
     updates = read_table(spark, data_dir, "kv_updates")
     accepted, rejected = split_writes(updates, "v", "k", MAX_KEY_LENGTH)
-    rejected.write.mode("overwrite").parquet(f"{base}/rejected")
     winners = latest_writes(accepted, "k", "v", "seq")
     path = apply_versioned_upsert(spark, f"{base}/table", winners, "k", "v",
                                   initial=read_table(spark, data_dir, "kv_target"))
+    rejected.write.mode("append").parquet(f"{base}/rejected/{path.rsplit('/', 1)[-1]}")
     return spark.read.parquet(path).select("k", F.col("v").cast("int"))
 
 
 def hash_upsert(spark: SparkSession, data_dir: str, name: str = "kv", store: str | None = None) -> DataFrame:
     """The hash's final content: each key's last non-null value, as decimal text.
 
-    The content is stored as the table ``<store>/hash=<name>``, replaced as a
-    whole, so applying the same writes again stores the same content.
+    The content is stored as the versioned table ``<store>/hash=<name>``: each
+    apply merges the winning writes into the latest version, so applying the
+    same writes again stores the same content.
     ``eventide.sources.sinks.write_hash`` sends the same rows to a key-value
     server with a caller's client.
     """
     updates = read_table(spark, data_dir, "kv_updates").where(F.col("v").isNotNull())
-    fields = hash_fields(latest_writes(updates, "k", "v", "seq"), "k", "v")
-    path = f"{store or work_dir(spark, 'kv_hash')}/hash={name}"
-    fields.write.mode("overwrite").parquet(path)
+    winners = latest_writes(updates, "k", "v", "seq").select(F.col("k").alias("field"),
+                                                             F.col("v").cast("string").alias("value"))
+    table = f"{store or work_dir(spark, 'kv_hash')}/hash={name}"
+    path = apply_versioned_upsert(spark, table, winners, "field", "value")
     return spark.read.parquet(path).select("field", "value")

@@ -22,7 +22,7 @@ from eventide.sources.behavior import page_views, parse_behavior
 from eventide.sources.key_time import decode_key_time_lines
 from eventide.sources.tables import read_stream_table
 from eventide.sources.topic import MESSAGE_ID, decode_utf8
-from eventide.streaming.runner import epoch_writer, latest_per_key, read_epochs, run_available
+from eventide.streaming.runner import epoch_writer, latest_per_key, read_epochs, run_available, write_once
 
 
 def _paths(spark: SparkSession, job: str, work: str | None) -> tuple[str, str]:
@@ -110,9 +110,8 @@ def hot_items_topic_writer(spark: SparkSession, data_dir: str, sink: str, quaran
 
         batch.persist()
         parsed, bad = decode_behavior_lines(batch, keep=MESSAGE_ID)
-        pane_counts(page_views(parsed), ["item_id"], "ts", "5 minutes").write.mode("overwrite").parquet(
-            f"{sink}/epoch={epoch_id}")
-        bad.write.mode("overwrite").parquet(f"{quarantine}/epoch={epoch_id}")
+        write_once(pane_counts(page_views(parsed), ["item_id"], "ts", "5 minutes"), f"{sink}/epoch={epoch_id}")
+        write_once(bad, f"{quarantine}/epoch={epoch_id}")
         batch.unpersist()
 
     return lines.writeStream.outputMode("append").foreachBatch(write)
@@ -141,8 +140,8 @@ def key_time_writer(spark: SparkSession, data_dir: str, sink: str, quarantine: s
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch.persist()
         parsed, bad = decode_key_time_lines(batch, unit=unit, keep=["seq"])
-        parsed.write.mode("overwrite").parquet(f"{sink}/epoch={epoch_id}")
-        bad.write.mode("overwrite").parquet(f"{quarantine}/epoch={epoch_id}")
+        write_once(parsed, f"{sink}/epoch={epoch_id}")
+        write_once(bad, f"{quarantine}/epoch={epoch_id}")
         batch.unpersist()
 
     return lines.writeStream.outputMode("append").foreachBatch(write)

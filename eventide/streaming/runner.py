@@ -3,8 +3,8 @@
 A query's progress (source offsets and operator state) lives in its checkpoint
 folder; starting the same query again with the same checkpoint resumes where it
 stopped. Sinks written from ``foreachBatch`` put each micro-batch in its own
-``epoch=<id>`` folder and overwrite it, so a micro-batch replayed after a
-failure replaces its own output instead of adding to it.
+``epoch=<id>`` folder and skip a folder that is already committed, so a
+micro-batch replayed after a failure is not added twice.
 """
 
 from __future__ import annotations
@@ -26,16 +26,35 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """True when a completed Spark write (its ``_SUCCESS`` marker) exists at ``path``."""
+    jvm = spark._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
+def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as Parquet at ``path`` unless a completed write is already there.
+
+    A micro-batch replayed after a failure produces the same rows, so skipping
+    a committed folder keeps the sink exact without deleting anything; an
+    attempt that failed before committing left no data files behind.
+    """
+    if is_committed(df.sparkSession, path):
+        return
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
 def epoch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None,
                  partition_by: list[str] | None = None) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each micro-batch to ``path/epoch=<id>``."""
+    """A ``foreachBatch`` function writing each micro-batch once to ``path/epoch=<id>``."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         out = transform(batch) if transform else batch
-        writer = out.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{path}/epoch={epoch_id}")
+        write_once(out, f"{path}/epoch={epoch_id}", partition_by)
 
     return write
 
