@@ -12,9 +12,11 @@ from eventide.sources.tables import read_stream_table
 from eventide.streaming.processors import (
     ONE_TO_ONE_OUTPUT,
     RISING_OUTPUT,
+    RUNNING_COUNT_OUTPUT,
     THROTTLED_OUTPUT,
     OneToOneMatchProcessor,
     RisingAlertProcessor,
+    RunningCountProcessor,
     ThrottledMeanProcessor,
 )
 from eventide.streaming.runner import epoch_writer, latest_per_key, read_epochs, run_available, use_rocksdb_state
@@ -112,3 +114,21 @@ def order_payment_reconcile_one_to_one_stream(spark: SparkSession, data_dir: str
     base = work or work_dir(spark, "order_payment_reconcile_one_to_one_stream")
     run_available(one_to_one_writer(spark, data_dir, f"{base}/sink"), f"{base}/checkpoint")
     return read_one_to_one(spark, f"{base}/sink")
+
+
+def running_word_count_writer(spark: SparkSession, data_dir: str, sink: str, max_files_per_trigger: int | None = None):
+    """Tokens of the text-line stream with each word's running count, one row per token."""
+    from eventide.operators.transforms import tokenize
+
+    lines = read_stream_table(spark, data_dir, "text_lines", max_files_per_trigger)
+    toks = tokenize(lines, "line", "line_id", token="word")
+    events = keyed_process(toks, "word", RunningCountProcessor(), RUNNING_COUNT_OUTPUT)
+    return events.writeStream.outputMode("append").foreachBatch(epoch_writer(sink))
+
+
+def running_word_count_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """After every word of the line stream, how often it has occurred so far."""
+    base = work or work_dir(spark, "running_word_count_stream")
+    run_available(running_word_count_writer(spark, data_dir, f"{base}/sink"), f"{base}/checkpoint")
+    out = read_epochs(spark, f"{base}/sink", RUNNING_COUNT_OUTPUT)
+    return out.select("line_id", "pos", "word", "running_count")

@@ -173,3 +173,32 @@ class OneToOneMatchProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+RUNNING_COUNT_OUTPUT = "word string, line_id bigint, pos int, running_count bigint"
+
+
+class RunningCountProcessor(StatefulProcessor):
+    """Per-row running count of a key (a word) in arrival order (line_id, pos).
+
+    State: the key's count so far. Every input row is emitted with the count up
+    to and including it, which update-mode aggregation cannot give (it emits
+    once per key and micro-batch).
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("count", "n bigint")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        frames = [f for f in rows if len(f)]
+        if not frames:
+            return
+        batch = pd.concat(frames, ignore_index=True).sort_values(["line_id", "pos"], kind="stable")
+        start = self.state.get()[0] if self.state.exists() else 0
+        counts = pd.Series(range(start + 1, start + 1 + len(batch)), dtype="int64")
+        self.state.update((int(start + len(batch)),))
+        yield pd.DataFrame({"word": [key[0]] * len(batch), "line_id": batch["line_id"].to_numpy(),
+                            "pos": batch["pos"].to_numpy(), "running_count": counts.to_numpy()})
+
+    def close(self) -> None:
+        pass

@@ -194,3 +194,16 @@ def test_one_to_one_stream_restarts_on_time_ordered_parts(spark, sf001, fresh_di
         _land(os.path.join(stage, f"{name}-1.parquet"), data, name)
     run_available(keyed.one_to_one_writer(spark, data, f"{work}/sink"), f"{work}/ck")
     _same(keyed.read_one_to_one(spark, f"{work}/sink"), orders.order_payment_reconcile_one_to_one(spark, sf001))
+
+
+def test_running_word_count_stream_restarts(spark, sf001, fresh_dirs):
+    data, work = fresh_dirs
+    staged = _split_table(sf001, data, "text_lines", "line_id", 3)
+    _land(staged[0], data, "text_lines")
+    run_available(keyed.running_word_count_writer(spark, data, f"{work}/sink"), f"{work}/ck")
+    for p in staged[1:]:
+        _land(p, data, "text_lines")
+    run_available(keyed.running_word_count_writer(spark, data, f"{work}/sink", max_files_per_trigger=1),
+                  f"{work}/ck")
+    got = spark.read.parquet(f"{work}/sink").select("line_id", "pos", "word", "running_count")
+    _same(got, text.running_word_count(spark, sf001))
