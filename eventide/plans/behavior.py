@@ -19,7 +19,6 @@ from eventide.operators.windows import sliding_counts, tumbling_distinct
 from eventide.session import session_time_zone, work_dir
 from eventide.sources.behavior import decode_behavior_lines, page_views, parse_behavior
 from eventide.sources.tables import read_table
-from eventide.sources.topic import encode_lines
 
 HOUR = "1 hour"
 FIVE_MINUTES = "5 minutes"
@@ -157,8 +156,3 @@ def redistribute_by_key(spark: SparkSession, data_dir: str, n: int = 8,
     out = work_dir(spark, "behavior_redistributed")
     redistribute(rows, n, key).write.parquet(out)
     return spark.read.parquet(out).select(*PARSED_COLUMNS)
-
-
-def publish_log_to_topic(spark: SparkSession, data_dir: str, topic: str = "behavior-log") -> DataFrame:
-    """The keyless messages that publish every behaviour line, valid or not, to a topic."""
-    return encode_lines(read_table(spark, data_dir, "behavior_log"), "line", topic)

@@ -105,3 +105,24 @@ SELECT window_end,
        || chr(10) AS report
 FROM top GROUP BY window_end
 """
+
+PUBLISH_LOG_TO_TOPIC_SQL = """
+SELECT 'behavior-log' AS topic, CAST(NULL AS BLOB) AS key, encode(line) AS value FROM behavior_log
+"""
+
+RESULT_SINK_SQL = f"""
+SELECT 'page-views' AS label, line_no, user_id, item_id, category_id, behavior, ts
+FROM ({BEHAVIOR_ROWS_SQL}) WHERE behavior = 'pv'
+"""
+
+# Messages of the topic, one per (topic, partition, offset), decoded as UTF-8.
+TOPIC_DECODE_SQL = """
+SELECT DISTINCT topic, "partition", "offset", "timestamp", decode(value) AS line FROM topic_messages
+"""
+
+HOT_ITEMS_FROM_TOPIC_SQL = _TOP3.format(
+    key="item_id",
+    counts=_SLIDING_VIEWS.format(
+        key="item_id",
+        rows=BEHAVIOR_ROWS_SQL.replace(
+            "FROM behavior_log", "FROM (SELECT \"offset\" AS line_no, line FROM (" + TOPIC_DECODE_SQL + "))")))

@@ -233,3 +233,46 @@ SELECT 'order' AS source, seq, order_id, event_type, ts FROM order_events
 UNION ALL
 SELECT 'payment', seq, order_id, event_type, ts FROM pay_events
 """
+
+ORDER_PAYMENT_UNION_WATERMARK_SQL = """
+WITH u AS (
+  SELECT 'order' AS source, seq, order_id, event_type, ts, 0 AS r FROM order_events
+  UNION ALL SELECT 'payment', seq, order_id, event_type, ts, 1 FROM pay_events
+), m AS (
+  SELECT *, max(CASE WHEN r = 0 THEN epoch_ms(ts) END) OVER w AS mo,
+            max(CASE WHEN r = 1 THEN epoch_ms(ts) END) OVER w AS mp
+  FROM u WINDOW w AS (ORDER BY seq, r ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT source, seq, order_id, event_type, ts,
+       CASE WHEN mo IS NOT NULL AND mp IS NOT NULL
+            THEN to_timestamp(0) + to_microseconds((least(mo, mp) - 1) * 1000) END AS watermark
+FROM m
+"""
+
+JDBC_UPSERT_SQL = """
+WITH w AS (SELECT k, arg_max(v, seq) AS v FROM kv_updates
+           WHERE v IS NOT NULL AND length(k) <= 10 GROUP BY k)
+SELECT t.k, coalesce(w.v, t.v) AS v FROM kv_target t LEFT JOIN w USING (k)
+UNION ALL SELECT k, v FROM w WHERE k NOT IN (SELECT k FROM kv_target WHERE k IS NOT NULL)
+"""
+
+HASH_UPSERT_SQL = """
+SELECT k AS field, CAST(arg_max(v, seq) AS VARCHAR) AS value FROM kv_updates WHERE v IS NOT NULL GROUP BY k
+"""
+
+SCALAR_UDF_SQL = """
+SELECT seq, "user", url, rtrim(split_part(split_part(lower(url), '?', 1), '#', 1), '/') AS page
+FROM url_visits WHERE url IS NOT NULL
+"""
+
+CUSTOM_AGGREGATE_SQL = """
+SELECT key, count(value) AS n, avg(value) AS mean_value, (max(value) - min(value))::BIGINT AS value_range
+FROM int_readings GROUP BY key
+"""
+
+WINDOW_APPLY_SQL = """
+SELECT "user", to_timestamp(0) + to_microseconds(b * 1000) AS window_start,
+       to_timestamp(0) + to_microseconds((b + 60000) * 1000) AS window_end,
+       count(*) AS clicks, count(DISTINCT url) AS distinct_urls, arg_min(url, seq) AS first_url
+FROM (SELECT *, epoch_ms(ts) - epoch_ms(ts) % 60000 AS b FROM url_visits) GROUP BY 1, 2, 3
+"""

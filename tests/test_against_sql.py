@@ -4,7 +4,20 @@ from __future__ import annotations
 
 import pytest
 
-from eventide.plans import behavior, behavior_sql, clicks, keyed_lines, orders, other_sql, readings, text
+from eventide.plans import (
+    behavior,
+    behavior_sql,
+    clicks,
+    delivery,
+    functions,
+    keyed_lines,
+    kv,
+    orders,
+    other_sql,
+    readings,
+    text,
+)
+from eventide.streaming import jobs
 from tests.compare import assert_same_rows, duckdb_result
 
 CASES = [
@@ -47,6 +60,17 @@ CASES = [
     (orders.order_view_interval_join, other_sql.ORDER_VIEW_INTERVAL_JOIN_SQL, ["user_actions"], ()),
     (orders.order_followups, other_sql.ORDER_FOLLOWUPS_SQL, ["order_events"], ()),
     (orders.order_payment_union, other_sql.ORDER_PAYMENT_UNION_SQL, ["order_events", "pay_events"], ()),
+    (orders.order_payment_union_watermark, other_sql.ORDER_PAYMENT_UNION_WATERMARK_SQL,
+     ["order_events", "pay_events"], ()),
+    (kv.jdbc_upsert, other_sql.JDBC_UPSERT_SQL, ["kv_updates", "kv_target"], ()),
+    (kv.hash_upsert, other_sql.HASH_UPSERT_SQL, ["kv_updates"], ()),
+    (functions.scalar_udf, other_sql.SCALAR_UDF_SQL, ["url_visits"], ()),
+    (functions.custom_aggregate, other_sql.CUSTOM_AGGREGATE_SQL, ["int_readings"], ("mean_value",)),
+    (functions.window_apply, other_sql.WINDOW_APPLY_SQL, ["url_visits"], ()),
+    (delivery.publish_log_to_topic, behavior_sql.PUBLISH_LOG_TO_TOPIC_SQL, ["behavior_log"], ()),
+    (delivery.result_sink, behavior_sql.RESULT_SINK_SQL, ["behavior_log"], ()),
+    (jobs.topic_decode, behavior_sql.TOPIC_DECODE_SQL, ["topic_messages"], ()),
+    (jobs.hot_items_from_topic, behavior_sql.HOT_ITEMS_FROM_TOPIC_SQL, ["topic_messages"], ()),
 ]
 
 
