@@ -16,11 +16,17 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "eventide",
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, ANSI off-path safe, AQE on."""
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
+    """A session with the settings the jobs assume: UTC time zone, AQE with skew handling.
+
+    ``driver_memory`` sizes the driver's heap, which in local mode is also the
+    executors' heap; it only takes effect when this call starts the JVM.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     builder = (
         builder.config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")

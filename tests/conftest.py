@@ -23,7 +23,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", app_name="eventide-tests", shuffle_partitions=8)
+    session = build_session("local[8]", app_name="eventide-tests", shuffle_partitions=8,
+                            driver_memory="8g")
     session.sparkContext.setLogLevel("ERROR")
     if not (session.sparkContext.getCheckpointDir() or session.conf.get("spark.checkpoint.dir", None)):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="eventide-test-ck-"))
