@@ -217,12 +217,15 @@ def read_reconciliation(spark: SparkSession, sink: str, tolerance: str = "5 seco
     tol = duration_ms(tolerance)
     changes = read_epochs(spark, sink, "order_id string, order_ts timestamp, pay_ts timestamp, last_ts timestamp")
     cur = latest_per_key(changes, ["order_id"])
-    now = cur.agg(F.max(F.unix_millis("last_ts")).alias("_now"))
-    cur = cur.crossJoin(F.broadcast(now)) if not finished else cur.withColumn("_now", F.lit(None).cast("bigint"))
+    now = None
+    if not finished:
+        # The latest event time seen: one number, read on the driver.
+        now = changes.agg(F.max(F.unix_millis("last_ts"))).first()[0]
+    cur = cur.withColumn("_now", F.lit(now).cast("bigint"))
     o_ms, p_ms = F.unix_millis("order_ts"), F.unix_millis("pay_ts")
     both_close = F.col("order_ts").isNotNull() & F.col("pay_ts").isNotNull() & (F.abs(p_ms - o_ms) <= tol)
     first_ms = F.least(o_ms, p_ms)
-    due = F.col("_now").isNull() | (first_ms + F.lit(tol) < F.col("_now"))
+    due = F.lit(True) if finished else F.coalesce(first_ms + F.lit(tol) < F.col("_now"), F.lit(False))
     outcomes = F.when(both_close, F.array(F.lit("matched"))).when(due, F.array_compact(F.array(
         F.when(F.col("order_ts").isNotNull(), F.lit("payment_missing")),
         F.when(F.col("pay_ts").isNotNull(), F.lit("order_missing"))))).otherwise(F.array().cast("array<string>"))

@@ -59,14 +59,17 @@ def epoch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None =
     return write
 
 
-def read_epochs(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """All micro-batch outputs under ``path``, with their ``epoch``; empty when none were written."""
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        if schema is None:
-            raise
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
+def read_epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All micro-batch outputs under ``path`` with their ``epoch``; empty when none were written."""
+    if not path_exists(spark, path):
         return spark.createDataFrame([], f"{schema}, epoch int")
+    return spark.read.schema(f"{schema}, epoch int").parquet(path)
 
 
 def latest_per_key(changes: DataFrame, keys: list[str], epoch: str = "epoch") -> DataFrame:
