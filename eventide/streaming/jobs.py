@@ -241,3 +241,65 @@ def order_payment_reconcile_stream(spark: SparkSession, data_dir: str, work: str
     sink, ck = _paths(spark, "order_payment_reconcile_stream", work)
     run_available(reconcile_writer(spark, data_dir, sink), ck)
     return read_reconciliation(spark, sink, finished=True)
+
+
+# --- late rows on a stream ---------------------------------------------------------------
+
+def late_rows_writer(spark: SparkSession, data_dir: str, sink: str, delay: str = "0 seconds"):
+    """Tag each key-time row late when it is behind the stream's watermark, and write
+    on-time and late rows to separate outputs.
+
+    The watermark a micro-batch sees is the latest event time of all earlier
+    micro-batches minus the delay minus 1 ms, as a stream advances it between
+    batches. Each batch records its latest event time next to its output, so a
+    restarted stream continues from the same watermark.
+    """
+    d = duration_ms(delay)
+    lines = read_stream_table(spark, data_dir, "keyed_lines")
+    parsed, _ = decode_key_time_lines(lines, keep=["seq"])
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        progress = read_epochs(spark, f"{sink}/progress", "max_ms bigint")
+        before = progress.where(F.col("epoch") < epoch_id).agg(F.max("max_ms")).first()[0]
+        wm = None if before is None else before - d - 1
+        batch.persist()
+        tagged = batch.withColumn("watermark", F.timestamp_millis(F.lit(wm).cast("bigint"))).withColumn(
+            "is_late", F.coalesce(F.col("ts") < F.col("watermark"), F.lit(False)))
+        write_once(tagged.where(~F.col("is_late")), f"{sink}/main/epoch={epoch_id}")
+        write_once(tagged.where(F.col("is_late")), f"{sink}/late/epoch={epoch_id}")
+        write_once(batch.agg(F.max(F.unix_millis("ts")).alias("max_ms")), f"{sink}/progress/epoch={epoch_id}")
+        batch.unpersist()
+
+    return parsed.writeStream.outputMode("append").foreachBatch(write)
+
+
+def late_rows_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Key-time rows flagged late against the stream's watermark; late rows also go to a side output."""
+    sink, ck = _paths(spark, "late_rows_stream", work)
+    run_available(late_rows_writer(spark, data_dir, sink), ck)
+    schema = "seq bigint, key string, ts timestamp, watermark timestamp, is_late boolean"
+    main = read_epochs(spark, f"{sink}/main", schema)
+    late = read_epochs(spark, f"{sink}/late", schema)
+    return main.unionByName(late).select("seq", "key", "ts", "watermark", "is_late")
+
+
+# --- follow-ups on a stream --------------------------------------------------------------------
+
+def followups_writer(spark: SparkSession, data_dir: str, sink: str, delay: str = "5 seconds",
+                     late_limit: str | None = None):
+    """One follow-up per (order id, due time), deduplicated in state; ``late_limit``
+    bounds the state with a watermark on the due time."""
+    orders = read_stream_table(spark, data_dir, "order_events")
+    due = orders.select("order_id", (F.col("ts") + F.make_dt_interval(
+        secs=F.lit(duration_ms(delay) / 1000.0))).alias("due_ts"))
+    if late_limit:
+        due = due.withWatermark("due_ts", late_limit)
+    return (due.dropDuplicates(["order_id", "due_ts"]).writeStream.format("parquet")
+            .option("path", sink).outputMode("append"))
+
+
+def order_followups_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Follow-ups scheduled from the order stream, each (order id, due time) once."""
+    sink, ck = _paths(spark, "order_followups_stream", work)
+    run_available(followups_writer(spark, data_dir, sink), ck)
+    return spark.read.schema("order_id string, due_ts timestamp").parquet(sink)

@@ -207,3 +207,31 @@ def test_running_word_count_stream_restarts(spark, sf001, fresh_dirs):
                   f"{work}/ck")
     got = spark.read.parquet(f"{work}/sink").select("line_id", "pos", "word", "running_count")
     _same(got, text.running_word_count(spark, sf001))
+
+
+def test_late_rows_stream_uses_the_watermark_of_earlier_batches(spark, sf001, fresh_dirs):
+    data, work = fresh_dirs
+    staged = _split_table(sf001, data, "keyed_lines", "seq", 3)
+    _land(staged[0], data, "keyed_lines")
+    run_available(jobs.late_rows_writer(spark, data, f"{work}/sink"), f"{work}/ck")
+    for p in staged[1:]:
+        _land(p, data, "keyed_lines")
+    run_available(jobs.late_rows_writer(spark, data, f"{work}/sink"), f"{work}/ck")
+    schema = "seq bigint, key string, ts timestamp, watermark timestamp, is_late boolean"
+    main = spark.read.schema(schema + ", epoch int").parquet(f"{work}/sink/main")
+    late = spark.read.schema(schema + ", epoch int").parquet(f"{work}/sink/late")
+    rows = main.unionByName(late)
+    assert rows.count() == keyed_lines.key_time_rows(spark, sf001).count()
+    # Every epoch's watermark is the latest time of the earlier epochs minus 1 ms.
+    per_epoch = {r.epoch: r.mx for r in rows.groupBy("epoch").agg(F.max(F.unix_millis("ts")).alias("mx")).collect()}
+    for r in rows.groupBy("epoch").agg(F.max(F.unix_millis("watermark")).alias("wm")).collect():
+        earlier = [m for e, m in per_epoch.items() if e < r.epoch]
+        assert r.wm == (max(earlier) - 1 if earlier else None)
+    assert late.where(~F.col("is_late")).count() == 0
+    assert main.where(F.col("is_late")).count() == 0
+
+
+def test_order_followups_stream_equals_batch(spark, sf001):
+    from eventide.plans import orders
+
+    _same(jobs.order_followups_stream(spark, sf001), orders.order_followups(spark, sf001))
