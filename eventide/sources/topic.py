@@ -25,8 +25,11 @@ def encode_lines(df: DataFrame, line_col: str, topic: str) -> DataFrame:
 
 
 def decode_utf8(value: Column) -> Column:
-    """UTF-8 text of a binary value; invalid byte sequences become U+FFFD, null stays null."""
-    return F.decode(value, "UTF-8")
+    """UTF-8 text of a binary value; invalid byte sequences become U+FFFD, null stays null.
+
+    (``decode`` would fail the job on a malformed message instead.)
+    """
+    return F.make_valid_utf8(value.cast("string"))
 
 
 def decode_messages(messages: DataFrame, line: str = "line") -> DataFrame:

@@ -220,3 +220,14 @@ def test_event_time_sets_a_watermark(spark):
     out = lateness.event_time(df, "ts", "5 seconds")
     assert dict(out.dtypes)["ts"] == "timestamp"
     assert out.select(F.unix_millis("ts")).first()[0] == 5000
+
+
+def test_topic_values_decode_with_replacement(spark):
+    from eventide.sources.topic import decode_messages
+
+    # Made-up messages for the test, two of them with deliberately corrupted bytes.
+    rows = [("t", 0, 1, ms(0), b"ab\xffcd\xc3"), ("t", 0, 1, ms(0), b"ab\xffcd\xc3"),
+            ("t", 0, 2, ms(1), "é,€".encode()), ("t", 1, 2, ms(1), None)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp, value binary")
+    got = sorted((r.partition, r.offset, r.line) for r in decode_messages(df).collect())
+    assert got == [(0, 1, "ab�cd�"), (0, 2, "é,€"), (1, 2, None)]
