@@ -13,13 +13,22 @@ from eventide.streaming.processors import (
     ONE_TO_ONE_OUTPUT,
     RISING_OUTPUT,
     RUNNING_COUNT_OUTPUT,
+    RUNNING_STATS_OUTPUT,
     THROTTLED_OUTPUT,
     OneToOneMatchProcessor,
     RisingAlertProcessor,
     RunningCountProcessor,
+    RunningStatsProcessor,
     ThrottledMeanProcessor,
 )
-from eventide.streaming.runner import epoch_writer, latest_per_key, read_epochs, run_available, use_rocksdb_state
+from eventide.streaming.runner import (
+    epoch_writer,
+    latest_per_key,
+    read_epochs,
+    run_available,
+    use_rocksdb_state,
+    write_once,
+)
 
 
 def keyed_process(df: DataFrame, key: str, processor: StatefulProcessor, output_schema: str,
@@ -132,3 +141,46 @@ def running_word_count_stream(spark: SparkSession, data_dir: str, work: str | No
     run_available(running_word_count_writer(spark, data_dir, f"{base}/sink"), f"{base}/checkpoint")
     out = read_epochs(spark, f"{base}/sink", RUNNING_COUNT_OUTPUT)
     return out.select("line_id", "pos", "word", "running_count")
+
+
+def running_aggregates_writer(spark: SparkSession, data_dir: str, sink: str,
+                              max_files_per_trigger: int | None = None):
+    """Every reading of the stream with its key's running count, sum and maximum."""
+    r = read_stream_table(spark, data_dir, "int_readings", max_files_per_trigger)
+    rows = r.where(F.col("value").isNotNull()).select("key", "seq", "value")
+    events = keyed_process(rows, "key", RunningStatsProcessor(), RUNNING_STATS_OUTPUT)
+    return events.writeStream.outputMode("append").foreachBatch(epoch_writer(sink))
+
+
+def running_aggregates_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Per-reading running count, sum and maximum of each key, from the readings stream."""
+    base = work or work_dir(spark, "running_aggregates_stream")
+    run_available(running_aggregates_writer(spark, data_dir, f"{base}/sink"), f"{base}/checkpoint")
+    return read_epochs(spark, f"{base}/sink", RUNNING_STATS_OUTPUT).drop("epoch")
+
+
+def running_mean_writer(spark: SparkSession, data_dir: str, sink: str, max_files_per_trigger: int | None = None):
+    """Each micro-batch adds its sum and count of values to the totals of the earlier batches
+    and records the mean so far: a global value, reported once per micro-batch."""
+    r = read_stream_table(spark, data_dir, "int_readings", max_files_per_trigger).where(F.col("value").isNotNull())
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        earlier = read_epochs(spark, sink, "n bigint, total bigint, last_seq bigint, running_mean double")
+        prev = earlier.where(F.col("epoch") < epoch_id).agg(F.max_by(F.struct("n", "total"), "epoch")).first()[0]
+        n0, t0 = (prev["n"], prev["total"]) if prev is not None else (0, 0)
+        totals = batch.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("value").cast("bigint")).alias("total"),
+                           F.max("seq").alias("last_seq"))
+        out = totals.select((F.col("n") + F.lit(n0)).alias("n"),
+                            (F.coalesce(F.col("total"), F.lit(0)) + F.lit(t0)).alias("total"), "last_seq")
+        out = out.withColumn("running_mean", F.when(F.col("n") > 0, F.col("total") / F.col("n")))
+        write_once(out, f"{sink}/epoch={epoch_id}")
+
+    return r.writeStream.outputMode("append").foreachBatch(write)
+
+
+def running_mean_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """The mean of all readings so far, after each micro-batch of the readings stream."""
+    base = work or work_dir(spark, "running_mean_stream")
+    run_available(running_mean_writer(spark, data_dir, f"{base}/sink"), f"{base}/checkpoint")
+    out = read_epochs(spark, f"{base}/sink", "n bigint, total bigint, last_seq bigint, running_mean double")
+    return out.select("epoch", "last_seq", "n", "running_mean")

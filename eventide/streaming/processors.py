@@ -202,3 +202,34 @@ class RunningCountProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+RUNNING_STATS_OUTPUT = "seq bigint, key bigint, running_count bigint, running_sum bigint, running_max int"
+
+
+class RunningStatsProcessor(StatefulProcessor):
+    """Per-row running count, sum and maximum of a key's values in arrival order (seq).
+
+    Input columns: key, seq, value (rows without a value are skipped upstream).
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("stats", "n bigint, total bigint, hi int")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        frames = [f for f in rows if len(f)]
+        if not frames:
+            return
+        batch = pd.concat(frames, ignore_index=True).sort_values("seq", kind="stable")
+        n, total, hi = self.state.get() if self.state.exists() else (0, 0, None)
+        values = batch["value"].astype("int64")
+        counts = n + pd.Series(range(1, len(batch) + 1), dtype="int64")
+        sums = total + values.cumsum().to_numpy()
+        maxes = values.cummax().to_numpy() if hi is None else pd.Series(values).clip(lower=hi).cummax().to_numpy()
+        self.state.update((int(counts.iloc[-1]), int(sums[-1]), int(maxes[-1])))
+        yield pd.DataFrame({"seq": batch["seq"].to_numpy(), "key": [key[0]] * len(batch),
+                            "running_count": counts.to_numpy(), "running_sum": sums,
+                            "running_max": maxes.astype("int32")})
+
+    def close(self) -> None:
+        pass

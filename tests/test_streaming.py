@@ -235,3 +235,29 @@ def test_order_followups_stream_equals_batch(spark, sf001):
     from eventide.plans import orders
 
     _same(jobs.order_followups_stream(spark, sf001), orders.order_followups(spark, sf001))
+
+
+def test_running_aggregates_stream_restarts(spark, sf001, fresh_dirs):
+    data, work = fresh_dirs
+    staged = _split_table(sf001, data, "int_readings", "seq", 3)
+    _land(staged[0], data, "int_readings")
+    run_available(keyed.running_aggregates_writer(spark, data, f"{work}/sink"), f"{work}/ck")
+    for p in staged[1:]:
+        _land(p, data, "int_readings")
+    run_available(keyed.running_aggregates_writer(spark, data, f"{work}/sink", max_files_per_trigger=1),
+                  f"{work}/ck")
+    got = spark.read.parquet(f"{work}/sink").drop("epoch")
+    _same(got, readings.running_aggregates(spark, sf001))
+
+
+def test_running_mean_stream_per_batch(spark, sf001, fresh_dirs):
+    data, work = fresh_dirs
+    staged = _split_table(sf001, data, "int_readings", "seq", 3)
+    for p in staged:
+        _land(p, data, "int_readings")
+    run_available(keyed.running_mean_writer(spark, data, f"{work}/sink", max_files_per_trigger=1), f"{work}/ck")
+    got = spark.read.parquet(f"{work}/sink").orderBy("epoch").collect()
+    assert len(got) == 3
+    per_row = {r.seq: r.running_mean for r in readings.running_mean(spark, sf001).collect()}
+    for r in got:
+        assert abs(r.running_mean - per_row[r.last_seq]) < 1e-9
