@@ -1,7 +1,7 @@
 """Splitting text into fields and tokens.
 
-Java-style splitting is the convention of the original line formats: split on a
-single separator character and drop trailing empty fields. Spark's ``split``
+The line formats split on a single separator character and drop trailing empty
+fields. Spark's ``split``
 keeps trailing empty fields, so they are stripped from the text first. An empty
 text gives one empty field; a text made only of separators gives none.
 """
