@@ -29,6 +29,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
+# At most this many buckets: the boundaries come from one quantile sketch and the
+# carry table of a global prefix (one row per bucket) is broadcast, so both must
+# stay small; beyond it buckets simply hold more rows (their windows spill).
+MAX_BUCKETS = 65_536
 
 
 @dataclass(frozen=True)
@@ -107,7 +111,7 @@ def bucket_splits(df: DataFrame, order_col: str, rows_per_bucket: int, min_bucke
     equally many rows whatever the spread of the values. Only the boundaries (one
     number per bucket) and the row count reach the driver."""
     n = df.where(F.col(order_col).isNotNull()).count()
-    buckets = max(min_buckets, math.ceil(n / max(1, rows_per_bucket)), 1)
+    buckets = min(MAX_BUCKETS, max(min_buckets, math.ceil(n / max(1, rows_per_bucket)), 1))
     if n == 0 or buckets == 1:
         return [-math.inf, math.inf]
     probs = [i / buckets for i in range(1, buckets)]
