@@ -130,23 +130,46 @@ def _with_bucket(df: DataFrame, order_col: str, splits: list[float], bucket_col:
     return out.withColumn(bucket_col, F.coalesce(F.col(bucket_col).cast("bigint"), F.lit(-1).cast("bigint"))).drop(tmp)
 
 
+def _null_safe_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
+    """Replace each key by two non-null columns (is-null flag, value or a default), so a
+    null key is a group of its own and joins stay plain equi-joins on the same columns
+    the windows are partitioned by (no reshuffle for a null-safe join)."""
+    types = dict(df.dtypes)
+    out = []
+    for i, k in enumerate(keys):
+        t = types[k]
+        if t == "string":
+            default = F.lit("")
+        elif t in ("boolean",):
+            default = F.lit(False)
+        elif t.startswith("timestamp") or t == "date":
+            default = F.lit(0).cast("timestamp").cast(t)
+        else:
+            default = F.lit(0).cast(t)
+        df = df.withColumn(f"_kn{i}", F.col(k).isNull()).withColumn(f"_kv{i}", F.coalesce(F.col(k), default))
+        out += [f"_kn{i}", f"_kv{i}"]
+    return df, out
+
+
 def running_aggregates(df: DataFrame, keys: list[str], order: list[str], specs: list[Running],
                        include_current: bool = True, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
                        min_buckets: int | None = None, bucket_col: str = "_bucket") -> DataFrame:
     """Add the running aggregates ``specs`` per ``keys`` in ``order`` to every row.
 
     ``order`` must be a total order within a key (e.g. a unique arrival number);
-    its first column must be integral. Rows with a null first order column sort
-    first in their key.
+    its first column must be numeric. Rows with a null first order column sort
+    first in their key. A null key is a key of its own.
     """
     spark = df.sparkSession
     if min_buckets is None:
         min_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     splits = bucket_splits(df, order[0], rows_per_bucket, min_buckets)
     rows = _with_bucket(df, order[0], splits, bucket_col)
+    rows, part_keys = _null_safe_keys(rows, keys)
     order_cols = [F.col(c).asc_nulls_first() for c in order]
     end = 0 if include_current else -1
-    w_in = Window.partitionBy(*keys, bucket_col).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)
+    w_in = Window.partitionBy(*part_keys, bucket_col).orderBy(*order_cols).rowsBetween(
+        Window.unboundedPreceding, end)
 
     part_names = [f"_part_{s.out}" for s in specs]
     rows = rows.withColumns({n: _in_frame(s, w_in) for n, s in zip(part_names, specs)})
@@ -154,18 +177,18 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[str], specs:
 
     order_struct = F.struct(*[F.col(c) for c in order])
     total_names = [f"_total_{s.out}" for s in specs]
-    totals = rows.groupBy(*keys, bucket_col).agg(
+    totals = rows.groupBy(*part_keys, bucket_col).agg(
         *[_total(s, order_struct).alias(n) for n, s in zip(total_names, specs)])
-    w_carry = Window.partitionBy(*keys).orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)
+    w_carry = Window.partitionBy(*part_keys).orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)
     carry_names = [f"_carry_{s.out}" for s in specs]
-    carries = totals.select(*keys, bucket_col,
+    carries = totals.select(*part_keys, bucket_col,
                             *[_carry(s, n, w_carry).alias(c) for s, n, c in zip(specs, total_names, carry_names)])
     if not keys:
         # One row per bucket: a bounded table, broadcast to every task.
         carries = F.broadcast(carries)
-    joined = rows.join(carries, on=[*keys, bucket_col], how="left")
+    joined = rows.join(carries, on=[*part_keys, bucket_col], how="left")
     out = joined.withColumns({
         s.out: _combine(s, F.col(c), F.col(p), F.col("_part_rows"))
         for s, c, p in zip(specs, carry_names, part_names)
     })
-    return out.drop(bucket_col, "_part_rows", *part_names, *carry_names)
+    return out.drop(bucket_col, "_part_rows", *part_keys, *part_names, *carry_names)
