@@ -114,9 +114,11 @@ def reconcile_one_to_one(orders: DataFrame, payments: DataFrame, key: str = "ord
     both = both.withColumn("_start", starts.cast("int")).drop("_prev_side", "_prev_t", "_n_before")
     both = running_aggregates(both, [key], order, [Running("_run", "sum", "_start"),
                                                    Running("_rownum", "count", None)])
-    run_first = both.groupBy(key, "_run").agg(F.min("_rownum").alias("_run_first"))
-    both = both.join(run_first, on=[key, "_run"]).withColumn(
-        "_pair", F.floor((F.col("_rownum") - F.col("_run_first")) / 2))
+    run_first = both.groupBy(key, "_run").agg(F.min("_rownum").alias("_run_first")).select(
+        F.col(key).alias("_k"), F.col("_run").alias("_r"), "_run_first")
+    # Null ids are an id like any other: join null-safe so every row stays.
+    both = both.join(run_first, on=[both[key].eqNullSafe(run_first["_k"]), both["_run"] == run_first["_r"]]
+                     ).drop("_k", "_r").withColumn("_pair", F.floor((F.col("_rownum") - F.col("_run_first")) / 2))
     pairs = both.groupBy(key, "_run", "_pair").agg(
         F.min_by("_side", F.struct("_t", "_side", "_seq")).alias("_first_side"),
         F.count(F.lit(1)).alias("_n"),

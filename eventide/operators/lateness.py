@@ -123,13 +123,15 @@ def allowed_lateness_emissions(classified: DataFrame, key: str, order: str, late
     first = on_time.where(F.col("_c0") > 0).select(
         key, "window_start", "window_end", F.lit(1).alias("emit_no"), F.col("_c0").alias("cnt"))
     w = Window.partitionBy(key, "window_start").orderBy(order)
-    grace_rows = (counted.where(F.col(lateness) == F.lit(IN_GRACE))
-                  .withColumn("_r", F.row_number().over(w))
-                  .join(on_time, on=[key, "window_start", "window_end"], how="left"))
+    ranked = counted.where(F.col(lateness) == F.lit(IN_GRACE)).withColumn("_r", F.row_number().over(w))
+    c0 = on_time.select(F.col(key).alias("_k"), F.col("window_start").alias("_ws"), "_c0")
+    # A null key is a key like any other: join null-safe.
+    grace_rows = ranked.join(c0, on=[ranked[key].eqNullSafe(c0["_k"]), ranked["window_start"] == c0["_ws"]],
+                             how="left")
     revised = grace_rows.select(
         key, "window_start", "window_end",
         (F.col("_r") + F.when(F.col("_c0") > 0, 1).otherwise(0)).cast("int").alias("emit_no"),
-        (F.col("_c0") + F.col("_r")).cast("bigint").alias("cnt"))
+        (F.coalesce(F.col("_c0"), F.lit(0)) + F.col("_r")).cast("bigint").alias("cnt"))
     out = first.unionByName(revised)
     return out.select(key, "window_start", "window_end", F.col("emit_no").cast("int"),
                       F.col("cnt").cast("bigint"), (F.col("emit_no") == 1).alias("is_first"))

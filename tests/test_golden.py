@@ -231,3 +231,17 @@ def test_topic_values_decode_with_replacement(spark):
     df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp, value binary")
     got = sorted((r.partition, r.offset, r.line) for r in decode_messages(df).collect())
     assert got == [(0, 1, "ab�cd�"), (0, 2, "é,€"), (1, 2, None)]
+
+
+def test_null_keys_keep_their_rows(spark):
+    orders = spark.createDataFrame([(0, None, ms(0)), (1, None, ms(100)), (2, "a", ms(0))],
+                                   "seq bigint, order_id string, ts timestamp")
+    pays = spark.createDataFrame([(0, None, ms(50))], "seq bigint, order_id string, ts timestamp")
+    got = joins.reconcile_one_to_one(orders, pays).collect()
+    assert sorted((r.order_id or "", r.status) for r in got) == [
+        ("", "matched"), ("", "payment_missing"), ("a", "payment_missing")]
+    rows = spark.createDataFrame([(0, None, ms(1000), None), (1, None, ms(2000), ms(6000))],
+                                 "seq bigint, key string, ts timestamp, watermark timestamp")
+    classified = lateness.classify_lateness(lateness.with_window(rows, "ts", "5 seconds"), grace="5 seconds")
+    got = lateness.allowed_lateness_emissions(classified, "key", "seq").orderBy("emit_no").collect()
+    assert [(r.emit_no, r.cnt) for r in got] == [(1, 1), (2, 2)]
