@@ -183,3 +183,27 @@ def test_sorted_groups_cross_batches_and_null_keys(spark):
             [(k, n, f) for k, (n, f) in want.items()], key=lambda t: (t[0] is not None, t[0] or 0))
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_write_topic_to_a_folder_batch_and_stream(spark, sf001):
+    from eventide.sources.tables import read_stream_table
+    from eventide.sources.topic import encode_lines, write_topic
+    from eventide.streaming.runner import run_available
+
+    folder = tempfile.mkdtemp(prefix="eventide-topic-")
+    lines = read_table(spark, sf001, "behavior_log")
+    write_topic(encode_lines(lines, "line", "t"), os.path.join(folder, "batch"))
+    assert spark.read.parquet(os.path.join(folder, "batch")).count() == lines.count()
+    stream = encode_lines(read_stream_table(spark, sf001, "behavior_log"), "line", "t")
+    query = write_topic(stream, os.path.join(folder, "stream"), os.path.join(folder, "ck"))
+    query.processAllAvailable()
+    query.stop()
+    got = spark.read.parquet(os.path.join(folder, "stream"))
+    assert got.count() == lines.count() and got.where(F.col("topic") != "t").count() == 0
+
+
+def test_console_output_is_labelled(spark, capsys):
+    from eventide.sources.sinks import to_console
+
+    to_console(spark.range(3), "three rows")
+    assert "--- three rows" in capsys.readouterr().out
