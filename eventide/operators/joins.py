@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.time import duration_ms
-from eventide.operators.prefix import Running, running_aggregates
+from eventide.operators.prefix import Running, default_splits, running_aggregates
 
 
 def equi_join(a: DataFrame, b: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -106,14 +106,15 @@ def reconcile_one_to_one(orders: DataFrame, payments: DataFrame, key: str = "ord
                                          F.lit(1).alias("_side")))
             .withColumn("_t", F.unix_micros("_ts")))
     order = ["_t", "_side", "_seq"]
+    splits = default_splits(both, "_t")
     both = running_aggregates(both, [key], order, [
         Running("_prev_side", "last", "_side"), Running("_prev_t", "last", "_t"), Running("_n_before", "count", None),
-    ], include_current=False)
+    ], include_current=False, splits=splits)
     starts = ((F.col("_n_before") == 0) | (F.col("_prev_side") == F.col("_side"))
               | (F.col("_t") - F.col("_prev_t") > F.lit(t_ms * 1000)))
     both = both.withColumn("_start", starts.cast("int")).drop("_prev_side", "_prev_t", "_n_before")
     both = running_aggregates(both, [key], order, [Running("_run", "sum", "_start"),
-                                                   Running("_rownum", "count", None)])
+                                                   Running("_rownum", "count", None)], splits=splits)
     run_first = both.groupBy(key, "_run").agg(F.min("_rownum").alias("_run_first")).select(
         F.col(key).alias("_k"), F.col("_run").alias("_r"), "_run_first")
     # Null ids are an id like any other: join null-safe so every row stays.

@@ -151,19 +151,28 @@ def _null_safe_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str
     return df, out
 
 
+def default_splits(df: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                   min_buckets: int | None = None) -> list[float]:
+    """Bucket boundaries with the session's defaults, to share between passes over the same rows."""
+    if min_buckets is None:
+        min_buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return bucket_splits(df, order_col, rows_per_bucket, min_buckets)
+
+
 def running_aggregates(df: DataFrame, keys: list[str], order: list[str], specs: list[Running],
                        include_current: bool = True, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                       min_buckets: int | None = None, bucket_col: str = "_bucket") -> DataFrame:
+                       min_buckets: int | None = None, bucket_col: str = "_bucket",
+                       splits: list[float] | None = None) -> DataFrame:
     """Add the running aggregates ``specs`` per ``keys`` in ``order`` to every row.
 
     ``order`` must be a total order within a key (e.g. a unique arrival number);
     its first column must be numeric. Rows with a null first order column sort
-    first in their key. A null key is a key of its own.
+    first in their key. A null key is a key of its own. ``splits`` reuses bucket
+    boundaries computed for the same order column (see :func:`default_splits`),
+    which saves the passes that find them.
     """
-    spark = df.sparkSession
-    if min_buckets is None:
-        min_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    splits = bucket_splits(df, order[0], rows_per_bucket, min_buckets)
+    if splits is None:
+        splits = default_splits(df, order[0], rows_per_bucket, min_buckets)
     rows = _with_bucket(df, order[0], splits, bucket_col)
     rows, part_keys = _null_safe_keys(rows, keys)
     order_cols = [F.col(c).asc_nulls_first() for c in order]

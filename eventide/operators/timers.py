@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.time import duration_ms
-from eventide.operators.prefix import Running, running_aggregates
+from eventide.operators.prefix import Running, default_splits, running_aggregates
 
 
 def delayed_followups(df: DataFrame, key: str, ts: str, delay, due: str = "due_ts") -> DataFrame:
@@ -43,10 +43,11 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _segment_ids(rows: DataFrame, key: str, order: str, starts: str) -> DataFrame:
+def _segment_ids(rows: DataFrame, key: str, order: str, starts: str, splits: list[float]) -> DataFrame:
     """``_seg``: arrival number of the latest segment-start row at or before each row."""
     rows = rows.withColumn("_start_seq", F.when(F.col(starts), F.col(order)))
-    return running_aggregates(rows, [key], [order], [Running("_seg", "max", "_start_seq")]).drop("_start_seq")
+    return running_aggregates(rows, [key], [order], [Running("_seg", "max", "_start_seq")],
+                              splits=splits).drop("_start_seq")
 
 
 def throttled_mean(df: DataFrame, key: str, order: str, ts: str, value: str, period="1 second") -> DataFrame:
@@ -59,12 +60,13 @@ def throttled_mean(df: DataFrame, key: str, order: str, ts: str, value: str, per
     rows = (df.where(F.col(value).isNotNull())
             .select(F.col(key), F.col(order), F.unix_millis(F.col(ts)).alias("_t"),
                     F.col(value).cast("bigint").alias("_v")))
+    splits = default_splits(rows, order)
     rows = running_aggregates(rows, [key], [order], [
         Running("_sum_before", "sum", "_v"), Running("_cnt_before", "count", "_v"),
         Running("_max_before", "max", "_t"),
-    ], include_current=False)
+    ], include_current=False, splits=splits)
     rows = rows.withColumn("_gap", F.col("_max_before").isNull() | (F.col("_t") > F.col("_max_before") + p))
-    rows = _segment_ids(_checkpointed(rows), key, order, "_gap")
+    rows = _segment_ids(_checkpointed(rows), key, order, "_gap", splits)
 
     elem = F.struct(F.col(order).alias("o"), F.col("_t").alias("t"),
                     F.coalesce(F.col("_sum_before"), F.lit(0)).alias("s"),
@@ -103,9 +105,10 @@ def rising_alert(df: DataFrame, key: str, order: str, ts: str, value: str, hold=
     h = duration_ms(hold)
     rows = (df.where(F.col(value).isNotNull())
             .select(F.col(key), F.col(order), F.unix_millis(F.col(ts)).alias("_t"), F.col(value).alias("_v")))
+    splits = default_splits(rows, order)
     rows = running_aggregates(rows, [key], [order], [
         Running("_prev_v", "last", "_v"), Running("_max_before", "max", "_t"), Running("_n_before", "count", None),
-    ], include_current=False)
+    ], include_current=False, splits=splits)
     has_prev = F.col("_n_before") > 0
     rows = rows.select(
         key, order, "_t",
@@ -113,7 +116,7 @@ def rising_alert(df: DataFrame, key: str, order: str, ts: str, value: str, hold=
         (has_prev & (F.col("_v") < F.col("_prev_v"))).alias("_fall"),
         (F.col("_max_before").isNull() | (F.col("_t") > F.col("_max_before") + h)).alias("_gap"),
     ).withColumn("_starts", F.col("_gap") | F.col("_fall"))
-    rows = _segment_ids(_checkpointed(rows), key, order, "_starts")
+    rows = _segment_ids(_checkpointed(rows), key, order, "_starts", splits)
 
     # A segment's pending timer fires at its end unless the next segment opens with
     # a fall at or before the due time (that fall cancels it first).
