@@ -100,13 +100,29 @@ def reconcile_one_to_one(orders: DataFrame, payments: DataFrame, key: str = "ord
     run are matched pairs and a last odd row is unmatched. Output: key, status,
     first_side, order_seq, pay_seq, order_ts, pay_ts.
     """
-    t_ms = duration_ms(timeout)
     both = (orders.select(key, F.col(seq).alias("_seq"), F.col(ts).alias("_ts"), F.lit(0).alias("_side"))
             .unionByName(payments.select(key, F.col(seq).alias("_seq"), F.col(ts).alias("_ts"),
-                                         F.lit(1).alias("_side")))
-            .withColumn("_t", F.unix_micros("_ts")))
-    order = ["_t", "_side", "_seq"]
-    splits = default_splits(both, "_t")
+                                         F.lit(1).alias("_side"))))
+    return one_to_one_pairs(both, key, timeout).drop("_last")
+
+
+def one_to_one_pairs(both: DataFrame, key: str, timeout="5 seconds", waiting_first: bool = False) -> DataFrame:
+    """Pairs of the one-to-one matching over tagged rows (key, _seq, _ts, _side: 0 order, 1 payment).
+
+    With ``waiting_first``, rows carry ``_pri`` (0 for rows already waiting, 1 for
+    new rows) and waiting rows come first in their key whatever their time, as
+    when a stream resumes with the rows it kept. ``_last`` marks an unmatched row
+    that is its key's last row: it may still be matched by rows yet to come.
+    """
+    t_ms = duration_ms(timeout)
+    both = both.withColumn("_t", F.unix_micros("_ts"))
+    if waiting_first:
+        # One numeric column that grows with (_pri, _t) carries the bucketing.
+        both = both.withColumn("_o", F.col("_pri").cast("double") * F.lit(1e18) + F.col("_t").cast("double"))
+        order = ["_o", "_pri", "_t", "_side", "_seq"]
+    else:
+        order = ["_t", "_side", "_seq"]
+    splits = default_splits(both, order[0])
     both = running_aggregates(both, [key], order, [
         Running("_prev_side", "last", "_side"), Running("_prev_t", "last", "_t"), Running("_n_before", "count", None),
     ], include_current=False, splits=splits)
@@ -121,19 +137,23 @@ def reconcile_one_to_one(orders: DataFrame, payments: DataFrame, key: str = "ord
     both = both.join(run_first, on=[both[key].eqNullSafe(run_first["_k"]), both["_run"] == run_first["_r"]]
                      ).drop("_k", "_r").withColumn("_pair", F.floor((F.col("_rownum") - F.col("_run_first")) / 2))
     pairs = both.groupBy(key, "_run", "_pair").agg(
-        F.min_by("_side", F.struct("_t", "_side", "_seq")).alias("_first_side"),
+        F.min_by("_side", F.struct(*[F.col(c) for c in order])).alias("_first_side"),
         F.count(F.lit(1)).alias("_n"),
+        F.max("_rownum").alias("_pair_last"),
         F.max(F.when(F.col("_side") == 0, F.col("_seq"))).alias("order_seq"),
         F.max(F.when(F.col("_side") == 1, F.col("_seq"))).alias("pay_seq"),
         F.max(F.when(F.col("_side") == 0, F.col("_ts"))).alias("order_ts"),
         F.max(F.when(F.col("_side") == 1, F.col("_ts"))).alias("pay_ts"),
     )
+    key_last = both.groupBy(key).agg(F.max("_rownum").alias("_key_last")).select(F.col(key).alias("_k"), "_key_last")
+    pairs = pairs.join(key_last, on=pairs[key].eqNullSafe(key_last["_k"])).drop("_k")
     status = (F.when(F.col("_n") == 2, F.lit("matched"))
               .when(F.col("order_seq").isNotNull(), F.lit("payment_missing"))
               .otherwise(F.lit("order_missing")))
     first_side = F.when(F.col("_n") == 2, F.when(F.col("_first_side") == 0, F.lit("order")).otherwise(F.lit("payment")))
+    last = (F.col("_n") == 1) & (F.col("_pair_last") == F.col("_key_last"))
     return pairs.select(key, status.alias("status"), first_side.alias("first_side"),
-                        "order_seq", "pay_seq", "order_ts", "pay_ts")
+                        "order_seq", "pay_seq", "order_ts", "pay_ts", last.alias("_last"))
 
 
 def _signed_ms(d) -> int:

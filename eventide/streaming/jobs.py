@@ -303,3 +303,91 @@ def order_followups_stream(spark: SparkSession, data_dir: str, work: str | None
     sink, ck = _paths(spark, "order_followups_stream", work)
     run_available(followups_writer(spark, data_dir, sink), ck)
     return spark.read.schema("order_id string, due_ts timestamp").parquet(sink)
+
+
+# --- one-to-one matching on streams, state kept as a table ------------------------------------------
+
+def _latest_committed_epoch(spark: SparkSession, path: str, before: int) -> int | None:
+    """The largest committed ``epoch=<n>`` folder under ``path`` with n < ``before``."""
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    best = None
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("epoch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            n = int(name[len("epoch="):])
+            if n < before and (best is None or n > best):
+                best = n
+    return best
+
+
+WAITING_SCHEMA = "order_id string, _seq bigint, _ts timestamp, _side int"
+MATCH_SCHEMA = ("order_id string, status string, first_side string, order_seq bigint, pay_seq bigint, "
+                "order_ts timestamp, pay_ts timestamp")
+
+
+def one_to_one_table_writer(spark: SparkSession, data_dir: str, sink: str, timeout: str = "5 seconds",
+                            max_files_per_trigger: int | None = None):
+    """One-to-one matching of the order and payment streams with its state as a table.
+
+    Each micro-batch runs the batch matching over the rows still waiting from the
+    previous micro-batch (first in their id) and the new rows. Settled pairs and
+    unmatched rows go to ``final``; the last unmatched row of each id, which a
+    later row may still match, is written as the new ``waiting`` table. All of it
+    is DataFrame work, so many ids cost no more than many rows.
+    """
+    from eventide.operators.joins import one_to_one_pairs
+
+    o = read_stream_table(spark, data_dir, "order_events", max_files_per_trigger).select(
+        "order_id", F.col("seq").alias("_seq"), F.col("ts").alias("_ts"), F.lit(0).alias("_side"))
+    p = read_stream_table(spark, data_dir, "pay_events", max_files_per_trigger).select(
+        "order_id", F.col("seq").alias("_seq"), F.col("ts").alias("_ts"), F.lit(1).alias("_side"))
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        prev = _latest_committed_epoch(spark, f"{sink}/waiting", epoch_id)
+        if prev is None:
+            waiting = spark.createDataFrame([], WAITING_SCHEMA)
+        else:
+            waiting = spark.read.schema(WAITING_SCHEMA).parquet(f"{sink}/waiting/epoch={prev}")
+        rows = waiting.withColumn("_pri", F.lit(0)).unionByName(batch.withColumn("_pri", F.lit(1)))
+        pairs = one_to_one_pairs(rows, "order_id", timeout, waiting_first=True).persist()
+        write_once(pairs.where(~F.col("_last")).drop("_last"), f"{sink}/final/epoch={epoch_id}")
+        held = pairs.where(F.col("_last")).select(
+            "order_id",
+            F.coalesce("order_seq", "pay_seq").alias("_seq"),
+            F.coalesce("order_ts", "pay_ts").alias("_ts"),
+            F.when(F.col("order_seq").isNotNull(), 0).otherwise(1).alias("_side"))
+        write_once(held, f"{sink}/waiting/epoch={epoch_id}")
+        pairs.unpersist()
+
+    return o.unionByName(p).writeStream.outputMode("append").foreachBatch(write)
+
+
+def read_one_to_one_table(spark: SparkSession, sink: str, finished: bool = True) -> DataFrame:
+    """Settled rows; with ``finished``, the rows still waiting count as unmatched."""
+    final = read_epochs(spark, f"{sink}/final", MATCH_SCHEMA).drop("epoch")
+    if not finished:
+        return final
+    last = _latest_committed_epoch(spark, f"{sink}/waiting", 1 << 62)
+    if last is None:
+        return final
+    waiting = spark.read.schema(WAITING_SCHEMA).parquet(f"{sink}/waiting/epoch={last}")
+    is_order = F.col("_side") == 0
+    unmatched = waiting.select(
+        "order_id",
+        F.when(is_order, F.lit("payment_missing")).otherwise(F.lit("order_missing")).alias("status"),
+        F.lit(None).cast("string").alias("first_side"),
+        F.when(is_order, F.col("_seq")).alias("order_seq"), F.when(~is_order, F.col("_seq")).alias("pay_seq"),
+        F.when(is_order, F.col("_ts")).alias("order_ts"), F.when(~is_order, F.col("_ts")).alias("pay_ts"))
+    return final.unionByName(unmatched)
+
+
+def order_payment_reconcile_one_to_one_stream(spark: SparkSession, data_dir: str,
+                                              work: str | None = None) -> DataFrame:
+    """One-to-one order/payment matching over two live streams, state kept as a table."""
+    base = work or work_dir(spark, "order_payment_reconcile_one_to_one_stream")
+    run_available(one_to_one_table_writer(spark, data_dir, f"{base}/sink"), f"{base}/checkpoint")
+    return read_one_to_one_table(spark, f"{base}/sink")

@@ -261,3 +261,33 @@ def test_running_mean_stream_per_batch(spark, sf001, fresh_dirs):
     per_row = {r.seq: r.running_mean for r in readings.running_mean(spark, sf001).collect()}
     for r in got:
         assert abs(r.running_mean - per_row[r.last_seq]) < 1e-9
+
+
+def test_one_to_one_table_stream_restarts_in_many_batches(spark, sf001, fresh_dirs):
+    from eventide.plans import orders
+
+    data, work = fresh_dirs
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    # Cut both feeds at the same instants, so every micro-batch covers one time range of both.
+    o_all = pq.read_table(os.path.join(sf001, "order_events.parquet"))
+    p_all = pq.read_table(os.path.join(sf001, "pay_events.parquet"))
+    ts = sorted(o_all.column("ts").to_pylist())
+    cuts = [ts[len(ts) // 3], ts[2 * len(ts) // 3]]
+    stage = tempfile.mkdtemp(prefix="eventide-stage-")
+    for name, t in [("order_events", o_all), ("pay_events", p_all)]:
+        os.makedirs(os.path.join(data, f"{name}.parquet"))
+        bounds = [None, *cuts, None]
+        for i in range(3):
+            part = t
+            if bounds[i] is not None:
+                part = part.filter(pc.greater_equal(part.column("ts"), bounds[i]))
+            if bounds[i + 1] is not None:
+                part = part.filter(pc.less(part.column("ts"), bounds[i + 1]))
+            pq.write_table(part, os.path.join(stage, f"{name}-{i}.parquet"))
+    for i in range(3):
+        for name in ["order_events", "pay_events"]:
+            _land(os.path.join(stage, f"{name}-{i}.parquet"), data, name)
+        run_available(jobs.one_to_one_table_writer(spark, data, f"{work}/sink"), f"{work}/ck")
+    _same(jobs.read_one_to_one_table(spark, f"{work}/sink"), orders.order_payment_reconcile_one_to_one(spark, sf001))
