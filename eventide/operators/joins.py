@@ -103,16 +103,18 @@ def reconcile_one_to_one(orders: DataFrame, payments: DataFrame, key: str = "ord
     both = (orders.select(key, F.col(seq).alias("_seq"), F.col(ts).alias("_ts"), F.lit(0).alias("_side"))
             .unionByName(payments.select(key, F.col(seq).alias("_seq"), F.col(ts).alias("_ts"),
                                          F.lit(1).alias("_side"))))
-    return one_to_one_pairs(both, key, timeout).drop("_last")
+    return one_to_one_pairs(both, key, timeout)
 
 
-def one_to_one_pairs(both: DataFrame, key: str, timeout="5 seconds", waiting_first: bool = False) -> DataFrame:
+def one_to_one_pairs(both: DataFrame, key: str, timeout="5 seconds", waiting_first: bool = False,
+                     mark_last: bool = False) -> DataFrame:
     """Pairs of the one-to-one matching over tagged rows (key, _seq, _ts, _side: 0 order, 1 payment).
 
     With ``waiting_first``, rows carry ``_pri`` (0 for rows already waiting, 1 for
     new rows) and waiting rows come first in their key whatever their time, as
-    when a stream resumes with the rows it kept. ``_last`` marks an unmatched row
-    that is its key's last row: it may still be matched by rows yet to come.
+    when a stream resumes with the rows it kept. With ``mark_last``, ``_last``
+    marks an unmatched row that is its key's last row: it may still be matched by
+    rows yet to come.
     """
     t_ms = duration_ms(timeout)
     both = both.withColumn("_t", F.unix_micros("_ts"))
@@ -145,15 +147,17 @@ def one_to_one_pairs(both: DataFrame, key: str, timeout="5 seconds", waiting_fir
         F.max(F.when(F.col("_side") == 0, F.col("_ts"))).alias("order_ts"),
         F.max(F.when(F.col("_side") == 1, F.col("_ts"))).alias("pay_ts"),
     )
-    key_last = both.groupBy(key).agg(F.max("_rownum").alias("_key_last")).select(F.col(key).alias("_k"), "_key_last")
-    pairs = pairs.join(key_last, on=pairs[key].eqNullSafe(key_last["_k"])).drop("_k")
     status = (F.when(F.col("_n") == 2, F.lit("matched"))
               .when(F.col("order_seq").isNotNull(), F.lit("payment_missing"))
               .otherwise(F.lit("order_missing")))
     first_side = F.when(F.col("_n") == 2, F.when(F.col("_first_side") == 0, F.lit("order")).otherwise(F.lit("payment")))
+    cols = [key, status.alias("status"), first_side.alias("first_side"), "order_seq", "pay_seq", "order_ts", "pay_ts"]
+    if not mark_last:
+        return pairs.select(*cols)
+    key_last = both.groupBy(key).agg(F.max("_rownum").alias("_key_last")).select(F.col(key).alias("_k"), "_key_last")
+    pairs = pairs.join(key_last, on=pairs[key].eqNullSafe(key_last["_k"])).drop("_k")
     last = (F.col("_n") == 1) & (F.col("_pair_last") == F.col("_key_last"))
-    return pairs.select(key, status.alias("status"), first_side.alias("first_side"),
-                        "order_seq", "pay_seq", "order_ts", "pay_ts", last.alias("_last"))
+    return pairs.select(*cols, last.alias("_last"))
 
 
 def _signed_ms(d) -> int:

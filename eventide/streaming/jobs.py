@@ -353,7 +353,7 @@ def one_to_one_table_writer(spark: SparkSession, data_dir: str, sink: str, timeo
         else:
             waiting = spark.read.schema(WAITING_SCHEMA).parquet(f"{sink}/waiting/epoch={prev}")
         rows = waiting.withColumn("_pri", F.lit(0)).unionByName(batch.withColumn("_pri", F.lit(1)))
-        pairs = one_to_one_pairs(rows, "order_id", timeout, waiting_first=True).persist()
+        pairs = one_to_one_pairs(rows, "order_id", timeout, waiting_first=True, mark_last=True).persist()
         write_once(pairs.where(~F.col("_last")).drop("_last"), f"{sink}/final/epoch={epoch_id}")
         held = pairs.where(F.col("_last")).select(
             "order_id",
