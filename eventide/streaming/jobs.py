@@ -9,7 +9,7 @@ query (for a live deployment, with any trigger) and a reader for its sink.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.text import tokens
@@ -391,3 +391,94 @@ def order_payment_reconcile_one_to_one_stream(spark: SparkSession, data_dir: str
     base = work or work_dir(spark, "order_payment_reconcile_one_to_one_stream")
     run_available(one_to_one_table_writer(spark, data_dir, f"{base}/sink"), f"{base}/checkpoint")
     return read_one_to_one_table(spark, f"{base}/sink")
+
+
+# --- allowed lateness on a stream --------------------------------------------------------------
+
+WINDOW_STATE_SCHEMA = "key string, window_start timestamp, window_end timestamp, cnt bigint, emits int"
+EMISSION_SCHEMA = "key string, window_start timestamp, window_end timestamp, emit_no int, cnt bigint, is_first boolean"
+
+
+def allowed_lateness_writer(spark: SparkSession, data_dir: str, sink: str, size: str = "5 seconds",
+                            grace: str = "5 seconds", delay: str = "0 seconds", max_files_per_trigger: int | None = None):
+    """Window counts with allowed lateness on the key-time stream.
+
+    The watermark a micro-batch sees is the latest event time of the earlier
+    micro-batches minus the delay minus 1 ms. On-time rows are counted quietly;
+    a window whose end the watermark has passed fires once with its count; each
+    row within the grace period then emits the revised count; later rows go to a
+    side output. Window counts are kept as a changelog table (``windows``).
+    """
+    size_ms, g, d = duration_ms(size), duration_ms(grace), duration_ms(delay)
+    lines = read_stream_table(spark, data_dir, "keyed_lines", max_files_per_trigger)
+    parsed, _ = decode_key_time_lines(lines, keep=["seq"])
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        progress = read_epochs(spark, f"{sink}/progress", "max_ms bigint")
+        before = progress.where(F.col("epoch") < epoch_id).agg(F.max("max_ms")).first()[0]
+        wm = None if before is None else before - d - 1
+        t = F.unix_millis("ts")
+        rows = batch.withColumn("_ws", t - F.pmod(t, F.lit(size_ms)))
+        close = F.col("_ws") + F.lit(size_ms - 1)
+        wm_col = F.lit(wm).cast("bigint")
+        rows = rows.withColumn("_class", F.when(wm_col.isNull() | (wm_col < close), F.lit(0))
+                               .when(wm_col < close + F.lit(g), F.lit(1)).otherwise(F.lit(2))).persist()
+        state = latest_per_key(read_epochs(spark, f"{sink}/windows", WINDOW_STATE_SCHEMA).where(
+            F.col("epoch") < epoch_id), ["key", "window_start"]).withColumn("_ws", F.unix_millis("window_start"))
+        counts = rows.where(F.col("_class") < 2).groupBy("key", "_ws").agg(
+            F.sum((F.col("_class") == 0).cast("bigint")).alias("_new_on_time"))
+        grace_rows = rows.where(F.col("_class") == 1).withColumn(
+            "_r", F.row_number().over(Window.partitionBy("key", "_ws").orderBy("seq")))
+        # Windows touched now or due to fire now (end passed, not yet emitted, rows counted).
+        due = state.where((F.col("emits") == 0) & (F.col("cnt") > 0) & wm_col.isNotNull()
+                          & (wm_col >= F.col("_ws") + F.lit(size_ms - 1)))
+        keys = counts.select("key", "_ws").unionByName(due.select("key", "_ws")).distinct()
+        cur = (keys.join(state.select("key", "_ws", "cnt", "emits"), ["key", "_ws"], "left")
+               .join(counts, ["key", "_ws"], "left")
+               .select("key", "_ws", (F.coalesce("cnt", F.lit(0)) + F.coalesce("_new_on_time", F.lit(0))).alias("_c0"),
+                       F.coalesce("emits", F.lit(0)).alias("_e0")))
+        closed = wm_col.isNotNull() & (wm_col >= F.col("_ws") + F.lit(size_ms - 1))
+        firsts = cur.where(closed & (F.col("_e0") == 0) & (F.col("_c0") > 0)).select(
+            "key", "_ws", F.lit(1).alias("emit_no"), F.col("_c0").alias("cnt"))
+        fired = (F.col("_e0") > 0) | (closed & (F.col("_c0") > 0))
+        revised = grace_rows.join(cur, ["key", "_ws"], "left").select(
+            "key", "_ws",
+            (F.col("_r") + F.when(F.col("_e0") > 0, F.col("_e0")).when(fired, 1).otherwise(0)).alias("emit_no"),
+            (F.col("_c0") + F.col("_r")).alias("cnt"))
+        emissions = firsts.unionByName(revised).select(
+            "key", F.timestamp_millis("_ws").alias("window_start"),
+            F.timestamp_millis(F.col("_ws") + F.lit(size_ms)).alias("window_end"),
+            F.col("emit_no").cast("int"), F.col("cnt").cast("bigint"), (F.col("emit_no") == 1).alias("is_first"))
+        write_once(emissions, f"{sink}/emissions/epoch={epoch_id}")
+        n_grace = grace_rows.groupBy("key", "_ws").agg(F.count(F.lit(1)).alias("_g"))
+        new_state = cur.join(n_grace, ["key", "_ws"], "left").select(
+            "key", F.timestamp_millis("_ws").alias("window_start"),
+            F.timestamp_millis(F.col("_ws") + F.lit(size_ms)).alias("window_end"),
+            (F.col("_c0") + F.coalesce("_g", F.lit(0))).alias("cnt"),
+            (F.when(F.col("_e0") > 0, F.col("_e0")).when(closed & (F.col("_c0") > 0), 1).otherwise(0)
+             + F.coalesce("_g", F.lit(0))).cast("int").alias("emits"))
+        write_once(new_state, f"{sink}/windows/epoch={epoch_id}")
+        write_once(rows.where(F.col("_class") == 2).select("seq", "key", "ts"), f"{sink}/too_late/epoch={epoch_id}")
+        write_once(batch.agg(F.max(F.unix_millis("ts")).alias("max_ms")), f"{sink}/progress/epoch={epoch_id}")
+        rows.unpersist()
+
+    return parsed.writeStream.outputMode("append").foreachBatch(write)
+
+
+def read_allowed_lateness(spark: SparkSession, sink: str, finished: bool = True) -> DataFrame:
+    """Emissions so far; with ``finished``, windows the watermark never passed fire once
+    with their count, as the end of input fires everything pending."""
+    out = read_epochs(spark, f"{sink}/emissions", EMISSION_SCHEMA).drop("epoch")
+    if not finished:
+        return out
+    state = latest_per_key(read_epochs(spark, f"{sink}/windows", WINDOW_STATE_SCHEMA), ["key", "window_start"])
+    pending = state.where((F.col("emits") == 0) & (F.col("cnt") > 0)).select(
+        "key", "window_start", "window_end", F.lit(1).alias("emit_no"), "cnt", F.lit(True).alias("is_first"))
+    return out.unionByName(pending)
+
+
+def allowed_lateness_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """First and revised window counts with 5 s of grace from the key-time stream, after all input."""
+    sink, ck = _paths(spark, "allowed_lateness_stream", work)
+    run_available(allowed_lateness_writer(spark, data_dir, sink), ck)
+    return read_allowed_lateness(spark, sink)

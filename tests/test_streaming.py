@@ -291,3 +291,42 @@ def test_one_to_one_table_stream_restarts_in_many_batches(spark, sf001, fresh_di
             _land(os.path.join(stage, f"{name}-{i}.parquet"), data, name)
         run_available(jobs.one_to_one_table_writer(spark, data, f"{work}/sink"), f"{work}/ck")
     _same(jobs.read_one_to_one_table(spark, f"{work}/sink"), orders.order_payment_reconcile_one_to_one(spark, sf001))
+
+
+def test_allowed_lateness_stream_one_row_per_batch_equals_batch(spark, fresh_dirs):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    from eventide.operators import lateness
+
+    data, work = fresh_dirs
+    table_dir = os.path.join(data, "keyed_lines.parquet")
+    os.makedirs(table_dir)
+    secs = [1, 2, 10, 1, 15, 1, 3, 21]
+    for i, s in enumerate(secs):
+        pq.write_table(pa.table({"seq": pa.array([i], pa.int64()), "line": [f"k {s}"]}),
+                       os.path.join(table_dir, f"part-{i:03d}.parquet"))
+    run_available(jobs.allowed_lateness_writer(spark, data, f"{work}/sink", grace="5 seconds", delay="5 seconds",
+                                               max_files_per_trigger=1), f"{work}/ck")
+    got = spark.read.parquet(f"{work}/sink/emissions").drop("epoch")
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    rows = spark.createDataFrame([(i, "k", epoch + dt.timedelta(seconds=s)) for i, s in enumerate(secs)],
+                                 "seq bigint, key string, ts timestamp")
+    wm = lateness.with_watermark_column(rows, "seq", "ts", delay="5 seconds")
+    classified = lateness.classify_lateness(lateness.with_window(wm, "ts", "5 seconds"), grace="5 seconds")
+    want = lateness.allowed_lateness_emissions(classified, "key", "seq")
+    # With one row per micro-batch the stream's watermark is the batch form's per-row watermark,
+    # so every emission of a window the watermark has passed, or of a row in grace, agrees.
+    assert got.exceptAll(want).count() == 0
+    closed = want.join(got.select("key", "window_start").distinct(), ["key", "window_start"])
+    assert closed.exceptAll(got).count() == 0
+
+
+def test_allowed_lateness_stream_single_batch_fires_at_end(spark, sf001):
+    from pyspark.sql import functions as F
+
+    got = jobs.allowed_lateness_stream(spark, sf001)
+    # One micro-batch: no watermark yet, every row on time, each window fires once at the end.
+    assert got.where(F.col("emit_no") != 1).count() == 0
+    _same(got.drop("emit_no", "is_first"), keyed_lines.keyed_tumbling_count(spark, sf001))
