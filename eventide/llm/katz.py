@@ -230,17 +230,24 @@ def katz_scores(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
                 below.answer(answered[answered["level"] == level], numbers[level - 1])
         return below
 
-    hot_from = float("inf")
-    for level in range(1, order + 1):
-
-        def ask(block: pd.DataFrame, answered: pd.DataFrame, level: int = level) -> pd.DataFrame:
+    def ask(level: int):
+        def questions(block: pd.DataFrame, answered: pd.DataFrame) -> pd.DataFrame:
             row = next(block.itertuples())
             return pd.DataFrame(list(climb(row, answered, level).questions(row.block)))
 
+        return questions
+
+    def first(parts: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            for row in part.itertuples():
+                yield pd.DataFrame(list(climb(row, part, 1).questions(row.block)))
+
+    hot_from = float("inf")
+    for level in range(1, order + 1):
         if level == 1:
-            asked = blocks.mapInPandas(lambda parts: (ask(p.iloc[i : i + 1], p) for p in parts for i in range(len(p))), ASKED_SCHEMA)
+            asked = blocks.mapInPandas(first, ASKED_SCHEMA)
         else:
-            asked = _with_answers(blocks, answers).applyInPandas(ask, ASKED_SCHEMA)
+            asked = _with_answers(blocks, answers).applyInPandas(ask(level), ASKED_SCHEMA)
         counted = stored(asked.groupBy("bucket").applyInPandas(_count(level, level == order, buckets), ANSWER_SCHEMA), "katz-counts")
         answers.append(counted.where("block is not null"))
         numbers.append(_numbers(counted))

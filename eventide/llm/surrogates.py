@@ -28,18 +28,26 @@ TITLES = r"Mr|Mrs|Ms|Miss|Herr|Frau|Señor|Señora|Monsieur|Madame|Господ
 GIVEN = "|".join(n for names in GIVEN_NAMES for n in names)
 SYLLABLES = ("ba de fi go ku la me ni po ru sa te vi zo ha wen mar tol".split(), "ба де фи го ку ла ме ни по ру са те ви зо ха вен мар тол".split())
 
-#: What each kind of entity looks like. Runs are bounded and begin at a word's start, so long texts are read once.
+#: An entity begins where a word does. Runs are bounded, so long texts are read once.
+BEGIN = r"(?<![^\s\"'(\[{<>=:,;|/])"
+#: What each kind of entity looks like from there.
 KINDS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
-    "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)",
-    "card": r"(?<!\w)\d{4}(?:[ -]?\d{4}){3}(?!\w)",
-    "social": r"(?<!\w)\d{3}-\d{2}-\d{4}(?!\w)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3}[ .-]?\d{3,4}(?!\w)",
-    "account": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
-    "secret": r"(?<!\w)(?:[0-9a-f]{32,128}|(?:AKIA|ghp_|sk-)[A-Za-z0-9]{16,64})(?!\w)",
-    "person": rf"(?<!\p{{L}})(?:(?:{TITLES})\.? (?:\p{{Lu}}\p{{Ll}}{{1,30}} )?|(?:{GIVEN}) )\p{{Lu}}\p{{Ll}}{{1,30}}(?!\p{{L}})",
+    "email": r"[^\s@\"'()\[\]{}<>=:,;|/]{1,64}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
+    "ip": r"\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)",
+    "card": r"\d{4}(?:[ -]?\d{4}){3}(?!\w)",
+    "social": r"\d{3}-\d{2}-\d{4}(?!\w)",
+    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3}[ .-]?\d{3,4}(?!\w)",
+    "account": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
+    "secret": r"(?:[0-9a-f]{32,128}|(?:AKIA|ghp_|sk-)[A-Za-z0-9]{16,64})(?!\w)",
+    "person": rf"(?:(?:{TITLES})\.? (?:\p{{Lu}}\p{{Ll}}{{1,30}} )?|(?:{GIVEN}) )\p{{Lu}}\p{{Ll}}{{1,30}}(?!\p{{L}})",
 }
-ENTITY = "|".join(KINDS.values())
+#: All kinds in one pattern; the next character rules most of them out.
+ENTITY = BEGIN + "(?:" + "|".join([
+    "(?=[+(0-9])(?:" + "|".join(KINDS[k] for k in ("ip", "card", "social", "phone")) + ")",
+    "(?=[0-9a-fAgs])" + KINDS["secret"],
+    r"(?=\p{Lu})(?:" + KINDS["account"] + "|" + KINDS["person"] + ")",
+    KINDS["email"],
+]) + ")"
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -166,7 +174,8 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text", count: str =
                 _let(_digest(key, kind, plain, attempt), lambda d: _surrogate(plain, kind, d, attempt)),
                 lambda value: _written(entity, kind, plain, value, key)))))
 
-    found, gaps = entities(F.col(text)), F.split(F.col(text), ENTITY, -1)
+    found, gaps = free_name(docs, "found"), free_name(docs, "gaps")
+    rows = rows.withColumns({found: entities(F.col(text)), gaps: F.split(F.col(text), ENTITY, -1)})
     rewritten = F.array_join(F.zip_with(gaps, F.transform(found, new), lambda g, n: F.concat(g, F.coalesce(n, F.lit("")))), "")
     out = [rewritten.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns if c != count]
     return rows.select(*out, F.coalesce(F.size(found), F.lit(0)).alias(count))
