@@ -2,7 +2,8 @@
 
 Two zstandard dictionaries are trained: one on ordinary text, one on toxic text. Both
 share the ordinary content; the toxic one also holds the word forms that start with
-segments found in many toxic documents and in few ordinary ones. A window of words that
+segments found in many toxic documents and in few ordinary ones. Ordinary words that look like
+those are in both. A window of words that
 gets shorter with the toxic dictionary than with the ordinary one is evidence. How many
 bytes of evidence make a document toxic is calibrated on labelled documents that the
 dictionaries have not seen.
@@ -10,6 +11,7 @@ dictionaries have not seen.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
@@ -34,8 +36,10 @@ def _windows(words: Sequence[bytes], size: int = WINDOW_WORDS) -> Iterator[bytes
         yield b" %b " % b" ".join(words[i : i + size])
 
 
-def _segments(words: Iterable[bytes]) -> set[bytes]:
-    return {(b" %b " % w)[:k] for w in words for k in SEGMENT_BYTES}
+def _segments(words: Sequence[bytes]) -> set[tuple[bytes, bool]]:
+    """Beginnings of the words, each once as such and once more if several words begin so."""
+    often = Counter(s for w in words for s in {(b" %b " % w)[:k] for k in SEGMENT_BYTES})
+    return {(s, False) for s in often} | {(s, True) for s, n in often.items() if n > 1}
 
 
 def _distinct_documents(texts: Iterable[str]) -> list[list[bytes]]:
@@ -56,13 +60,13 @@ def telling_segments(toxic: Sequence[Sequence[bytes]], ordinary: Sequence[Sequen
                      ratio: float = 8.0, share: float = 0.02) -> list[bytes]:
     """Word beginnings that together cover every toxic document ``cover`` times as far as possible.
 
-    A segment must be ``ratio`` times as common in toxic documents as in ordinary ones
+    Beginning several of a document's words tells more than beginning one. A segment must be ``ratio`` times as common in toxic documents as in ordinary ones
     and add at least ``share`` of the toxic documents (three at least).
     """
-    sets = [_segments(set(d)) for d in toxic]
+    sets = [_segments(d) for d in toxic]
     least = max(3.0, share * len(toxic))
     often = {s for s, n in Counter(s for d in sets for s in d).items() if n >= least}
-    usual = Counter(s for d in ordinary for s in _segments(set(d)) & often)
+    usual = Counter(s for d in ordinary for s in _segments(d) & often)
     count = Counter(s for d in sets for s in d & often)
     scale = len(toxic) / max(1, len(ordinary))
     open_ = {s for s in often if count[s] > ratio * scale * usual[s]}
@@ -71,12 +75,12 @@ def telling_segments(toxic: Sequence[Sequence[bytes]], ordinary: Sequence[Sequen
         gain = Counter(s for n, d in zip(need, sets, strict=True) if n > 0 for s in d & open_)
         if not gain:
             break
-        best = max(gain, key=lambda s: (gain[s] - 3 * scale * usual[s], len(s), s))
+        best = max(gain, key=lambda s: (gain[s] - 3 * scale * usual[s], len(s[0]), s))
         if gain[best] < least:
             break
-        found.append(best)
+        found.append(best[0])
         need = [n - (best in d) for n, d in zip(need, sets, strict=True)]
-        open_ = {s for s in open_ if not s.startswith(best) and not best.startswith(s)}
+        open_ = {s for s in open_ if not s[0].startswith(best[0]) and not best[0].startswith(s[0])}
     return found
 
 
@@ -86,7 +90,7 @@ class CompressionModel:
 
     ordinary: bytes
     toxic: bytes
-    weights: tuple[float, ...] = (0.0,) * 4
+    weights: tuple[float, ...] = (0.0,) * 5
     _pair: tuple = field(default=(), repr=False, compare=False)
 
     def __getstate__(self) -> dict:
@@ -101,7 +105,8 @@ class CompressionModel:
 
     def evidence(self, words: Sequence[bytes]) -> np.ndarray:
         gains = np.sort(np.maximum(self.gains(words), 0))[::-1]
-        return np.array([1.0, min(gains[0], 12), min(gains[:3].mean(), 10), np.log1p((gains >= 3).sum())])
+        strong = gains[gains >= 3]
+        return np.array([1.0, min(gains[0], 12), min(gains[:3].mean(), 10), np.log1p(len(strong)), np.log1p(strong.sum())])
 
     def score(self, words: Sequence[bytes]) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.evidence(words) @ np.array(self.weights), -30, 30))))
@@ -138,12 +143,14 @@ def fit_compression(toxic: Sequence[str], ordinary: Sequence[str]) -> Compressio
     learn = [d for i, d in enumerate(harsh) if i % 3] if len(harsh) >= 30 else harsh
     segments = telling_segments(learn, [d for i, d in enumerate(plain) if i % 3])
     forms = Counter(w for d in learn for w in set(d) if (b" %b " % w).startswith(tuple(segments))) if segments else {}
-    told = [b" %b " % b" ".join(w for w, _ in sorted(forms.items(), key=lambda x: (x[1], x[0]))[-1000:])]
-    extra = b"".join(told)[-8192:]
-    model = CompressionModel(base + bytes(len(extra)), base + extra)  # zero bytes: equal distances in both
+    told = b" %b " % b" ".join(w for w, _ in sorted(forms.items(), key=lambda x: (x[1], x[0]))[-1000:])
+    inner = re.compile(b"|".join(re.escape(x.strip()) for x in segments) or b"(?!)")
+    alike = Counter(w for i, d in enumerate(plain) if i % 3 for w in set(d) if inner.search(w))
+    base += b" %b " % b" ".join(w for w, _ in sorted(alike.items(), key=lambda x: (x[1], x[0]))[-1000:])
+    model = CompressionModel(base + bytes(len(told)), base + told)  # zero bytes: equal distances in both
     prior = np.log((len(harsh) + 1) / (len(plain) + 1))
     if not harsh or not plain:
-        model.weights = (float(prior), 0.0, 0.0, 0.0)
+        model.weights = (float(prior), 0.0, 0.0, 0.0, 0.0)
         return model
     held = ([d for i, d in enumerate(harsh) if not i % 3] if len(harsh) >= 30 else harsh), [d for i, d in enumerate(plain) if not i % 3]
     x = np.array([model.evidence(d) for part in held for d in part])
