@@ -11,6 +11,7 @@ of the corpus: values that would make two entities one are drawn again.
 from __future__ import annotations
 
 from collections.abc import Callable
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -102,14 +103,10 @@ def _surrogate(plain: Column, kind: Column, digest: Column, attempt: Column) ->
             .otherwise(F.array_join(F.transform(F.split(plain, ""), char), "")))
 
 
-def _given_name(word: Column, key: str) -> Column:
-    """The next name of the word's list in the key's order: no two names share a surrogate."""
-    out = F.lit(None).cast("string")
-    for names in GIVEN_NAMES:
-        order = F.array_sort(F.array(*[F.struct(F.sha2(F.lit(key + n), 256).alias("h"), F.lit(n).alias("n")) for n in names]))
-        ring = F.transform(order, lambda s: s["n"])
-        out = F.when(word.isin(*names), F.get(ring, F.pmod(F.array_position(ring, word).cast("int"), F.lit(len(names))))).otherwise(out)
-    return out
+def _given_names(key: str) -> Column:
+    """A map from each name to the next one of its list in the key's order: no two share a surrogate."""
+    rings = [sorted(names, key=lambda n: sha256((key + n).encode()).digest()) for names in GIVEN_NAMES]
+    return F.create_map(*[F.lit(n) for ring in rings for pair in zip(ring, ring[1:] + ring[:1], strict=True) for n in pair])
 
 
 def _written(entity: Column, kind: Column, plain: Column, new: Column, key: str) -> Column:
@@ -117,7 +114,7 @@ def _written(entity: Column, kind: Column, plain: Column, new: Column, key: str)
     words = F.split(entity, " ")
     person = F.array_join(F.transform(words, lambda w, i: (
         F.when(i == F.size(words) - 1, F.initcap(new)).when(w.rlike(rf"^(?:{TITLES})\.?$"), w)
-        .otherwise(F.coalesce(_given_name(w, key), F.initcap(_family_name(F.lower(w), _digest(key, kind, F.lower(w), F.lit(0)), F.lit(0))))))), " ")
+        .otherwise(F.coalesce(F.try_element_at(_given_names(key), w), F.initcap(_family_name(F.lower(w), _digest(key, kind, F.lower(w), F.lit(0)), F.lit(0))))))), " ")
     nth = lambda i: F.length(F.regexp_replace(F.substr(entity, F.lit(1), i + 1), r"[^\p{L}\p{N}]", ""))
     put = lambda c, i: (F.when(~c.rlike(r"[\p{L}\p{N}]") | ((i == 1) & entity.startswith("+")), c)
                         .when(c.rlike(r"\p{Lu}"), F.upper(F.substr(new, nth(i), F.lit(1)))).otherwise(F.substr(new, nth(i), F.lit(1))))
