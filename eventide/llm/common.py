@@ -19,14 +19,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "none") -> DataFrame:
     """``df`` written once to the shared folder and read back.
 
     Later steps reuse the rows instead of computing them again, lost executors cost
-    no more than a re-read, and Spark knows the table's size when it plans a join.
+    no more than a re-read, and Spark knows the table's size when it plans a join. Most
+    such tables hold hashes and numbers, which don't get smaller by ``compression``, and
+    its buffers outside the heap add up over many small tasks.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

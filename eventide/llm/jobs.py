@@ -31,15 +31,11 @@ SIMHASH_SHINGLE, SIMHASH_BITS = 4, 4
 END_OF_DOCUMENT = 1
 
 
-def _labelled(docs: DataFrame, spark: SparkSession, data_dir: str, label: str) -> DataFrame:
-    labels = read_table(spark, data_dir, "labels").where(F.col(label).isNotNull())
-    return docs.select("doc_id", "text").join(labels.select("doc_id", F.col(label).alias("label")).distinct(), "doc_id")
-
-
 def quality_model(spark: SparkSession, data_dir: str) -> quality_rules.RuleEnsemble:
     """The quality rules, learned from the labelled documents outside the held-out quarter."""
     docs = read_table(spark, data_dir, "documents").where(fold("doc_id", 4) != 2)
-    return quality_rules.fit_rules(_labelled(docs, spark, data_dir, "quality"))
+    labels = read_table(spark, data_dir, "labels").where("quality is not null").select("doc_id", F.col("quality").alias("label"))
+    return quality_rules.fit_rules(docs.select("doc_id", "text").join(labels.distinct(), "doc_id"))
 
 
 def quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +65,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity: ``doc_id, held_out, score, predicted``."""
     docs = read_table(spark, data_dir, "documents")
-    model = toxicity.fit_toxicity(_labelled(docs.where(fold("doc_id", 5) != 0), spark, data_dir, "toxic"))
+    labels = read_table(spark, data_dir, "labels").where(fold("doc_id", 5) != 0).withColumnRenamed("toxic", "label")
+    model = toxicity.fit_toxicity(docs, labels)
     scored = toxicity.toxicity_scores(docs, model)
     return scored.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score",
                          (F.col("score") >= TOXIC).cast("int").alias("predicted"))

@@ -168,16 +168,20 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.05, steps: int = 40
     return w
 
 
-def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "label", doc_id: str = "doc_id",
+def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "label", doc_id: str = "doc_id",
                  sample: int = TRAINING_DOCUMENTS, longest: int = TRAINING_CHARS) -> CompressionModel:
-    """Learn from at most ``sample`` labelled documents of each class, picked by a hash of their id.
+    """Learn from at most ``sample`` documents of each class of ``labels``, picked by a hash of their id.
 
-    Only texts of up to ``longest`` characters are learned from, so the sample is bounded.
-    Rows without a label or words are left out.
+    Only texts of up to ``longest`` characters are learned from, so the sample is
+    bounded. Ids without a label or a document and texts without words are left out.
     """
-    known = labelled.where(F.length(text_or_empty(text)).between(1, longest))
-    texts = [[r[0] for r in known.where(F.col(label) == c).select(text, F.xxhash64(doc_id).alias("h"))
-              .orderBy("h", text).limit(sample).select(text).collect()] for c in (1, 0)]
+    texts = []
+    for kind in (1, 0):
+        ids = labels.where(F.col(label) == kind).select(F.xxhash64(doc_id).alias("h"), F.col(doc_id).alias("picked")).distinct()
+        picked = ids.orderBy("h", "picked").limit(sample)
+        rows = docs.where(F.length(text_or_empty(text)).between(1, longest)).select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+        joined = rows.join(F.broadcast(picked), F.col("id") == F.col("picked"))  # `sample` ids at most
+        texts.append([r[2] for r in sorted((r.h, r.id, r.text) for r in joined.collect())])
     return fit_compression(*texts)
 
 
