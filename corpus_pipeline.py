@@ -52,5 +52,5 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents."""
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), f"pipeline-{name.replace(' ', '-')}")
+        docs = stored(stage(spark, docs, data_dir), f"pipeline-{name.replace(' ', '-')}", "zstd")
     return docs
