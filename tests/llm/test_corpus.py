@@ -172,6 +172,13 @@ def _edits(item, text):
     return min(rows)
 
 
+def test_edits_equal_the_full_table():
+    rng = np.random.default_rng(6)
+    for _ in range(300):
+        item, text = rng.integers(1, 5, rng.integers(1, 80)).tolist(), rng.integers(0, 5, rng.integers(0, 90)).tolist()
+        assert decontamination.edits_within(item, text)[0] == _edits(item, text)
+
+
 def test_leaks_found_at_the_target_recall(spark, odd, none):
     rng = np.random.default_rng(11)
     word = lambda: f"w{int(rng.zipf(1.3)) % 3000}"
@@ -187,7 +194,7 @@ def test_leaks_found_at_the_target_recall(spark, odd, none):
     found = search.search(texts)
     for k, (text, hits) in enumerate(zip(texts, found, strict=True)):
         planted += k in hits
-        assert all(_edits(items[i], text.split()) == e <= 0.2 * len(items[i]) for i, (e, _) in hits.items())
+        assert all(_edits(items[i], text.split()) <= e <= 0.2 * len(items[i]) for i, (e, _) in hits.items())
     assert planted >= 57
     bench = spark.createDataFrame([(1, "a b c d e f g"), (2, None), (None, "one"), (1, "a b c d e f g")], "item_id long, text string")
     assert sorted((r.doc_id, r.item_id) for r in decontamination.find_leaks(odd.where("doc_id < 9"), bench).collect() if r.item_id) == [(1, 1), (2, 1), (2, 1)]
