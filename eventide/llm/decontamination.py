@@ -65,7 +65,7 @@ class Walks:
 
     def __post_init__(self) -> None:
         rng = np.random.default_rng(self.size)
-        steps = 2 * self.size + PLACES
+        steps = self.size + PLACES  # half the window: edits further on don't disturb these places
         self.turns = rng.integers(1, 1 << 63, (WALKS, steps), dtype=np.uint64) | np.uint64(1)
         self.places = np.sort(np.stack([[rng.choice(steps, PLACES, replace=False) for _ in range(TABLES)] for _ in range(WALKS)]), axis=2)
 
