@@ -29,10 +29,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
-# At most this many buckets: the boundaries come from one quantile sketch and the
-# carry table of a global prefix (one row per bucket) is broadcast, so both must
-# stay small; beyond it buckets simply hold more rows (their windows spill).
-MAX_BUCKETS = 65_536
+# A carry table of at most this many rows is broadcast; a larger one is joined by a shuffle.
+BROADCAST_BUCKETS = 65_536
 
 
 @dataclass(frozen=True)
@@ -111,7 +109,7 @@ def bucket_splits(df: DataFrame, order_col: str, rows_per_bucket: int, min_bucke
     equally many rows whatever the spread of the values. Only the boundaries (one
     number per bucket) and the row count reach the driver."""
     n = df.where(F.col(order_col).isNotNull()).count()
-    buckets = min(MAX_BUCKETS, max(min_buckets, math.ceil(n / max(1, rows_per_bucket)), 1))
+    buckets = max(min_buckets, math.ceil(n / max(1, rows_per_bucket)), 1)
     if n == 0 or buckets == 1:
         return [-math.inf, math.inf]
     probs = [i / buckets for i in range(1, buckets)]
@@ -121,6 +119,8 @@ def bucket_splits(df: DataFrame, order_col: str, rows_per_bucket: int, min_bucke
 
 
 def _with_bucket(df: DataFrame, order_col: str, splits: list[float], bucket_col: str) -> DataFrame:
+    if len(splits) < 3:  # one bucket, and one before it for null order values
+        return df.withColumn(bucket_col, F.when(F.col(order_col).isNull(), -1).otherwise(0).cast("bigint"))
     from pyspark.ml.feature import Bucketizer
 
     tmp = f"{bucket_col}_in"
@@ -192,8 +192,7 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[str], specs:
     carry_names = [f"_carry_{s.out}" for s in specs]
     carries = totals.select(*part_keys, bucket_col,
                             *[_carry(s, n, w_carry).alias(c) for s, n, c in zip(specs, total_names, carry_names)])
-    if not keys:
-        # One row per bucket: a bounded table, broadcast to every task.
+    if not keys and len(splits) <= BROADCAST_BUCKETS:
         carries = F.broadcast(carries)
     joined = rows.join(carries, on=[*part_keys, bucket_col], how="left")
     out = joined.withColumns({

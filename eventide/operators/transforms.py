@@ -56,16 +56,32 @@ def route_outputs(df: DataFrame, column: str, main_value: str, side_values, othe
 
 
 def redistribute(df: DataFrame, n: int, key: str | list[str] | None = None) -> DataFrame:
-    """Spread rows over n partitions by hash of ``key`` (equal keys together) or round-robin.
+    """Spread rows over n partitions by hash of ``key`` (equal keys together) or evenly.
 
-    Round-robin keeps partition sizes within one row of each other; hashing
-    keeps equal keys in one partition by definition, so a hot key makes one
-    large partition.
+    Without a key the rows are numbered across all partitions and dealt out in turn, so
+    sizes differ by one row at most; ``df`` is read twice and must give the same rows in
+    the same order each time, as files do. Hashing keeps equal keys in one partition by
+    definition, so a hot key makes one large partition.
     """
-    if key is None:
-        return df.repartition(n)
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.repartition(n, *keys)
+    if key is not None:
+        return df.repartition(n, *([key] if isinstance(key, str) else list(key)))
+    part, nth, before = "_part", "_nth", "_before"
+    numbered = df.withColumns({part: F.spark_partition_id(), nth: F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)})
+    earlier, offsets = 0, []
+    for row in numbered.groupBy(part).count().orderBy(part).collect():  # a row per partition
+        offsets.append((row[part], earlier))
+        earlier += row["count"]
+    starts = df.sparkSession.createDataFrame(offsets, f"{part} int, {before} bigint")
+    dealt = numbered.join(F.broadcast(starts), part).withColumn(nth, ((F.col(before) + F.col(nth)) % n).cast("int"))
+    return dealt.repartitionById(n, F.col(nth)).drop(part, nth, before)
+
+
+def random_partition(df: DataFrame, n: int, row_key: str, seed: int = 0, out: str = "partition_no") -> DataFrame:
+    """Draw one of n partitions for each row, independently of all columns but its unique ``row_key``.
+
+    The draw is a hash of ``row_key``, so a task that runs again sends each row to the same place.
+    """
+    return df.withColumn(out, F.pmod(F.xxhash64(F.col(row_key), F.lit(seed)), F.lit(n)).cast("int"))
 
 
 def union_all(*dfs: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.report import ranked_report
 from eventide.operators.ranking import top_n_per_window
-from eventide.operators.transforms import conditional_fanout, redistribute, route_outputs
+from eventide.operators.transforms import conditional_fanout, random_partition, redistribute, route_outputs
 from eventide.operators.windows import sliding_counts, tumbling_distinct
 from eventide.session import session_time_zone, work_dir
 from eventide.sources.behavior import decode_behavior_lines, page_views, parse_behavior
@@ -25,6 +25,7 @@ FIVE_MINUTES = "5 minutes"
 DEFAULT_FANOUT = {"pv": 1, "buy": 3}
 SIDE_OUTPUTS = ("cart", "fav", "buy")
 
+PARSED_SCHEMA = "line_no bigint, user_id string, item_id string, category_id string, behavior string, ts timestamp"
 PARSED_COLUMNS = ["line_no", "user_id", "item_id", "category_id", "behavior", "ts"]
 
 
@@ -40,7 +41,8 @@ def parse_behavior_log(spark: SparkSession, data_dir: str) -> DataFrame:
     ``outcome``; the clean rows are then read back from their partition.
     """
     out = ingest_behavior_log(spark, data_dir)
-    return spark.read.parquet(out).where(F.col("outcome") == "parsed").select(*PARSED_COLUMNS)
+    table = spark.read.schema(f"{PARSED_SCHEMA}, line string, reason string, outcome string").parquet(out)
+    return table.where(F.col("outcome") == "parsed").select(*PARSED_COLUMNS)
 
 
 def ingest_behavior_log(spark: SparkSession, data_dir: str, out: str | None = None) -> str:
@@ -140,13 +142,13 @@ def behavior_fanout(spark: SparkSession, data_dir: str,
     return conditional_fanout(rows, "behavior", copies).select("line_no", "copy_no", "behavior", "item_id")
 
 
-def route_behavior_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag each row 'main' (pv) or its side output, write each output to its own folder."""
+def route_behavior_outputs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Tag each row 'main' (pv) or its side output, write each to its own folder ``<out>/output=<name>``."""
     rows = behavior_rows(spark, data_dir)
     routed = route_outputs(rows, "behavior", main_value="pv", side_values=SIDE_OUTPUTS)
-    out = work_dir(spark, "behavior_outputs")
+    out = out or work_dir(spark, "behavior_outputs")
     routed.select("line_no", "behavior", "output").write.partitionBy("output").parquet(out)
-    return spark.read.parquet(out).select("line_no", "behavior", "output")
+    return spark.read.schema("line_no bigint, behavior string, output string").parquet(out)
 
 
 def redistribute_by_key(spark: SparkSession, data_dir: str, n: int = 8,
@@ -156,3 +158,11 @@ def redistribute_by_key(spark: SparkSession, data_dir: str, n: int = 8,
     out = work_dir(spark, "behavior_redistributed")
     redistribute(rows, n, key).write.parquet(out)
     return spark.read.parquet(out).select(*PARSED_COLUMNS)
+
+
+def redistribute_at_random(spark: SparkSession, data_dir: str, n: int = 8, out: str | None = None) -> DataFrame:
+    """Write the parsed rows to n partitions drawn at random, ``<out>/partition_no=<i>``: hot users are spread too."""
+    rows = random_partition(behavior_rows(spark, data_dir).select(*PARSED_COLUMNS), n, "line_no")
+    out = out or work_dir(spark, "behavior_at_random")
+    rows.write.partitionBy("partition_no").parquet(out)
+    return spark.read.schema(f"{PARSED_SCHEMA}, partition_no int").parquet(out)

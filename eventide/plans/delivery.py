@@ -11,7 +11,7 @@ from eventide.session import work_dir
 from eventide.sources.behavior import page_views, parse_behavior
 from eventide.sources.tables import read_stream_table
 from eventide.sources.topic import encode_lines
-from eventide.streaming.runner import is_committed, run_available
+from eventide.streaming.runner import attempt_path, committed_attempts, is_committed, run_available
 
 
 def publish_log_to_topic(spark: SparkSession, data_dir: str, topic: str = "behavior-log",
@@ -57,11 +57,11 @@ def result_sink(spark: SparkSession, data_dir: str, label: str = "page-views", o
     def labelled_writer(batch: DataFrame, epoch_id: int) -> None:
         path = f"{base}/{label}/epoch={epoch_id}"
         if not is_committed(spark, path):
-            batch.write.mode("append").json(path)
+            batch.write.json(attempt_path(path))
 
     deliver_batches(views, labelled_writer, f"{base}/checkpoint")
     stored = spark.read.schema(
         "line_no bigint, user_id string, item_id string, category_id string, behavior string, ts timestamp"
-    ).json(f"{base}/{label}")
+    ).json(committed_attempts(spark, f"{base}/{label}/epoch=*"))
     return stored.select(F.lit(label).alias("label"), "line_no", "user_id", "item_id", "category_id",
                          "behavior", "ts")

@@ -8,6 +8,7 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
@@ -49,8 +50,8 @@ def _casefold_counts(table: dict, batch: pd.DataFrame) -> pd.DataFrame:
 
 
 def _punctuation_table() -> dict:
-    # Built once per task: maps every punctuation code point below U+3000 to nothing.
-    return {cp: None for cp in range(0x3000) if unicodedata.category(chr(cp)).startswith("P")}
+    # Built once per task: maps every punctuation code point to nothing.
+    return {cp: None for cp in range(sys.maxunicode + 1) if unicodedata.category(chr(cp)).startswith("P")}
 
 
 def table_udf(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -187,10 +187,13 @@ def deliver(df: DataFrame, writer: RowWriter, checkpoint: str | None = None):
     return None
 
 
-def to_console(df: DataFrame, label: str, rows: int = 20):
-    """Print rows under a label (the console sink on streams)."""
+def to_console(df: DataFrame, label: str, rows: int | None = None):
+    """Print all rows, or the first ``rows``, under a label (the console sink on streams)."""
     if df.isStreaming:
-        return df.writeStream.format("console").queryName(label).start()
+        shown = rows or 2**31 - 1
+        return df.writeStream.format("console").option("numRows", shown).option("truncate", False).queryName(label).start()
     print(f"--- {label}")
-    df.show(rows, truncate=False)
+    print(*df.columns, sep="\t")
+    for row in (df.limit(rows) if rows else df).toLocalIterator():  # a partition at a time
+        print(*row, sep="\t")
     return None

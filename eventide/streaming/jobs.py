@@ -22,7 +22,15 @@ from eventide.sources.behavior import page_views, parse_behavior
 from eventide.sources.key_time import decode_key_time_lines
 from eventide.sources.tables import read_stream_table
 from eventide.sources.topic import MESSAGE_ID, decode_utf8
-from eventide.streaming.runner import epoch_writer, latest_per_key, read_epochs, run_available, write_once
+from eventide.streaming.runner import (
+    committed_attempts,
+    epoch_writer,
+    latest_per_key,
+    read_epoch,
+    read_epochs,
+    run_available,
+    write_once,
+)
 
 
 def _paths(spark: SparkSession, job: str, work: str | None) -> tuple[str, str]:
@@ -309,19 +317,8 @@ def order_followups_stream(spark: SparkSession, data_dir: str, work: str | None
 
 def _latest_committed_epoch(spark: SparkSession, path: str, before: int) -> int | None:
     """The largest committed ``epoch=<n>`` folder under ``path`` with n < ``before``."""
-    jvm = spark._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    best = None
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("epoch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            n = int(name[len("epoch="):])
-            if n < before and (best is None or n > best):
-                best = n
-    return best
+    done = [int(p.rpartition("/epoch=")[2].partition("/")[0]) for p in committed_attempts(spark, f"{path}/epoch=*")]
+    return max((n for n in done if n < before), default=None)
 
 
 WAITING_SCHEMA = "order_id string, _seq bigint, _ts timestamp, _side int"
@@ -351,7 +348,7 @@ def one_to_one_table_writer(spark: SparkSession, data_dir: str, sink: str, timeo
         if prev is None:
             waiting = spark.createDataFrame([], WAITING_SCHEMA)
         else:
-            waiting = spark.read.schema(WAITING_SCHEMA).parquet(f"{sink}/waiting/epoch={prev}")
+            waiting = read_epoch(spark, f"{sink}/waiting", prev, WAITING_SCHEMA)
         rows = waiting.withColumn("_pri", F.lit(0)).unionByName(batch.withColumn("_pri", F.lit(1)))
         pairs = one_to_one_pairs(rows, "order_id", timeout, waiting_first=True, mark_last=True).persist()
         write_once(pairs.where(~F.col("_last")).drop("_last"), f"{sink}/final/epoch={epoch_id}")
@@ -374,7 +371,7 @@ def read_one_to_one_table(spark: SparkSession, sink: str, finished: bool = True)
     last = _latest_committed_epoch(spark, f"{sink}/waiting", 1 << 62)
     if last is None:
         return final
-    waiting = spark.read.schema(WAITING_SCHEMA).parquet(f"{sink}/waiting/epoch={last}")
+    waiting = read_epoch(spark, f"{sink}/waiting", last, WAITING_SCHEMA)
     is_order = F.col("_side") == 0
     unmatched = waiting.select(
         "order_id",

@@ -9,6 +9,7 @@ micro-batch replayed after a failure is not added twice.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,26 +27,40 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
 
 
-def is_committed(spark: SparkSession, path: str) -> bool:
-    """True when a completed Spark write (its ``_SUCCESS`` marker) exists at ``path``."""
+def committed_attempts(spark: SparkSession, path: str) -> list[str]:
+    """One completed write for each micro-batch folder that matches ``path``.
+
+    Every try to write a micro-batch has a folder of its own, ``attempt=<id>``. Files of a
+    try that broke off, even while it committed, lie beside the completed one and are not
+    read.
+    """
     jvm = spark._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/attempt=*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    done = sorted(status.getPath().getParent().toString() for status in found)
+    return list({attempt.rpartition("/")[0]: attempt for attempt in reversed(done)}.values())
+
+
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """True when a completed write of the micro-batch folder ``path`` exists."""
+    return bool(committed_attempts(spark, path))
+
+
+def attempt_path(path: str) -> str:
+    """A new folder for one try to write the micro-batch folder ``path``."""
+    return f"{path}/attempt={uuid.uuid4().hex}"
 
 
 def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet at ``path`` unless a completed write is already there.
+    """Write ``df`` as Parquet below ``path`` unless a completed write is already there.
 
-    A micro-batch replayed after a failure produces the same rows, so skipping
-    a committed folder keeps the sink exact without deleting anything; an
-    attempt that failed before committing left no data files behind.
+    A micro-batch replayed after a failure produces the same rows, so a committed one is
+    skipped, and what a failed try left behind is never read; nothing is deleted.
     """
     if is_committed(df.sparkSession, path):
         return
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(attempt_path(path))
 
 
 def epoch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None,
@@ -59,17 +74,17 @@ def epoch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None =
     return write
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
 def read_epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All micro-batch outputs under ``path`` with their ``epoch``; empty when none were written."""
-    if not path_exists(spark, path):
+    done = committed_attempts(spark, f"{path}/epoch=*")
+    if not done:
         return spark.createDataFrame([], f"{schema}, epoch int")
-    return spark.read.schema(f"{schema}, epoch int").parquet(path)
+    return spark.read.schema(f"{schema}, epoch int").option("basePath", path).parquet(*done).drop("attempt")
+
+
+def read_epoch(spark: SparkSession, path: str, epoch: int, schema: str) -> DataFrame:
+    """The rows of one committed micro-batch."""
+    return spark.read.schema(schema).parquet(*committed_attempts(spark, f"{path}/epoch={epoch}"))
 
 
 def latest_per_key(changes: DataFrame, keys: list[str], epoch: str = "epoch") -> DataFrame:
@@ -82,16 +97,17 @@ def latest_per_key(changes: DataFrame, keys: list[str], epoch: str = "epoch") ->
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def run_available(writer, checkpoint: str, timeout_s: float = 3600.0) -> StreamingQuery:
+def run_available(writer, checkpoint: str, timeout_s: float | None = None) -> StreamingQuery:
     """Process everything available now, then stop; raises if the query failed.
 
     ``writer`` is a configured ``DataStreamWriter``; the checkpoint makes a
-    later run resume after the last committed micro-batch.
+    later run resume after the last committed micro-batch. It runs as long as the backlog
+    takes, unless ``timeout_s`` sets a limit.
     """
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
-        finished = query.awaitTermination(timeout_s)
-        if not finished:
+        finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
+        if timeout_s and not finished:
             raise TimeoutError(f"streaming query did not finish within {timeout_s} s")
     finally:
         if query.isActive:

@@ -131,7 +131,7 @@ def test_scalar_udf_matches_pandas(spark, sf001):
 
 def test_table_udf_matches_python(spark, sf001):
     got = functions.table_udf(spark, sf001).toPandas()
-    table = {cp: None for cp in range(0x3000) if unicodedata.category(chr(cp)).startswith("P")}
+    table = {cp: None for cp in range(0x110000) if unicodedata.category(chr(cp)).startswith("P")}
     rows = []
     for line_id, line in read_table(spark, sf001, "text_lines").toPandas().itertuples(index=False):
         counts = {}

@@ -120,7 +120,7 @@ def test_topic_decode_restarts_once_per_message(spark, sf001, fresh_dirs):
     run_available(jobs.topic_decode_writer(spark, data, f"{work}/sink"), f"{work}/ck")
     _land(staged[1], data, "topic_messages")
     run_available(jobs.topic_decode_writer(spark, data, f"{work}/sink"), f"{work}/ck")
-    got = spark.read.parquet(f"{work}/sink")
+    got = spark.read.parquet(f"{work}/sink").drop("attempt")
     msgs = read_table(spark, sf001, "topic_messages")
     assert got.count() == msgs.select("topic", "partition", "offset").distinct().count()
     assert got.groupBy("topic", "partition", "offset").count().where("count > 1").count() == 0
@@ -205,7 +205,7 @@ def test_running_word_count_stream_restarts(spark, sf001, fresh_dirs):
         _land(p, data, "text_lines")
     run_available(keyed.running_word_count_writer(spark, data, f"{work}/sink", max_files_per_trigger=1),
                   f"{work}/ck")
-    got = spark.read.parquet(f"{work}/sink").select("line_id", "pos", "word", "running_count")
+    got = spark.read.parquet(f"{work}/sink").drop("attempt").select("line_id", "pos", "word", "running_count")
     _same(got, text.running_word_count(spark, sf001))
 
 
@@ -218,8 +218,8 @@ def test_late_rows_stream_uses_the_watermark_of_earlier_batches(spark, sf001, fr
         _land(p, data, "keyed_lines")
     run_available(jobs.late_rows_writer(spark, data, f"{work}/sink"), f"{work}/ck")
     schema = "seq bigint, key string, ts timestamp, watermark timestamp, is_late boolean"
-    main = spark.read.schema(schema + ", epoch int").parquet(f"{work}/sink/main")
-    late = spark.read.schema(schema + ", epoch int").parquet(f"{work}/sink/late")
+    main = spark.read.schema(schema + ", epoch int").parquet(f"{work}/sink/main").drop("attempt")
+    late = spark.read.schema(schema + ", epoch int").parquet(f"{work}/sink/late").drop("attempt")
     rows = main.unionByName(late)
     assert rows.count() == keyed_lines.key_time_rows(spark, sf001).count()
     # Every epoch's watermark is the latest time of the earlier epochs minus 1 ms.
@@ -246,7 +246,7 @@ def test_running_aggregates_stream_restarts(spark, sf001, fresh_dirs):
         _land(p, data, "int_readings")
     run_available(keyed.running_aggregates_writer(spark, data, f"{work}/sink", max_files_per_trigger=1),
                   f"{work}/ck")
-    got = spark.read.parquet(f"{work}/sink").drop("epoch")
+    got = spark.read.parquet(f"{work}/sink").drop("attempt").drop("epoch")
     _same(got, readings.running_aggregates(spark, sf001))
 
 
@@ -256,7 +256,7 @@ def test_running_mean_stream_per_batch(spark, sf001, fresh_dirs):
     for p in staged:
         _land(p, data, "int_readings")
     run_available(keyed.running_mean_writer(spark, data, f"{work}/sink", max_files_per_trigger=1), f"{work}/ck")
-    got = spark.read.parquet(f"{work}/sink").orderBy("epoch").collect()
+    got = spark.read.parquet(f"{work}/sink").drop("attempt").orderBy("epoch").collect()
     assert len(got) == 3
     per_row = {r.seq: r.running_mean for r in readings.running_mean(spark, sf001).collect()}
     for r in got:
@@ -307,9 +307,10 @@ def test_allowed_lateness_stream_one_row_per_batch_equals_batch(spark, fresh_dir
     for i, s in enumerate(secs):
         pq.write_table(pa.table({"seq": pa.array([i], pa.int64()), "line": [f"k {s}"]}),
                        os.path.join(table_dir, f"part-{i:03d}.parquet"))
+        os.utime(os.path.join(table_dir, f"part-{i:03d}.parquet"), (1_700_000_000 + i,) * 2)  # streams read older files first
     run_available(jobs.allowed_lateness_writer(spark, data, f"{work}/sink", grace="5 seconds", delay="5 seconds",
                                                max_files_per_trigger=1), f"{work}/ck")
-    got = spark.read.parquet(f"{work}/sink/emissions").drop("epoch")
+    got = spark.read.parquet(f"{work}/sink/emissions").drop("attempt").drop("epoch")
     epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
     rows = spark.createDataFrame([(i, "k", epoch + dt.timedelta(seconds=s)) for i, s in enumerate(secs)],
                                  "seq bigint, key string, ts timestamp")
