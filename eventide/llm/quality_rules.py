@@ -137,7 +137,11 @@ def quality_scores(docs: DataFrame, model: RuleEnsemble, text: str = "text", kee
 
 
 def keep_quality(docs: DataFrame, model: RuleEnsemble, least: float, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` with a score of ``least`` or more, all columns as they were."""
-    names = {n: free_name(docs, f"stat_{n}") for n in text_statistics(F.lit(""))}
-    stats = docs.withColumns({names[n]: c.cast("double") for n, c in text_statistics(text_or_empty(text)).items()})
-    return stats.where(model.score(names) >= least).drop(*names.values())
+    """The rows of ``docs`` with a score of ``least`` or more, all columns as they were.
+
+    The statistics pass through a one-row generator: else Spark would copy each one into
+    every rule that the filter tests.
+    """
+    stats, held = text_statistics(text_or_empty(text)), free_name(docs, "statistics")
+    once = F.explode(F.array(F.struct(*[c.cast("double").alias(n) for n, c in stats.items()])))
+    return docs.select("*", once.alias(held)).where(model.score({n: f"{held}.{n}" for n in stats}) >= least).drop(held)
