@@ -5,7 +5,6 @@ All texts, names, numbers and addresses here are made up for the tests.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import re
 import zlib
@@ -287,4 +286,3 @@ def test_pipeline_keeps_columns_until_packing(spark, sf0001):
         out = stage(spark, docs, sf0001)
         assert out.columns == docs.columns and 0 < out.count() <= rows, name
     assert corpus_pipeline.run(spark, sf0001).select("doc_id").distinct().count() > rows // 2
-    assert hashlib.sha256(b"").hexdigest() in {r.text_sha256 for r in jobs.exact_copies(spark, sf0001).collect()} or rows
