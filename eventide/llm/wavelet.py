@@ -16,6 +16,8 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -133,48 +135,92 @@ class WaveletMatrix:
         return out.astype(np.uint32)
 
 
+def _lines(words: Sequence[str], step: int = 256) -> list[Sequence[str]]:
+    return [words[i : i + step] for i in range(0, len(words), step)]
+
+
 class WordEncoder:
     """Token ids of many texts; each different word of a batch is encoded once.
 
     For tokenizers that never join characters across white space and drop it. Words are
-    encoded many at a time, with a mark between them whose id tells where one ends.
+    encoded many at a time, with a mark between them whose id tells where one ends. Plain
+    words go to the tokenizer's model directly, which takes a third of the time.
     """
 
     MARK = "\x01"
+    TAIL = ".,;:!?#$%&*"
+    LETTER = "[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]"
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
         self.tokenizer = Tokenizer.from_file(path)
         ids = self._encode([self.MARK])[0]
         if len(ids) != 1 or len(self._encode([f"a {self.MARK} a"])[0]) != 3:
             raise ValueError("this tokenizer keeps white space; encode whole texts with it instead")
         self.mark = ids[0]
+        self.model = Tokenizer(self.tokenizer.model)
+        self.model.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        probe = self._encode(["Prob\u00cang", ","])
+        if self._encode(["Prob\u00cang,"])[0] != probe[0] + probe[1]:
+            raise ValueError("this tokenizer joins words and punctuation; encode whole texts with it instead")
+        self.simple = self._plain(["Prob\u00cang"])[0].tolist() == probe[0]
 
     def _encode(self, lines: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)]
 
-    def words(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of the words one after another, and how many each has."""
+    def _marked(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and their numbers by the whole tokenizer."""
         if any(self.MARK in w for w in words):
             each = self._encode(list(words))
             return np.array([i for ids in each for i in ids], np.uint32), np.array([len(ids) for ids in each], np.int64)
-        step, gap = 256, f" {self.MARK} "
-        lines = [gap.join(words[i : i + step]) + gap for i in range(0, len(words), step)]
-        ids = np.array([i for line in self._encode(lines) for i in line], np.uint32)
+        gap = f" {self.MARK} "
+        ids = np.array([i for line in self._encode([gap.join(ws) + gap for ws in _lines(words)]) for i in line], np.uint32)
         ends = np.flatnonzero(ids == self.mark)
         return ids[ids != self.mark], np.diff(np.concatenate([[-1], ends])) - 1
 
+    def _plain(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and their numbers for words that need nothing but lower case before the model."""
+        ids, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        lines = [" ".join(ws).lower() for ws in _lines(words)]
+        for line, ws in zip(self.model.encode_batch(lines, add_special_tokens=False), _lines(words), strict=True):
+            ids.append(np.array(line.ids, np.uint32))
+            sizes.append(np.bincount(np.array(line.word_ids, np.int64), minlength=len(ws)))
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    def words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the words one after another, and how many each has.
+
+        Punctuation after a letter is a token of its own, so it is encoded apart from the word before.
+        """
+        core = pc.utf8_rtrim(words, self.TAIL)
+        core = pc.if_else(pc.match_substring_regex(core, self.LETTER + "$"), core, words)
+        cut = pc.not_equal(core, words)
+        tails = pc.replace_substring_regex(words.filter(cut), f"^.*[^{self.TAIL}]", "")
+        pieces = pa.chunked_array([core, tails]).combine_chunks().dictionary_encode()
+        plain = pc.match_substring_regex(pieces.dictionary, f"^{self.LETTER}+$").to_numpy(zero_copy_only=False) & self.simple
+        texts = pieces.dictionary.to_numpy(zero_copy_only=False)
+        sizes = np.zeros(len(texts), np.int64)
+        plain_ids, sizes[plain] = self._plain(texts[plain].tolist())
+        other_ids, sizes[~plain] = self._marked(texts[~plain].tolist())
+        ids, of_plain = np.empty(sizes.sum(), np.uint32), np.repeat(plain, sizes)
+        ids[of_plain], ids[~of_plain] = plain_ids, other_ids
+        starts, codes = np.cumsum(sizes) - sizes, pieces.indices.to_numpy()
+        halves = np.full((len(words), 2), len(sizes))  # the word and its punctuation, if any
+        halves[:, 0], halves[cut.to_numpy(zero_copy_only=False), 1] = codes[: len(words)], codes[len(words) :]
+        starts, sizes = np.append(starts, 0), np.append(sizes, 0)
+        return ids[ranges(starts[halves.ravel()], sizes[halves.ravel()])], sizes[halves].sum(axis=1)
+
     def texts(self, texts: Sequence[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by ``end_id``, and how many each text has with it."""
-        split = [(t or "").encode("utf-8", "replace").split() for t in texts]  # at ASCII white space only
-        known: dict[bytes, int] = {}
-        code = known.setdefault
-        codes = np.array([code(w, len(known)) for ws in split for w in ws], np.int64)
-        ids, sizes = self.words([w.decode() for w in known])
+        split = pc.ascii_split_whitespace(pa.array([t or "" for t in texts], pa.large_string()))
+        n_words = pc.list_value_length(split).to_numpy().astype(np.int64)
+        coded = split.flatten().dictionary_encode()
+        codes, known = coded.indices.to_numpy().astype(np.int64), coded.dictionary
+        ids, sizes = self.words(known)
         ids, sizes = np.append(ids, np.uint32(end_id)), np.append(sizes, 1)
-        n_words = np.fromiter(map(len, split), np.int64, len(split))
         codes = np.insert(codes, np.cumsum(n_words), len(known))
         starts = np.cumsum(sizes) - sizes
         per_word = sizes[codes]
