@@ -31,7 +31,7 @@ from eventide.llm.words import run_starts
 
 #: Counts above this are not discounted.
 LARGE = 5
-BLOCK_SCHEMA = "block long, doc_ids binary, null_ids binary, learn binary, n_tokens binary, words binary, tokens binary, learned long"
+BLOCK_SCHEMA = "block long, doc_ids binary, null_ids binary, learn binary, n_tokens binary, words binary, n_words int, tokens binary, learned long"
 ASKED_SCHEMA = "bucket int, block long, context binary, word binary, times binary, lower binary, hot binary"
 ANSWER_SCHEMA = "level int, bucket int, block long, context long, counts binary, ids binary, bare binary, unseen binary, sums array<double>"
 START = 0
@@ -50,6 +50,18 @@ def unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(kind.itemsize, -1).T).view(kind).reshape(-1)
 
 
+def pack_repeated(values: np.ndarray) -> bytes:
+    """An array of few different values: the values, then their numbers."""
+    different, codes = np.unique(values, return_inverse=True)
+    known = pack(different)
+    return len(known).to_bytes(4, "little") + known + pack(codes.astype(np.uint16 if len(different) <= 65_536 else np.uint32))
+
+
+def unpack_repeated(data: bytes) -> np.ndarray:
+    end = 4 + int.from_bytes(data[:4], "little")
+    return unpack(data[4:end])[unpack(data[end:])]
+
+
 def discounts(seen: Sequence[float]) -> np.ndarray:
     """Good-Turing factors for the counts 0 to ``LARGE``, from how many n-grams have the counts 1, 2, ...
 
@@ -65,7 +77,8 @@ def discounts(seen: Sequence[float]) -> np.ndarray:
     return out
 
 
-def _blocks(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _blocks(batches: Iterable[pd.DataFrame], buckets: int) -> Iterator[pd.DataFrame]:
+    """Blocks with their words in the order of the buckets that count them, so that only the first level needs the words."""
     part, seq = TaskContext.get().partitionId(), 0
     for batch in batches:
         texts = batch["text"].tolist()
@@ -74,12 +87,16 @@ def _blocks(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             known: dict[bytes, int] = {b"": 0}  # the end of a text, which no word equals
             code = known.setdefault
             tokens = np.array([c for ws in split for c in (*[code(w, len(known)) for w in ws], 0)], np.uint32)
+            words = np.array([xxhash.xxh64_intdigest(w) for w in known], np.uint64)
+            order = np.argsort(words % np.uint64(buckets), kind="stable")
+            place = np.empty(len(order), np.uint32)
+            place[order] = np.arange(len(order))
             ids = batch["doc_id"].iloc[a:b]
             learn = batch["learn"].iloc[a:b].to_numpy(bool)
             yield pd.DataFrame([{
                 "block": (part << 32) + seq, "doc_ids": pack(ids.fillna(0).to_numpy(np.int64)), "null_ids": pack(ids.isna().to_numpy(np.uint8)),
                 "learn": pack(learn.astype(np.uint8)), "n_tokens": pack(np.array([len(ws) + 1 for ws in split], np.uint32)),
-                "words": pack(np.array([xxhash.xxh64_intdigest(w) for w in known], np.uint64)), "tokens": pack(tokens),
+                "words": pack(words[order]), "n_words": len(words), "tokens": pack(place[tokens]),
                 "learned": int(learn.sum())}])
             seq += 1
 
@@ -94,7 +111,7 @@ class _Level:
         if below is None:
             self.words, tokens = self, unpack(block.tokens)
             self.sizes, self.learn = unpack(block.n_tokens).astype(np.int64), unpack(block.learn).astype(np.int64)
-            self.word = unpack(block.words).view(np.int64)
+            self.word = np.zeros(block.n_words, np.int64) if block.words is None else unpack(block.words).view(np.int64)
             self.context, self.follow = np.zeros(len(self.word), np.int64), np.zeros(len(self.word), np.int64)
             self.lower, self.hot = np.zeros(len(self.word)), np.zeros(len(self.word), bool)
             where = self.word.view(np.uint64)
@@ -119,12 +136,16 @@ class _Level:
         self.place = back[tokens]
 
     def questions(self, block: int) -> Iterator[dict]:
-        """The n-grams by bucket, with how often the block's learning texts have them."""
+        """The n-grams by bucket, with how often the block's learning texts have them.
+
+        The shorter context's probability is only needed from blocks that learn the n-gram.
+        """
         times = np.bincount(self.place, np.repeat(self.learn, self.sizes), len(self.word)).astype(np.int32)
+        lower = np.where(times > 0, self.lower, 0).astype(np.float32)
         cuts = run_starts(self.bucket)
         for a, b in zip(cuts, np.append(cuts[1:], len(self.bucket)), strict=True):
             yield {"bucket": int(self.bucket[a]), "block": block, "context": pack(np.diff(self.context[a:b], prepend=0)),
-                   "word": pack(self.word[a:b]), "times": pack(times[a:b]), "lower": pack(self.lower[a:b].astype(np.float32)),
+                   "word": pack(self.word[a:b]), "times": pack(times[a:b]), "lower": pack_repeated(lower[a:b]),
                    "hot": pack(self.hot[a:b].astype(np.uint8))}
 
     def answer(self, answers: pd.DataFrame, numbers: dict) -> _Level:
@@ -138,7 +159,8 @@ class _Level:
             self.p = np.where(self.counts > 0, kept / numbers["total"], numbers["unknown"])
             return self
         weight, unseen = np.ones(len(kept)), self.counts == 0
-        weight[unseen] = backoff_weight(join("unseen").reshape(-1, LARGE + 2), numbers["discounts"])
+        weight[unseen] = backoff_weight(
+            np.concatenate([unpack(x).reshape(LARGE + 2, -1) for x in rows["unseen"]], axis=1).T, numbers["discounts"])
         for context in np.unique(self.context[self.hot]):
             sums, its = numbers["hot"][int(context)], self.hot & (self.context == context)
             weight[its], bare[its] = backoff_weight(sums[None], numbers["discounts"])[0], not sums[:LARGE].any()
@@ -171,7 +193,8 @@ def _count(level: int, last: bool, buckets: int):
     def count(asked: pd.DataFrame) -> pd.DataFrame:
         bucket = int(asked["bucket"].iloc[0])
         context = np.concatenate([np.cumsum(unpack(x)) for x in asked["context"]])
-        word, times, lower, hot = (np.concatenate([unpack(x) for x in asked[c]]) for c in ("word", "times", "lower", "hot"))
+        word, times, hot = (np.concatenate([unpack(x) for x in asked[c]]) for c in ("word", "times", "hot"))
+        lower = np.concatenate([unpack_repeated(x) for x in asked["lower"]])
         order = np.lexsort((word, context))
         new = np.concatenate([[True], (np.diff(context[order]) != 0) | (np.diff(word[order]) != 0)])
         starts = np.flatnonzero(new)
@@ -183,7 +206,7 @@ def _count(level: int, last: bool, buckets: int):
         small = np.flatnonzero((totals > 0) & (totals <= LARGE))
         classes[small, totals[small] - 1] = 1
         classes[:, LARGE] = np.where(totals > LARGE, totals, 0)
-        classes[:, LARGE + 1] = np.where(totals > 0, lower[head], 0)
+        classes[:, LARGE + 1] = np.maximum.reduceat(lower[order], starts)  # zero where nothing was learned
         groups = run_starts(context[head])
         sums = np.add.reduceat(classes, groups, axis=0)
         of = np.repeat(np.arange(len(groups)), np.diff(np.append(groups, len(head))))
@@ -194,7 +217,7 @@ def _count(level: int, last: bool, buckets: int):
             at += n
             rows.append({"block": block, "counts": pack(totals[mine].astype(np.int32)), "ids": None if last else pack(mine * buckets + bucket + 1),
                          "bare": pack(bare[of[mine]].astype(np.uint8)),
-                         "unseen": pack(sums[of[mine[totals[mine] == 0]]].reshape(-1) if level > 1 else np.zeros(0))})
+                         "unseen": pack(sums[of[mine[totals[mine] == 0]]].T.reshape(-1) if level > 1 else np.zeros(0))})
         by_count = [float((totals == r).sum()) for r in range(1, LARGE + 2)]
         rows.append({"sums": [*by_count, float((totals > 0).sum()), float(totals.sum())]})
         rows += [{"context": int(context[head[g]]), "sums": s.tolist()} for g, s in zip(groups, sums, strict=True) if hot[head[g]]]
@@ -217,7 +240,7 @@ def katz_scores(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
-    blocks = stored(rows.mapInPandas(_blocks, BLOCK_SCHEMA), "katz-blocks")
+    blocks = stored(rows.mapInPandas(lambda batches: _blocks(batches, buckets), BLOCK_SCHEMA), "katz-blocks")
     documents = blocks.agg(F.coalesce(F.sum("learned"), F.lit(0))).first()[0]
     numbers: list[dict] = []
     answers: list[DataFrame] = []
@@ -268,8 +291,8 @@ def katz_scores(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
 
 
 def _with_answers(blocks: DataFrame, answers: Sequence[DataFrame]):
-    """Blocks beside the answers of all levels so far."""
-    return blocks.groupBy("block").cogroup(reduce(DataFrame.unionByName, answers).drop("context", "sums").groupBy("block"))
+    """Blocks, without the words that the first level has asked for, beside the answers of all levels so far."""
+    return blocks.withColumn("words", F.lit(None).cast("binary")).groupBy("block").cogroup(reduce(DataFrame.unionByName, answers).drop("context", "sums").groupBy("block"))
 
 
 def _numbers(counted: DataFrame) -> dict:
