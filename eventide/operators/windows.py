@@ -10,7 +10,7 @@ map-side, so a hot key never reaches one task as raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import duration_ms, epoch_millis, millis_to_ts
@@ -102,3 +102,26 @@ def window_of(ts: str | Column, size) -> Column:
     """The tumbling window struct ``{start, end}`` of ``size`` holding ``ts``."""
     col = F.col(ts) if isinstance(ts, str) else ts
     return F.window(col, f"{duration_ms(size)} milliseconds")
+
+
+def sessions(df: DataFrame, key: str, ts: str, order: str, gap, entry: str) -> DataFrame:
+    """Runs of a key's rows without a pause longer than ``gap``.
+
+    Output: key, session_start, session_end, row_count, first and last ``entry`` in order
+    of (ts, order). Rows without a time belong to no session. Rows within one aligned
+    stretch as long as ``gap`` always share a session, so they are folded before the
+    shuffle and a busy key brings one row per stretch to the window.
+    """
+    us = duration_ms(gap) * 1000
+    at = F.unix_micros(ts)
+    row = F.struct(F.col(ts).alias("ts"), F.col(order).alias("at"), F.col(entry).alias("entry"))
+    folded = df.where(F.col(ts).isNotNull()).groupBy(F.col(key), (at - F.pmod(at, F.lit(us))).alias("_stretch")).agg(
+        F.min(row).alias("_first"), F.max(row).alias("_last"), F.count("*").alias("_n"))
+    along = Window.partitionBy(key).orderBy("_stretch")
+    pause = F.unix_micros("_first.ts") - F.unix_micros(F.lag("_last.ts").over(along))
+    numbered = folded.withColumn("_starts", F.coalesce(pause > us, F.lit(True)).cast("int")).withColumn(
+        "_session", F.sum("_starts").over(along))
+    return numbered.groupBy(key, "_session").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.sum("_n").alias("row_count")).select(
+        key, F.col("_first.ts").alias("session_start"), F.col("_last.ts").alias("session_end"), "row_count",
+        F.col("_first.entry").alias("first_entry"), F.col("_last.entry").alias("last_entry"))

@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.time import duration_ms
 from eventide.operators import joins, lateness, timers
 from eventide.operators.transforms import union_all
+from eventide.session import checkpoint_root, work_dir
 from eventide.sources.tables import read_table
 
 TOLERANCE = "5 seconds"
@@ -89,3 +91,27 @@ def order_payment_union_watermark(spark: SparkSession, data_dir: str, delay=0) -
     feeds = {"order": _orders(spark, data_dir), "payment": _payments(spark, data_dir)}
     res = lateness.with_union_watermark(feeds, ["seq"], "ts", delay)
     return res.select("source", "seq", "order_id", "event_type", "ts", "watermark")
+
+
+def payment_settlement_report(spark: SparkSession, data_dir: str, tolerance: str = TOLERANCE,
+                              exceptions: str | None = None) -> DataFrame:
+    """Order ids per day, outcome and payment channel, with the mean delay of their payments.
+
+    An order id counts by its earliest order and earliest payment. Those that are not
+    matched within the tolerance are written with their times to ``exceptions``, a new
+    folder (by default one under the checkpoint folder). Rows without a time are left out.
+    """
+    o = _orders(spark, data_dir).where("ts is not null").groupBy("order_id").agg(F.min("ts").alias("order_ts"))
+    first = F.min(F.struct("ts", "seq", "event_type")).alias("first")
+    p = _payments(spark, data_dir).where("ts is not null").groupBy("order_id").agg(first).select(
+        "order_id", F.col("first.ts").alias("pay_ts"), F.col("first.event_type").alias("channel"))
+    delay = F.unix_micros("pay_ts") - F.unix_micros("order_ts")
+    outcome = (F.when(F.col("pay_ts").isNull(), "payment_missing").when(F.col("order_ts").isNull(), "order_missing")
+               .when(F.abs(delay) <= duration_ms(tolerance) * 1000, "matched").otherwise("out_of_time"))
+    checkpoint_root(spark)
+    settled = o.join(p, "order_id", "full_outer").withColumn("outcome", outcome).checkpoint()
+    settled.where("outcome != 'matched'").write.parquet(exceptions or work_dir(spark, "payment_exceptions"))
+    at = F.unix_micros(F.coalesce("order_ts", "pay_ts"))
+    day = F.timestamp_micros(at - F.pmod(at, F.lit(86_400_000_000))).alias("day_start")  # midnight UTC
+    return settled.groupBy(day, "outcome", "channel").agg(
+        F.count("*").alias("order_ids"), (F.avg(delay) / 1_000_000).alias("mean_delay_s"))

@@ -276,3 +276,39 @@ SELECT "user", to_timestamp(0) + to_microseconds(b * 1000) AS window_start,
        count(*) AS clicks, count(DISTINCT url) AS distinct_urls, arg_min(url, seq) AS first_url
 FROM (SELECT *, epoch_ms(ts) - epoch_ms(ts) % 60000 AS b FROM url_visits) GROUP BY 1, 2, 3
 """
+
+CLICK_SESSIONS_SQL = """
+WITH c AS (
+  SELECT *, lag(ts) OVER w AS before FROM url_visits WHERE ts IS NOT NULL
+  WINDOW w AS (PARTITION BY "user" ORDER BY ts, seq, url NULLS FIRST)
+), s AS (
+  SELECT *, sum(CASE WHEN before IS NULL OR ts - before > INTERVAL 30 MINUTE THEN 1 ELSE 0 END) OVER
+    (PARTITION BY "user" ORDER BY ts, seq, url NULLS FIRST ROWS UNBOUNDED PRECEDING) AS visit FROM c
+), n AS (
+  SELECT *, row_number() OVER (PARTITION BY "user", visit ORDER BY ts, seq, url NULLS FIRST) AS i,
+    count(*) OVER (PARTITION BY "user", visit) AS clicks FROM s
+)
+SELECT "user", min(ts) AS session_start, max(ts) AS session_end, count(*) AS clicks,
+  max(url) FILTER (WHERE i = 1) AS first_url, max(url) FILTER (WHERE i = clicks) AS last_url
+FROM n GROUP BY "user", visit
+"""
+
+CLICK_ARRIVAL_FOLLOWUPS_SQL = """
+SELECT DISTINCT "user", arrival_ts + INTERVAL 10 SECOND AS due_ts FROM url_visits
+"""
+
+PAYMENT_SETTLEMENT_REPORT_SQL = """
+WITH o AS (SELECT order_id, min(ts) AS order_ts FROM order_events WHERE ts IS NOT NULL GROUP BY order_id),
+p AS (
+  SELECT order_id, ts AS pay_ts, event_type AS channel FROM pay_events WHERE ts IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ts, seq, event_type NULLS FIRST) = 1
+), b AS (
+  SELECT order_ts, pay_ts, channel, epoch_us(pay_ts) - epoch_us(order_ts) AS delay
+  FROM o FULL JOIN p ON o.order_id = p.order_id
+)
+SELECT date_trunc('day', coalesce(order_ts, pay_ts)) AS day_start,
+  CASE WHEN pay_ts IS NULL THEN 'payment_missing' WHEN order_ts IS NULL THEN 'order_missing'
+    WHEN abs(delay) <= 5000000 THEN 'matched' ELSE 'out_of_time' END AS outcome,
+  channel, count(*) AS order_ids, avg(delay) / 1000000 AS mean_delay_s
+FROM b GROUP BY ALL
+"""

@@ -35,6 +35,10 @@ CASES = [
     (clicks.running_events_per_user, other_sql.RUNNING_EVENTS_PER_USER_SQL, ["url_visits"], ("running_mean",)),
     (clicks.arrival_time_click_count, other_sql.ARRIVAL_TIME_CLICK_COUNT_SQL, ["url_visits"], ()),
     (clicks.user_click_filter, other_sql.USER_CLICK_FILTER_SQL, ["url_visits"], ()),
+    (clicks.click_sessions, other_sql.CLICK_SESSIONS_SQL, ["url_visits"], ()),
+    (clicks.click_arrival_followups, other_sql.CLICK_ARRIVAL_FOLLOWUPS_SQL, ["url_visits"], ()),
+    (orders.payment_settlement_report, other_sql.PAYMENT_SETTLEMENT_REPORT_SQL, ["order_events", "pay_events"],
+     ("mean_delay_s",)),
     (text.tokenize_lines, other_sql.TOKENIZE_LINES_SQL, ["text_lines"], ()),
     (text.word_count, other_sql.WORD_COUNT_SQL, ["text_lines"], ()),
     (text.running_word_count, other_sql.RUNNING_WORD_COUNT_SQL, ["text_lines"], ()),

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from eventide.operators.running import running_mean, running_stats
 from eventide.operators.transforms import random_partition, redistribute
-from eventide.plans import functions
+from eventide.operators.windows import sessions
+from eventide.plans import functions, orders
 from eventide.streaming.runner import read_epochs, write_once
 
 
@@ -54,3 +55,21 @@ def test_half_written_micro_batch_is_not_read(spark, tmp_path):
 def test_punctuation_of_all_scripts_is_removed():
     table = functions._punctuation_table()
     assert "漢字。かな、x!".translate(table) == "漢字かなx"
+
+
+def test_unmatched_payments_are_in_the_exceptions_table(spark, sf001, tmp_path):
+    report = orders.payment_settlement_report(spark, sf001, exceptions=str(tmp_path / "exceptions"))
+    want = {(r.outcome, r.n) for r in report.where("outcome != 'matched'").groupBy("outcome").agg(F.sum("order_ids").alias("n")).collect()}
+    kept = spark.read.parquet(str(tmp_path / "exceptions"))
+    assert {(r.outcome, r["count"]) for r in kept.groupBy("outcome").count().collect()} == want
+    assert kept.columns == ["order_id", "order_ts", "pay_ts", "channel", "outcome"]
+
+
+def test_a_session_goes_on_after_exactly_the_gap(spark):
+    rows = spark.createDataFrame(
+        [("a", 0, 1, "in"), ("a", 1800, 2, None), ("a", 3600, 3, "out"), ("a", 5401, 4, "new"), ("a", None, 5, "x"), (None, 7, 6, "y")],
+        "user string, s long, seq long, url string").withColumn("ts", F.timestamp_seconds("s"))
+    got = sessions(rows, "user", "ts", "seq", "30 minutes", "url").select(
+        "user", F.unix_seconds("session_start"), F.unix_seconds("session_end"), "row_count", "first_entry", "last_entry")
+    assert {tuple(r) for r in got.collect()} == {
+        ("a", 0, 3600, 3, "in", "out"), ("a", 5401, 5401, 1, "new", "new"), (None, 7, 7, 1, "y", "y")}
