@@ -26,7 +26,8 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         small = large.join(low, "u").select(F.explode(F.array(
             F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
         edges = stored(small.select("e.*").where("u != v").distinct(), "links")
-        if edges.join(edges.select(F.col("u").alias("v")), "v", "left_semi").isEmpty():
+        ends = edges.select("u").unionByName(edges.select(F.col("v").alias("u")).distinct())
+        if ends.groupBy("u").count().where("count > 1").isEmpty():  # no node has two roots, and no root hangs below a node
             break
     roots = edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
     return roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())

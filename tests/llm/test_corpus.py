@@ -130,6 +130,26 @@ def test_components_of_chains_and_stars(spark):
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 140)}
 
 
+def test_components_equal_a_union_find(spark):
+    rng = np.random.default_rng(9)
+    chain, tree = rng.permutation(60).tolist(), rng.permutation(200).tolist()
+    graphs = [[(1, 5), (5, 6), (6, 7), (7, 2)], list(zip(chain, chain[1:])),
+              [(tree[i], tree[int(rng.integers(i))]) for i in range(1, 200) if i % 40]]
+    for links in graphs:
+        root = {n: n for link in links for n in link}
+
+        def find(n, root=root):
+            while root[n] != n:
+                n = root[n]
+            return n
+
+        for a, b in links:
+            a, b = find(a), find(b)
+            root[max(a, b)] = min(a, b)
+        got = sorted(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
+        assert got == sorted((n, find(n)) for n in root)
+
+
 def test_wavelet_matrix_round_trip():
     values = np.random.default_rng(2).integers(0, 300, 3000)
     matrix = wavelet.WaveletMatrix.from_bytes(wavelet.WaveletMatrix.build(values).to_bytes())
