@@ -1,7 +1,6 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained: one on ordinary text, one on toxic text. Both
-share the ordinary content; the toxic one also holds the word forms that start with
+Two zstandard dictionaries are made. Both share content trained on ordinary text; the toxic one also holds the word forms that start with
 segments found in many toxic documents and in few ordinary ones. Ordinary words that look like
 those are in both. A window of words that
 gets shorter with the toxic dictionary than with the ordinary one is evidence. How many
@@ -57,14 +56,15 @@ def _distinct_documents(texts: Iterable[str]) -> list[list[bytes]]:
 
 
 def telling_segments(toxic: Sequence[Sequence[bytes]], ordinary: Sequence[Sequence[bytes]], cover: int = 3,
-                     ratio: float = 8.0, share: float = 0.02) -> list[bytes]:
+                     ratio: float = 8.0, share: float = 0.02, enough: int = 12) -> list[bytes]:
     """Word beginnings that together cover every toxic document ``cover`` times as far as possible.
 
     Beginning several of a document's words tells more than beginning one. A segment must be ``ratio`` times as common in toxic documents as in ordinary ones
-    and add at least ``share`` of the toxic documents (three at least).
+    and add at least ``share`` of the toxic documents (three at least). ``enough`` documents
+    always do, so that words of a rare language or topic are learned from large samples too.
     """
     sets = [_segments(d) for d in toxic]
-    least = max(3.0, share * len(toxic))
+    least = min(enough, max(3.0, share * len(toxic)))
     often = {s for s, n in Counter(s for d in sets for s in d).items() if n >= least}
     usual = Counter(s for d in ordinary for s in _segments(d) & often)
     count = Counter(s for d in sets for s in d & often)

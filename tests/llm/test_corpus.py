@@ -299,6 +299,12 @@ def test_toxicity_on_held_out_texts(odd):
     assert 0 < toxicity.fit_compression([], []).score([]) < 1
 
 
+def test_toxic_words_of_a_rare_language_are_learned():
+    toxic = [[b"grumblefoot" if i % 70 else b"vilespawn", b"w%d" % (i % 90)] for i in range(1000)]
+    found = toxicity.telling_segments(toxic, [[b"w%d" % (i % 90)] for i in range(1000)])
+    assert {s[:5] for s in found} == {b" grum", b" vile"}
+
+
 def test_pipeline_keeps_columns_until_packing(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     rows = docs.count()
