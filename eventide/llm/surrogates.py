@@ -29,7 +29,7 @@ TITLES = r"Mr|Mrs|Ms|Miss|Herr|Frau|Señor|Señora|Monsieur|Madame|Господ
 GIVEN = "|".join(n for names in GIVEN_NAMES for n in names)
 SYLLABLES = ("ba de fi go ku la me ni po ru sa te vi zo ha wen mar tol".split(), "ба де фи го ку ла ме ни по ру са те ви зо ха вен мар тол".split())
 
-#: An entity begins where a word does. Runs are bounded, so long texts are read once.
+#: An entity begins where a word does. Runs are bounded or never given back, so long texts are read once.
 BEGIN = r"(?<![^\s\"'(\[{<>=:,;|/])"
 #: What each kind of entity looks like from there.
 KINDS = {
@@ -38,14 +38,15 @@ KINDS = {
     "card": r"\d{4}(?:[ -]?\d{4}){3}(?!\w)",
     "social": r"\d{3}-\d{2}-\d{4}(?!\w)",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3}[ .-]?\d{3,4}(?!\w)",
+    "secret": r"(?:[0-9a-fA-F]{32,}+|(?:AKIA|ghp_|sk-)[A-Za-z0-9]{16,64})(?!\w)",
     "account": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
-    "secret": r"(?:[0-9a-f]{32,128}|(?:AKIA|ghp_|sk-)[A-Za-z0-9]{16,64})(?!\w)",
     "person": rf"(?:(?:{TITLES})\.? (?:\p{{Lu}}\p{{Ll}}{{1,30}} )?|(?:{GIVEN}) )\p{{Lu}}\p{{Ll}}{{1,30}}(?!\p{{L}})",
 }
+HEX = "^[0-9a-fA-F]+$"
 #: All kinds in one pattern; the next character rules most of them out.
 ENTITY = BEGIN + "(?:" + "|".join([
     "(?=[+(0-9])(?:" + "|".join(KINDS[k] for k in ("ip", "card", "social", "phone")) + ")",
-    "(?=[0-9a-fAgs])" + KINDS["secret"],
+    "(?=[0-9a-fA-Fgs])" + KINDS["secret"],
     r"(?=\p{Lu})(?:" + KINDS["account"] + "|" + KINDS["person"] + ")",
     KINDS["email"],
 ]) + ")"
@@ -62,10 +63,11 @@ def _kind(entity: Column) -> Column:
 
 
 def _plain(entity: Column, kind: Column) -> Column:
-    """One form for all ways to write an entity; of a person, the family name."""
+    """One form for all ways to write an entity; of a person, the family name. Capitals count in secrets that are not hex."""
     bare = F.lower(F.regexp_replace(entity, r"[^\p{L}\p{N}]", ""))
     return (F.when(kind == "person", F.lower(F.substring_index(entity, " ", -1)))
-            .when(kind.isin("email", "ip"), F.lower(entity)).when(kind == "secret", entity).otherwise(bare))
+            .when(kind.isin("email", "ip") | ((kind == "secret") & entity.rlike(HEX)), F.lower(entity))
+            .when(kind == "secret", entity).otherwise(bare))
 
 
 def _digest(key: str, kind: Column, plain: Column, attempt: Column) -> Column:
@@ -94,12 +96,13 @@ def _surrogate(plain: Column, kind: Column, digest: Column, attempt: Column) ->
     end = F.length(plain) - F.when(kind == "email", F.length(F.substring_index(plain, ".", -1))).otherwise(0)
     char = lambda c, i: (F.when(i >= end, c).when(c.rlike(r"\p{N}"), _pick("0123456789", digest, i))
                          .when(~c.rlike(r"\p{L}"), c)
-                         .when((kind == "secret") & plain.rlike("^[0-9a-f]+$"), _pick("abcdef", digest, i))
                          .when(c.rlike(r"\p{IsCyrillic}"), _pick("абвгдежзиклмнопрстуфхцчшэюя", digest, i))
                          .when(c.rlike(r"\p{Lu}"), _pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ", digest, i))
                          .otherwise(_pick("abcdefghijklmnopqrstuvwxyz", digest, i)))
+    hex_char = lambda c, i: F.when(c.rlike("[0-9]"), _pick("0123456789", digest, i)).otherwise(_pick("abcdef", digest, i))
     address = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (_number(digest, i, 254) + 1).cast("string")), ".")
     return (F.when(kind == "person", _family_name(plain, digest, attempt)).when(kind == "ip", address)
+            .when((kind == "secret") & plain.rlike(HEX), F.array_join(F.transform(F.split(plain, ""), hex_char), ""))
             .otherwise(F.array_join(F.transform(F.split(plain, ""), char), "")))
 
 
@@ -118,7 +121,8 @@ def _written(entity: Column, kind: Column, plain: Column, new: Column, key: str)
     nth = lambda i: F.length(F.regexp_replace(F.substr(entity, F.lit(1), i + 1), r"[^\p{L}\p{N}]", ""))
     put = lambda c, i: (F.when(~c.rlike(r"[\p{L}\p{N}]") | ((i == 1) & entity.startswith("+")), c)
                         .when(c.rlike(r"\p{Lu}"), F.upper(F.substr(new, nth(i), F.lit(1)))).otherwise(F.substr(new, nth(i), F.lit(1))))
-    return (F.when(kind == "person", person).when(kind.isin("email", "ip", "secret"), new)
+    secret = F.array_join(F.zip_with(F.split(entity, ""), F.split(new, ""), lambda c, n: F.when(c.rlike("[A-Z]"), F.upper(n)).otherwise(n)), "")
+    return (F.when(kind == "person", person).when(kind.isin("email", "ip"), new).when(kind == "secret", secret)
             .otherwise(F.array_join(F.transform(F.split(entity, ""), put), "")))
 
 

@@ -268,6 +268,16 @@ def test_surrogates_keep_kind_format_and_identity(spark, odd, none):
     assert surrogates.replace_entities(none, "k").count() == 0
 
 
+def test_hex_secrets_in_any_case_and_length(spark):
+    low, long = "9233a8ec" * 4, "ab12cdef" * 40  # made-up secrets
+    texts = [f'TOKEN = "{low}"', f'TOKEN = "{low.upper()}"', long, long.upper(), "AB12CDEF" * 4]
+    got = surrogates.replace_entities(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").orderBy("doc_id").collect()
+    new = [r.text for r in got]
+    assert [r.n_entities for r in got] == [1] * 5 and not set(new) & set(texts)
+    assert re.fullmatch('TOKEN = "[0-9a-f]{32}"', new[0]) and new[1] == new[0].upper()
+    assert re.fullmatch("[0-9a-f]{320}", new[2]) and new[3] == new[2].upper() and re.fullmatch("[0-9A-F]{32}", new[4])
+
+
 def test_surrogates_stay_distinct(spark, monkeypatch):
     monkeypatch.setattr(surrogates, "SYLLABLES", (["ba", "de"], ["ба", "де"]))  # so few names that they clash
     docs = spark.createDataFrame([(i, f"Mr. Name{'abcdefghijklmnopqrstuvwxyz'[i]}") for i in range(26)], "doc_id long, text string")
