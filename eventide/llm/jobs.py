@@ -47,7 +47,7 @@ def quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log probability under a backoff model of the documents outside the held-out fifth."""
-    scored = katz.katz_scores(read_table(spark, data_dir, "documents"), fold("doc_id", 5) != 1)
+    scored = katz.katz_scores(read_table(spark, data_dir, "documents"), fold("doc_id", 5) != 1, order=3)
     return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

@@ -239,6 +239,14 @@ def test_backoff_probabilities_add_up_to_one(spark, odd, none):
     assert katz.katz_scores(odd, F.lit(True)).count() == len(ROWS) and katz.katz_scores(none, F.lit(True)).count() == 0
 
 
+def test_language_model_looks_two_words_back(spark, tmp_path):
+    held = [i for i in range(200) if zlib.crc32(str(i).encode()) % 5 == 1][:2]
+    texts = [(i, "a x b" if i % 2 else "c x d") for i in range(200) if i not in held] + [(held[0], "a x b"), (held[1], "a x d")]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    score = {r.doc_id: r.score for r in jobs.language_model(spark, str(tmp_path)).collect()}
+    assert score[held[0]] > score[held[1]] + 1
+
+
 def test_backoff_weight_normalises_exactly():
     lower = np.array([0.4, 0.3, 0.2, 0.06, 0.04])
     after = np.array([7, 2, 1, 0, 0])
