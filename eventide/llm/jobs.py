@@ -11,7 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import decontamination, exact_dedup, katz, packing, quality_rules, simhash, surrogates, toxicity, url_filter, wavelet
+from eventide.llm import (
+    decontamination,
+    exact_dedup,
+    filter_audit,
+    katz,
+    packing,
+    quality_rules,
+    simhash,
+    surrogates,
+    token_counts,
+    toxicity,
+    url_filter,
+    wavelet,
+)
 from eventide.llm.common import fold, read_table, text_or_empty
 from eventide.session import work_dir
 
@@ -29,6 +42,8 @@ TOXIC = 0.5
 SIMHASH_SHINGLE, SIMHASH_BITS = 4, 4
 #: The id that ends each document in the token files.
 END_OF_DOCUMENT = 1
+#: Tokens that a training sequence holds.
+CONTEXT_TOKENS = 1024
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> quality_rules.RuleEnsemble:
@@ -105,3 +120,23 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's host, path, deciding rule and verdict."""
     return url_filter.judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).select(
         "page_id", "host", "path", "rule", "verdict")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five text filters removes per source, in every order of the filters."""
+    failed = filter_audit.failed_filters(read_table(spark, data_dir, "documents"))
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(
+        F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic"))
+    counts = filter_audit.filter_orders(failed.join(labels, "doc_id", "left"), "ABCDE",
+                                        {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
+    return counts.select("part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley")
+
+
+def document_lengths(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Every document's bytes and tokens, and whether it exceeds a training sequence.
+
+    ``tokenizer`` defaults to ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counts = token_counts.token_counts(read_table(spark, data_dir, "documents"), tokenizer)
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
