@@ -5,11 +5,13 @@ processor sorts its rows by arrival number and applies the same rule as the
 batch operators in ``eventide.operators.timers``: a pending timer due strictly
 before the next row's time fires before that row is handled.
 
-The processors run without Spark timers (time mode "None") because event-time
-timers make Spark drop rows behind the watermark, and these jobs must count
-every row however late. A timer therefore fires when a later row of its key
-arrives; each micro-batch also emits the key's pending timer (kind "pending"),
-so a reader of the sink sees the timers that would fire at the end of input.
+Most run without Spark timers (time mode "None") because their rule only looks at
+the key's own rows. A timer then fires when a later row of its key arrives; each
+micro-batch also emits the key's pending timer (kind "pending"), so a reader of the
+sink sees the timers that would fire at the end of input.
+
+:class:`SilentKeyProcessor` and :class:`FollowupProcessor` register Spark timers, on
+event time and on the job's clock: they act on a key that sends nothing more.
 """
 
 from __future__ import annotations
@@ -233,3 +235,91 @@ class RunningStatsProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+SILENT_OUTPUT = "key bigint, last_ms bigint, alert_ms bigint"
+
+
+class SilentKeyProcessor(StatefulProcessor):
+    """Alert ``silence_ms`` after a key's latest event time, by an event-time timer.
+
+    Input columns: key, seq, t (ms) and watermark (ms, null at first), the watermark in force
+    when the row arrived. A timer that this watermark has passed fires before the row counts,
+    so the alerts don't depend on how the rows are cut into micro-batches. A row that comes
+    again, or has no seq, is passed over. State: latest time, whether its alert is still due,
+    and the last seq.
+    """
+
+    def __init__(self, silence_ms: int = 5000):
+        self.silence_ms = int(silence_ms)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState("latest", "last_ms bigint, waiting boolean, seq bigint")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        last, waiting, seen = self.state.get() if self.state.exists() else (None, False, None)
+        registered = last if waiting else None
+        alerts = []
+        batch = pd.concat(list(rows), ignore_index=True).dropna(subset=["seq"]).sort_values("seq")
+        for seq, t, watermark in zip(batch["seq"].tolist(), batch["t"].tolist(), batch["watermark"].tolist(), strict=True):
+            if seen is not None and seq <= seen:
+                continue
+            seen = int(seq)
+            if waiting and last + self.silence_ms <= watermark:  # never for the first row, whose watermark is NaN
+                alerts.append(last)
+                waiting = False
+            if last is None or t > last:
+                last, waiting = int(t), True
+        if seen is None:
+            return
+        self.state.update((last, waiting, seen))
+        due = last if waiting else None
+        if registered != due:
+            if registered is not None:
+                self.handle.deleteTimer(registered + self.silence_ms)
+            if due is not None:
+                self.handle.registerTimer(due + self.silence_ms)
+        yield self._alerts(key[0], alerts)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        last, waiting, seen = self.state.get()
+        if waiting and expiredTimerInfo.getExpiryTimeInMs() == last + self.silence_ms:
+            self.state.update((last, False, seen))
+            yield self._alerts(key[0], [last])
+
+    def _alerts(self, key: int, lasts: list[int]) -> pd.DataFrame:
+        return pd.DataFrame({"key": [key] * len(lasts), "last_ms": lasts, "alert_ms": [t + self.silence_ms for t in lasts]}).astype("int64")
+
+    def close(self) -> None:
+        pass
+
+
+FOLLOWUP_OUTPUT = "key string, due_ms bigint, sent_ms bigint"
+
+
+class FollowupProcessor(StatefulProcessor):
+    """Send a follow-up ``delay_ms`` after a key's rows reach the job, by a timer on the job's clock.
+
+    Rows of a key that arrive together share one follow-up. Later rows neither cancel nor
+    move an earlier one. The timers are all the state there is.
+    """
+
+    def __init__(self, delay_ms: int = 10_000):
+        self.delay_ms = int(delay_ms)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        for _ in rows:
+            pass
+        self.handle.registerTimer(timerValues.getCurrentProcessingTimeInMs() + self.delay_ms)
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield pd.DataFrame({"key": [key[0]], "due_ms": [expiredTimerInfo.getExpiryTimeInMs()],
+                            "sent_ms": [timerValues.getCurrentProcessingTimeInMs()]})
+
+    def close(self) -> None:
+        pass

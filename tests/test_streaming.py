@@ -36,6 +36,7 @@ def _split_table(src_dir: str, dst_dir: str, table: str, order: str, parts: int)
         piece = t.slice(i * n // parts, (i + 1) * n // parts - i * n // parts)
         path = os.path.join(stage, f"part-{i:03d}.parquet")
         pq.write_table(piece, path)
+        os.utime(path, (1_700_000_000 + i,) * 2)  # streams read older files first
         staged.append(path)
     os.makedirs(os.path.join(dst_dir, f"{table}.parquet"), exist_ok=True)
     return staged
