@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.session import checkpoint_root
+
 from eventide.functions.text import tokens
 
 
@@ -59,14 +61,16 @@ def redistribute(df: DataFrame, n: int, key: str | list[str] | None = None) -> D
     """Spread rows over n partitions by hash of ``key`` (equal keys together) or evenly.
 
     Without a key the rows are numbered across all partitions and dealt out in turn, so
-    sizes differ by one row at most; ``df`` is read twice and must give the same rows in
-    the same order each time, as files do. Hashing keeps equal keys in one partition by
+    sizes differ by one row at most. The numbered rows are checkpointed, so that lost
+    executors can't change them. Hashing keeps equal keys in one partition by
     definition, so a hot key makes one large partition.
     """
     if key is not None:
         return df.repartition(n, *([key] if isinstance(key, str) else list(key)))
     part, nth, before = "_part", "_nth", "_before"
     numbered = df.withColumns({part: F.spark_partition_id(), nth: F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)})
+    checkpoint_root(df.sparkSession)
+    numbered = numbered.checkpoint()
     earlier, offsets = 0, []
     for row in numbered.groupBy(part).count().orderBy(part).collect():  # a row per partition
         offsets.append((row[part], earlier))

@@ -17,7 +17,7 @@ from eventide.operators.ranking import top_n_per_window
 from eventide.operators.transforms import conditional_fanout, random_partition, redistribute, route_outputs
 from eventide.operators.windows import sliding_counts, tumbling_distinct
 from eventide.session import session_time_zone, work_dir
-from eventide.sources.behavior import decode_behavior_lines, page_views, parse_behavior
+from eventide.sources.behavior import behavior_outcomes, decode_behavior_lines, page_views, parse_behavior
 from eventide.sources.tables import read_table
 
 HOUR = "1 hour"
@@ -48,15 +48,8 @@ def parse_behavior_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_behavior_log(spark: SparkSession, data_dir: str, out: str | None = None) -> str:
     """Write decoded and quarantined behaviour lines as one table; returns its path."""
     out = out or work_dir(spark, "behavior_ingest")
-    parsed, quarantined = decode_behavior_lines(read_table(spark, data_dir, "behavior_log"), keep=["line_no"])
-    both = parsed.select(
-        *PARSED_COLUMNS, F.lit(None).cast("string").alias("line"), F.lit(None).cast("string").alias("reason"),
-        F.lit("parsed").alias("outcome"),
-    ).unionByName(quarantined.select(
-        "line_no", *[F.lit(None).cast("string").alias(c) for c in ["user_id", "item_id", "category_id", "behavior"]],
-        F.lit(None).cast("timestamp").alias("ts"), "line", "reason", F.lit("quarantined").alias("outcome"),
-    ))
-    both.write.mode("errorifexists").partitionBy("outcome").parquet(out)
+    rows = behavior_outcomes(read_table(spark, data_dir, "behavior_log"), keep=["line_no"])
+    rows.write.mode("errorifexists").partitionBy("outcome").parquet(out)
     return out
 
 

@@ -35,48 +35,39 @@ def watermark_audit(spark: SparkSession, data_dir: str, delay=0) -> DataFrame:
     return lateness.with_watermark_column(rows, "seq", "ts", delay).select("seq", "key", "ts", "watermark")
 
 
-def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row flagged late or not; late rows are also written to a side output."""
+def late_rows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every row flagged late or not; late rows are also a side output, ``<out>/is_late=true``."""
     rows = lateness.flag_late(lateness.with_watermark_column(key_time_rows(spark, data_dir), "seq", "ts"))
-    out = work_dir(spark, "late_rows")
+    out = out or work_dir(spark, "late_rows")
     rows.select("seq", "key", "ts", "watermark", "is_late").write.partitionBy("is_late").parquet(out)
-    return spark.read.parquet(out).select("seq", "key", "ts", "watermark", F.col("is_late").cast("boolean"))
+    return spark.read.schema("seq bigint, key string, ts timestamp, watermark timestamp, is_late boolean").parquet(out)
 
 
-def late_rows_side_output(path: str, spark: SparkSession) -> DataFrame:
-    """The late rows written by :func:`late_rows` at ``path``."""
-    return spark.read.parquet(path).where(F.col("is_late").cast("boolean"))
-
-
-def _classified(spark: SparkSession, data_dir: str, grace=0) -> DataFrame:
+def classified_lines(spark: SparkSession, data_dir: str, out: str, grace=0) -> DataFrame:
+    """Every row with its window and lateness, written once to ``<out>/lateness=<outcome>``."""
     rows = lateness.with_watermark_column(key_time_rows(spark, data_dir), "seq", "ts")
-    return lateness.classify_lateness(lateness.with_window(rows, "ts", WINDOW), grace)
+    columns = ["seq", "key", "ts", "window_start", "window_end", "watermark", "lateness"]
+    rows = lateness.classify_lateness(lateness.with_window(rows, "ts", WINDOW), grace).select(*columns)
+    rows.write.partitionBy("lateness").parquet(out)
+    return spark.read.schema(rows.schema).parquet(out)
 
 
-def window_late_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_late_split(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Counts per key and 5 s window without rows that came after the window closed.
 
-    The classified rows are written once, partitioned by outcome; dropped rows
-    (with seq) are the second output and counts come from the kept partition.
+    Those rows are a second output, ``<out>/lateness=too_late``.
     """
-    out = work_dir(spark, "window_late_split")
-    _classified(spark, data_dir).select("seq", "key", "ts", "window_start", "window_end", "watermark",
-                                        "lateness").write.partitionBy("lateness").parquet(out)
-    kept = spark.read.parquet(out)
-    return lateness.window_counts_after_close(kept, "key").select(
-        "key", "window_start", "window_end", F.col("cnt").cast("bigint"))
+    rows = classified_lines(spark, data_dir, out or work_dir(spark, "window_late_split"))
+    return lateness.window_counts_after_close(rows, "key").select("key", "window_start", "window_end", F.col("cnt").cast("bigint"))
 
 
-def allowed_lateness(spark: SparkSession, data_dir: str, grace: str = "5 seconds") -> DataFrame:
+def allowed_lateness(spark: SparkSession, data_dir: str, grace: str = "5 seconds", out: str | None = None) -> DataFrame:
     """First and revised counts per key and 5 s window with ``grace`` of allowed lateness.
 
-    Too-late rows (with seq) are written to a second output.
+    Rows later than that are a second output, ``<out>/lateness=too_late``.
     """
-    out = work_dir(spark, "allowed_lateness")
-    _classified(spark, data_dir, grace).select("seq", "key", "ts", "window_start", "window_end", "watermark",
-                                               "lateness").write.partitionBy("lateness").parquet(out)
-    classified = spark.read.parquet(out)
-    return lateness.allowed_lateness_emissions(classified, "key", "seq")
+    rows = classified_lines(spark, data_dir, out or work_dir(spark, "allowed_lateness"), grace)
+    return lateness.allowed_lateness_emissions(rows, "key", "seq")
 
 
 def parse_key_time_lines_batch(spark: SparkSession, data_dir: str, unit: str = "seconds") -> tuple[DataFrame, DataFrame]:

@@ -1,6 +1,6 @@
 """Jobs applying key-value writes (``kv_updates``: seq, k, v, ts) to stores.
 
-``jdbc_upsert`` keeps the store as a versioned Parquet table seeded from
+``jdbc_upsert`` keeps the store as a Parquet table in parts, seeded from
 ``kv_target``; ``eventide.sources.sinks.jdbc_upsert`` applies the same winners
 to a relational database. ``hash_upsert`` gives a hash's final content;
 ``eventide.sources.sinks.write_hash`` writes it with a caller's client.
@@ -12,27 +12,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.session import work_dir
-from eventide.sources.sinks import apply_versioned_upsert, latest_writes, split_writes
+from eventide.sources.parts import PartedTable, replace_changed
+from eventide.sources.sinks import apply_versioned_upsert, latest_writes, merge_into, split_writes
 from eventide.sources.tables import read_table
+from eventide.streaming.runner import write_once
 
 MAX_KEY_LENGTH = 10  # the store's key column is varchar(10)
+KEY_PARTS = 64
+
+
+def key_value_table(spark: SparkSession, path: str) -> PartedTable:
+    """The stored table, in parts by the key's hash."""
+    return PartedTable(spark, path, "k string, v int", F.pmod(F.xxhash64("k"), F.lit(KEY_PARTS)))
 
 
 def jdbc_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Final rows of the key-value table after applying every accepted write.
 
-    Writes with a null value or a key over 10 characters are rejected and set
-    aside next to the table. The table is stored as versions; applying the same
-    writes again produces an identical version.
+    ``table`` is the folder of the table to change; a new one starts with the rows of
+    ``kv_target``, and without it a new folder is used. Only parts with a key whose value
+    changes are written, so the same writes again change nothing. Writes with a null value or
+    a key over 10 characters are set aside in ``<table>/rejected``.
     """
     base = table or work_dir(spark, "kv_table")
-    updates = read_table(spark, data_dir, "kv_updates")
-    accepted, rejected = split_writes(updates, "v", "k", MAX_KEY_LENGTH)
+    stored = key_value_table(spark, f"{base}/table")
+    if stored.latest() < 0:
+        stored.write(read_table(spark, data_dir, "kv_target"), 0)
+    accepted, rejected = split_writes(read_table(spark, data_dir, "kv_updates"), "v", "k", MAX_KEY_LENGTH)
     winners = latest_writes(accepted, "k", "v", "seq")
-    path = apply_versioned_upsert(spark, f"{base}/table", winners, "k", "v",
-                                  initial=read_table(spark, data_dir, "kv_target"))
-    rejected.write.mode("append").parquet(f"{base}/rejected/{path.rsplit('/', 1)[-1]}")
-    return spark.read.parquet(path).select("k", F.col("v").cast("int"))
+    same = stored.read().groupBy("k").agg(F.min("v").alias("low"), F.max("v").alias("high"), F.count_if(F.col("v").isNull()).alias("nulls"))
+    unchanged = same.where("low = high and nulls = 0").select("k", F.col("low").alias("v"))
+    version = replace_changed(stored, winners.join(unchanged, ["k", "v"], "left_anti"),
+                              lambda rows, changes: merge_into(rows, changes, "k", "v"))
+    write_once(rejected, f"{base}/rejected/version={version}")
+    return stored.read()
 
 
 def hash_upsert(spark: SparkSession, data_dir: str, name: str = "kv", store: str | None = None) -> DataFrame:

@@ -66,6 +66,19 @@ def decode_behavior_lines(lines: DataFrame, line_col: str = "line",
     return parsed, quarantined
 
 
+def behavior_outcomes(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
+    """Both outputs of :func:`decode_behavior_lines` in one pass: a row per line.
+
+    ``outcome`` is ``parsed`` or ``quarantined``; a row has null in the other outcome's columns.
+    """
+    keep = keep if keep is not None else [c for c in lines.columns if c != line_col]
+    good = F.col("_reason").isNull()
+    return _decode(lines, line_col).select(
+        *keep, *[F.when(good, F.get(F.col("_f"), i)).alias(name) for i, name in enumerate(FIELDS)], F.when(good, F.col("_ts")).alias("ts"),
+        F.when(~good, F.col(line_col)).alias("line"), F.col("_reason").alias("reason"),
+        F.when(good, F.lit("parsed")).otherwise(F.lit("quarantined")).alias("outcome"))
+
+
 def parse_behavior(lines: DataFrame, line_col: str = "line",
                    keep: list[str] | None = None) -> DataFrame:
     """Valid behaviour rows only (see :func:`decode_behavior_lines`)."""

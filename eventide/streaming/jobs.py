@@ -15,13 +15,9 @@ from pyspark.sql import functions as F
 from eventide.functions.text import tokens
 from eventide.functions.time import duration_ms
 from eventide.operators.lateness import event_time
-from eventide.operators.ranking import top_n_per_window
-from eventide.operators.windows import pane_counts, windows_from_panes
 from eventide.session import work_dir
-from eventide.sources.behavior import page_views, parse_behavior
 from eventide.sources.key_time import decode_key_time_lines
 from eventide.sources.tables import read_stream_table
-from eventide.sources.topic import MESSAGE_ID, decode_utf8
 from eventide.streaming.runner import (
     committed_attempts,
     epoch_writer,
@@ -58,88 +54,6 @@ def word_count_stream(spark: SparkSession, data_dir: str, work: str | None = Non
     return read_word_counts(spark, sink)
 
 
-# --- hourly unique visitors -----------------------------------------------------------
-
-def unique_visitors_writer(spark: SparkSession, data_dir: str, sink: str, late_limit: str | None = None):
-    """Distinct (hour, user) pairs are deduplicated in state; each micro-batch adds its
-    new pairs' counts per hour to the sink. ``late_limit`` bounds the state with a
-    watermark (rows later than that are then dropped); None keeps every row."""
-    lines = read_stream_table(spark, data_dir, "behavior_log")
-    views = page_views(parse_behavior(lines, keep=["line_no"]))
-    hour = F.window("ts", "1 hour").start.alias("window_start")
-    pairs = views.select(hour, "user_id")
-    if late_limit:
-        pairs = pairs.withWatermark("window_start", late_limit)
-    new_pairs = pairs.dropDuplicates(["window_start", "user_id"])
-
-    def per_hour(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("window_start").agg(F.count(F.lit(1)).alias("new_visitors"))
-
-    return new_pairs.writeStream.outputMode("append").foreachBatch(epoch_writer(sink, per_hour))
-
-
-def read_unique_visitors(spark: SparkSession, sink: str) -> DataFrame:
-    inc = read_epochs(spark, sink, "window_start timestamp, new_visitors bigint")
-    return inc.groupBy("window_start").agg(F.sum("new_visitors").cast("bigint").alias("visitors")).select(
-        "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "visitors")
-
-
-def hourly_unique_visitors_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """Exact distinct page-viewing users per hour, maintained as a stream."""
-    sink, ck = _paths(spark, "hourly_unique_visitors_stream", work)
-    run_available(unique_visitors_writer(spark, data_dir, sink), ck)
-    return read_unique_visitors(spark, sink)
-
-
-# --- topic decode and hot items from the topic ------------------------------------------
-
-def topic_decode_writer(spark: SparkSession, data_dir: str, sink: str):
-    msgs = read_stream_table(spark, data_dir, "topic_messages")
-    decoded = msgs.dropDuplicates(MESSAGE_ID).select(
-        "topic", "partition", "offset", "timestamp", decode_utf8(F.col("value")).alias("line"))
-    return decoded.writeStream.format("parquet").option("path", sink).outputMode("append")
-
-
-def topic_decode(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """Messages of the behaviour topic as text, one row per (topic, partition, offset)."""
-    sink, ck = _paths(spark, "topic_decode", work)
-    run_available(topic_decode_writer(spark, data_dir, sink), ck)
-    return spark.read.parquet(sink).select("topic", "partition", "offset", "timestamp", "line")
-
-
-def hot_items_topic_writer(spark: SparkSession, data_dir: str, sink: str, quarantine: str):
-    """Deduplicated messages are decoded and parsed; each micro-batch adds its page views
-    per (item, 5 min pane) to the sink and its undecodable lines to the quarantine."""
-    msgs = read_stream_table(spark, data_dir, "topic_messages").dropDuplicates(MESSAGE_ID)
-    lines = msgs.select(*MESSAGE_ID, decode_utf8(F.col("value")).alias("line"))
-
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        from eventide.sources.behavior import decode_behavior_lines
-
-        batch.persist()
-        parsed, bad = decode_behavior_lines(batch, keep=MESSAGE_ID)
-        write_once(pane_counts(page_views(parsed), ["item_id"], "ts", "5 minutes"), f"{sink}/epoch={epoch_id}")
-        write_once(bad, f"{quarantine}/epoch={epoch_id}")
-        batch.unpersist()
-
-    return lines.writeStream.outputMode("append").foreachBatch(write)
-
-
-def read_hot_items(spark: SparkSession, sink: str, n: int = 3) -> DataFrame:
-    panes = read_epochs(spark, sink, "item_id string, _pane bigint, _n bigint")
-    panes = panes.groupBy("item_id", "_pane").agg(F.sum("_n").alias("_n"))
-    counts = windows_from_panes(panes, ["item_id"], "1 hour", "5 minutes", "views")
-    return top_n_per_window(counts, "item_id", "views", n)
-
-
-def hot_items_from_topic(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """Top 3 items per 1 h window sliding by 5 min, from the topic as a stream."""
-    base = work or work_dir(spark, "hot_items_from_topic")
-    run_available(hot_items_topic_writer(spark, data_dir, f"{base}/sink", f"{base}/quarantine"),
-                  f"{base}/checkpoint")
-    return read_hot_items(spark, f"{base}/sink")
-
-
 # --- key-time lines ------------------------------------------------------------------
 
 def key_time_writer(spark: SparkSession, data_dir: str, sink: str, quarantine: str, unit: str = "seconds"):
@@ -203,54 +117,6 @@ def live_arrival_click_count(spark: SparkSession, data_dir: str, work: str | Non
     return latest_per_key(changes, ["user", "window_start"]).select("user", "window_start", "window_end", "clicks")
 
 
-# --- order / payment reconciliation ---------------------------------------------------
-
-def reconcile_writer(spark: SparkSession, data_dir: str, sink: str):
-    """Per order id, the earliest order and payment times and the latest time seen,
-    kept by a streaming aggregation in update mode and written as a changelog."""
-    o = read_stream_table(spark, data_dir, "order_events").select("order_id", "ts", F.lit(0).alias("side"))
-    p = read_stream_table(spark, data_dir, "pay_events").select("order_id", "ts", F.lit(1).alias("side"))
-    state = o.unionByName(p).groupBy("order_id").agg(
-        F.min(F.when(F.col("side") == 0, F.col("ts"))).alias("order_ts"),
-        F.min(F.when(F.col("side") == 1, F.col("ts"))).alias("pay_ts"),
-        F.max("ts").alias("last_ts"))
-    return state.writeStream.outputMode("update").foreachBatch(epoch_writer(sink))
-
-
-def read_reconciliation(spark: SparkSession, sink: str, tolerance: str = "5 seconds",
-                        finished: bool = True) -> DataFrame:
-    """Statuses from the changelog. Matched rows show at once; an unmatched side shows
-    once its deadline (earliest time + tolerance) is behind the latest event time seen,
-    or for every open order when ``finished`` (end of input fires all deadlines)."""
-    tol = duration_ms(tolerance)
-    changes = read_epochs(spark, sink, "order_id string, order_ts timestamp, pay_ts timestamp, last_ts timestamp")
-    cur = latest_per_key(changes, ["order_id"])
-    now = None
-    if not finished:
-        # The latest event time seen: one number, read on the driver.
-        now = changes.agg(F.max(F.unix_millis("last_ts"))).first()[0]
-    cur = cur.withColumn("_now", F.lit(now).cast("bigint"))
-    o_ms, p_ms = F.unix_millis("order_ts"), F.unix_millis("pay_ts")
-    both_close = F.col("order_ts").isNotNull() & F.col("pay_ts").isNotNull() & (F.abs(p_ms - o_ms) <= tol)
-    first_ms = F.least(o_ms, p_ms)
-    due = F.lit(True) if finished else F.coalesce(first_ms + F.lit(tol) < F.col("_now"), F.lit(False))
-    outcomes = F.when(both_close, F.array(F.lit("matched"))).when(due, F.array_compact(F.array(
-        F.when(F.col("order_ts").isNotNull(), F.lit("payment_missing")),
-        F.when(F.col("pay_ts").isNotNull(), F.lit("order_missing"))))).otherwise(F.array().cast("array<string>"))
-    rows = cur.withColumn("status", F.explode(outcomes))
-    return rows.select(
-        "order_id", "status",
-        F.when(F.col("status") != "order_missing", F.col("order_ts")).alias("order_ts"),
-        F.when(F.col("status") != "payment_missing", F.col("pay_ts")).alias("pay_ts"))
-
-
-def order_payment_reconcile_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """Orders and payments reconciled as two streams; the final statuses after all input."""
-    sink, ck = _paths(spark, "order_payment_reconcile_stream", work)
-    run_available(reconcile_writer(spark, data_dir, sink), ck)
-    return read_reconciliation(spark, sink, finished=True)
-
-
 # --- late rows on a stream ---------------------------------------------------------------
 
 def late_rows_writer(spark: SparkSession, data_dir: str, sink: str, delay: str = "0 seconds"):

@@ -15,9 +15,11 @@ from eventide.plans import (
     orders,
     other_sql,
     readings,
+    shopping,
+    shopping_sql,
     text,
 )
-from eventide.streaming import jobs
+from eventide.streaming import results
 from tests.compare import assert_same_rows, duckdb_result
 
 CASES = [
@@ -73,8 +75,12 @@ CASES = [
     (functions.window_apply, other_sql.WINDOW_APPLY_SQL, ["url_visits"], ()),
     (delivery.publish_log_to_topic, behavior_sql.PUBLISH_LOG_TO_TOPIC_SQL, ["behavior_log"], ()),
     (delivery.result_sink, behavior_sql.RESULT_SINK_SQL, ["behavior_log"], ()),
-    (jobs.topic_decode, behavior_sql.TOPIC_DECODE_SQL, ["topic_messages"], ()),
-    (jobs.hot_items_from_topic, behavior_sql.HOT_ITEMS_FROM_TOPIC_SQL, ["topic_messages"], ()),
+    (shopping.bought_together, shopping_sql.BOUGHT_TOGETHER_SQL, ["behavior_log"], ()),
+    (shopping.purchase_funnel, shopping_sql.PURCHASE_FUNNEL_SQL, ["behavior_log"], ()),
+    (shopping.visitor_retention, shopping_sql.VISITOR_RETENTION_SQL, ["behavior_log"], ("share",)),
+    (results.item_day_scoreboard, shopping_sql.ITEM_DAY_SCOREBOARD_SQL, ["behavior_log"], ()),
+    (results.topic_decode, behavior_sql.TOPIC_DECODE_SQL, ["topic_messages"], ()),
+    (results.hot_items_from_topic, behavior_sql.HOT_ITEMS_FROM_TOPIC_SQL, ["topic_messages"], ()),
 ]
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from eventide.operators.joins import reconcile
 from eventide.plans import behavior, keyed_lines, readings, text
 from eventide.sources.tables import read_table
-from eventide.streaming import jobs, keyed
+from eventide.streaming import jobs, keyed, results
 from eventide.streaming.runner import run_available
 
 
@@ -90,10 +90,10 @@ def test_unique_visitors_stream_restarts(spark, sf001, fresh_dirs):
     data, work = fresh_dirs
     staged = _split_table(sf001, data, "behavior_log", "line_no", 2)
     _land(staged[0], data, "behavior_log")
-    run_available(jobs.unique_visitors_writer(spark, data, f"{work}/sink"), f"{work}/ck")
+    run_available(results.unique_visitors_writer(spark, data, f"{work}/sink"), f"{work}/ck")
     _land(staged[1], data, "behavior_log")
-    run_available(jobs.unique_visitors_writer(spark, data, f"{work}/sink"), f"{work}/ck")
-    _same(jobs.read_unique_visitors(spark, f"{work}/sink"), behavior.hourly_unique_visitors(spark, sf001))
+    run_available(results.unique_visitors_writer(spark, data, f"{work}/sink"), f"{work}/ck")
+    _same(results.visitors_table(spark, f"{work}/sink").read(), behavior.hourly_unique_visitors(spark, sf001).drop("window_end"))
 
 
 def test_reconcile_stream_restarts(spark, sf001, fresh_dirs):
@@ -102,26 +102,26 @@ def test_reconcile_stream_restarts(spark, sf001, fresh_dirs):
     p_parts = _split_table(sf001, data, "pay_events", "seq", 2)
     _land(o_parts[0], data, "order_events")
     _land(p_parts[0], data, "pay_events")
-    run_available(jobs.reconcile_writer(spark, data, f"{work}/sink"), f"{work}/ck")
-    partial = jobs.read_reconciliation(spark, f"{work}/sink", finished=False)
+    run_available(results.reconcile_writer(spark, data, f"{work}/sink"), f"{work}/ck")
+    partial = results.read_reconciliation(spark, f"{work}/sink", finished=False)
     # Before the end of input, only matches and passed deadlines are reported.
     assert partial.where(F.col("status") == "matched").count() > 0
     _land(o_parts[1], data, "order_events")
     _land(p_parts[1], data, "pay_events")
-    run_available(jobs.reconcile_writer(spark, data, f"{work}/sink"), f"{work}/ck")
+    run_available(results.reconcile_writer(spark, data, f"{work}/sink"), f"{work}/ck")
     want = reconcile(read_table(spark, sf001, "order_events"), read_table(spark, sf001, "pay_events"),
                      tolerance="5 seconds")
-    _same(jobs.read_reconciliation(spark, f"{work}/sink"), want)
+    _same(results.read_reconciliation(spark, f"{work}/sink"), want)
 
 
 def test_topic_decode_restarts_once_per_message(spark, sf001, fresh_dirs):
     data, work = fresh_dirs
     staged = _split_table(sf001, data, "topic_messages", "timestamp", 2)
     _land(staged[0], data, "topic_messages")
-    run_available(jobs.topic_decode_writer(spark, data, f"{work}/sink"), f"{work}/ck")
+    run_available(results.topic_decode_writer(spark, data, f"{work}/sink"), f"{work}/ck")
     _land(staged[1], data, "topic_messages")
-    run_available(jobs.topic_decode_writer(spark, data, f"{work}/sink"), f"{work}/ck")
-    got = spark.read.parquet(f"{work}/sink").drop("attempt")
+    run_available(results.topic_decode_writer(spark, data, f"{work}/sink"), f"{work}/ck")
+    got = results.read_topic_lines(spark, f"{work}/sink")
     msgs = read_table(spark, sf001, "topic_messages")
     assert got.count() == msgs.select("topic", "partition", "offset").distinct().count()
     assert got.groupBy("topic", "partition", "offset").count().where("count > 1").count() == 0
@@ -131,10 +131,10 @@ def test_hot_items_from_topic_restarts(spark, sf001, fresh_dirs):
     data, work = fresh_dirs
     staged = _split_table(sf001, data, "topic_messages", "timestamp", 2)
     _land(staged[0], data, "topic_messages")
-    run_available(jobs.hot_items_topic_writer(spark, data, f"{work}/sink", f"{work}/bad"), f"{work}/ck")
+    run_available(results.hot_items_writer(spark, data, f"{work}/sink"), f"{work}/ck")
     _land(staged[1], data, "topic_messages")
-    run_available(jobs.hot_items_topic_writer(spark, data, f"{work}/sink", f"{work}/bad"), f"{work}/ck")
-    got = jobs.read_hot_items(spark, f"{work}/sink")
+    run_available(results.hot_items_writer(spark, data, f"{work}/sink"), f"{work}/ck")
+    got = results.hot_items_table(spark, f"{work}/sink").read()
     # The same ranking computed in batch from the distinct messages.
     from eventide.operators.ranking import top_n_per_window
     from eventide.operators.windows import sliding_counts
