@@ -7,6 +7,7 @@ url) and ``benchmark`` (item_id, text) are read from ``<data_dir>/<name>.parquet
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,9 +68,13 @@ def language_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def private_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its personal data replaced: ``doc_id, text, n_entities``."""
+    """Every document with its personal data replaced: ``doc_id, text, n_entities``.
+
+    SURROGATE_KEY gives the key, so that later batches get the same surrogates. Without it
+    each run draws one that nobody can look up.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return surrogates.replace_entities(docs, os.environ.get("SURROGATE_KEY", "eventide"))
+    return surrogates.replace_entities(docs, os.environ.get("SURROGATE_KEY") or secrets.token_hex(32))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.common import free_name, stored, text_or_empty, with_row_id
+from eventide.llm.common import free_name, numbered, stored, text_or_empty
 
 #: Given names by script and gender; a name is replaced by another of its list.
 GIVEN_NAMES = (
@@ -31,17 +31,19 @@ SYLLABLES = ("ba de fi go ku la me ni po ru sa te vi zo ha wen mar tol".split(),
 
 #: An entity begins where a word does. Runs are bounded or never given back, so long texts are read once.
 BEGIN = r"(?<![^\s\"'(\[{<>=:,;|/])"
-#: What each kind of entity looks like from there.
+#: What each kind of entity looks like from there. Eight or nine digits alone are a date or an order, not a phone.
 KINDS = {
     "email": r"[^\s@\"'()\[\]{}<>=:,;|/]{1,64}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
     "ip": r"\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)",
     "card": r"\d{4}(?:[ -]?\d{4}){3}(?!\w)",
     "social": r"\d{3}-\d{2}-\d{4}(?!\w)",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3}[ .-]?\d{3,4}(?!\w)",
-    "secret": r"(?:[0-9a-fA-F]{32,}+|(?:AKIA|ghp_|sk-)[A-Za-z0-9]{16,64})(?!\w)",
+    "phone": r"(?!\d{8,9}(?!\w))(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3}[ .-]?\d{3,4}(?!\w)",
+    "secret": r"(?:[0-9a-fA-F]{32,}+|(?:AKIA|ghp_|sk-)[A-Za-z0-9]{16,}+)(?!\w)",
     "account": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
     "person": rf"(?:(?:{TITLES})\.? (?:\p{{Lu}}\p{{Ll}}{{1,30}} )?|(?:{GIVEN}) )\p{{Lu}}\p{{Ll}}{{1,30}}(?!\p{{L}})",
 }
+#: Attempts at a free surrogate of the entity's own length.
+SAME_LENGTH = 8
 HEX = "^[0-9a-fA-F]+$"
 #: All kinds in one pattern; the next character rules most of them out.
 ENTITY = BEGIN + "(?:" + "|".join([
@@ -92,7 +94,13 @@ def _family_name(plain: Column, digest: Column, attempt: Column) -> Column:
 
 
 def _surrogate(plain: Column, kind: Column, digest: Column, attempt: Column) -> Column:
-    """The plain form of the entity's surrogate."""
+    """The plain form of the entity's surrogate.
+
+    It is as long as the entity. Where a corpus uses up all values of that form, it gains a
+    character with each attempt after ``SAME_LENGTH``.
+    """
+    more = lambda letters: F.array_join(F.transform(F.sequence(F.lit(0), F.greatest(attempt - SAME_LENGTH, F.lit(0))), lambda i: F.when(
+        i > 0, _pick(letters, digest, i + 15)).otherwise("")), "")
     end = F.length(plain) - F.when(kind == "email", F.length(F.substring_index(plain, ".", -1))).otherwise(0)
     char = lambda c, i: (F.when(i >= end, c).when(c.rlike(r"\p{N}"), _pick("0123456789", digest, i))
                          .when(~c.rlike(r"\p{L}"), c)
@@ -103,7 +111,8 @@ def _surrogate(plain: Column, kind: Column, digest: Column, attempt: Column) ->
     address = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (_number(digest, i, 254) + 1).cast("string")), ".")
     return (F.when(kind == "person", _family_name(plain, digest, attempt)).when(kind == "ip", address)
             .when((kind == "secret") & plain.rlike(HEX), F.array_join(F.transform(F.split(plain, ""), hex_char), ""))
-            .otherwise(F.array_join(F.transform(F.split(plain, ""), char), "")))
+            .when(kind == "email", F.concat(more("abcdefghijklmnopqrstuvwxyz"), F.array_join(F.transform(F.split(plain, ""), char), "")))
+            .otherwise(F.concat(F.array_join(F.transform(F.split(plain, ""), char), ""), more("0123456789"))))
 
 
 def _given_names(key: str) -> Column:
@@ -123,7 +132,7 @@ def _written(entity: Column, kind: Column, plain: Column, new: Column, key: str)
                         .when(c.rlike(r"\p{Lu}"), F.upper(F.substr(new, nth(i), F.lit(1)))).otherwise(F.substr(new, nth(i), F.lit(1))))
     secret = F.array_join(F.zip_with(F.split(entity, ""), F.split(new, ""), lambda c, n: F.when(c.rlike("[A-Z]"), F.upper(n)).otherwise(n)), "")
     return (F.when(kind == "person", person).when(kind.isin("email", "ip"), new).when(kind == "secret", secret)
-            .otherwise(F.array_join(F.transform(F.split(entity, ""), put), "")))
+            .otherwise(F.concat(F.array_join(F.transform(F.split(entity, ""), put), ""), F.substr(new, nth(F.length(entity)) + 1))))
 
 
 def entities(text: Column) -> Column:
@@ -163,7 +172,7 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text", count: str =
     if clashes.isEmpty():
         rows = docs.withColumn(tries, F.create_map().cast("map<string,int>"))
     else:
-        rows = with_row_id(docs, row)
+        rows = numbered(docs, row)
         each = rows.select(row, F.explode(F.array_distinct(entities(text_or_empty(text)))).alias("entity")).withColumn("kind", _kind(F.col("entity")))
         held = each.select(row, "kind", _plain(F.col("entity"), F.col("kind")).alias("plain")).distinct().join(clashes, ["kind", "plain"])
         maps = held.groupBy(row).agg(F.map_from_entries(F.collect_list(F.struct(F.concat_ws(":", "kind", "plain"), "attempt"))).alias(tries))
