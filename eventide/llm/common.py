@@ -23,13 +23,22 @@ def stored(df: DataFrame, name: str, compression: str = "none") -> DataFrame:
     """``df`` written once to the shared folder and read back.
 
     Later steps reuse the rows instead of computing them again, lost executors cost
-    no more than a re-read, and Spark knows the table's size when it plans a join. Most
-    such tables hold hashes and numbers, which don't get smaller by ``compression``, and
-    its buffers outside the heap add up over many small tasks.
+    no more than a re-read, and Spark knows the table's size when it plans a join. Most such tables hold hashes
+    and numbers, which don't get smaller by ``compression``, and its buffers outside the heap
+    add up over many small tasks.
     """
-    path = work_dir(df.sparkSession, name)
+    spark, path = df.sparkSession, work_dir(df.sparkSession, name)
     df.write.option("compression", compression).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def numbered(docs: DataFrame, row: str) -> DataFrame:
+    """``docs`` stored once with a number per row in ``row`` (unique, not consecutive).
+
+    Spark cuts files by the cores that are there, so numbers that are worked out again after
+    an executor was lost or added may belong to other rows.
+    """
+    return stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-rows", "zstd")
 
 
 def free_name(df: DataFrame, stem: str) -> str:
@@ -38,11 +47,6 @@ def free_name(df: DataFrame, stem: str) -> str:
     return stem if stem.lower() not in taken else f"{stem}_{uuid.uuid4().hex[:8]}"
 
 
-def with_row_id(df: DataFrame, name: str) -> DataFrame:
-    """Number the rows so that equal rows can be told apart (unique, not consecutive)."""
-    return df.withColumn(name, F.monotonically_increasing_id())
-
-
 def text_or_empty(text: Column | str) -> Column:
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
 

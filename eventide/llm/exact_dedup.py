@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.common import free_name, stored, text_or_empty, with_row_id
+from eventide.llm.common import free_name, numbered, stored, text_or_empty
 
 #: A chunk ends after white space that follows certain letters, once in a few hundred
 #: characters of prose. It has 256 characters at least, unless the text ends, and 8,192 at most.
@@ -48,8 +48,8 @@ def exact_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ex
     """A row per row of ``docs``: ``row_id, doc_id, keep_id, keep_row, group_size, kept`` and ``extra``.
 
     Of rows with equal texts the one with the largest ``doc_id`` stays (any one of them
-    if that id is repeated); null texts are empty, null ids lose to others. ``row_id``
-    numbers the rows as :func:`~eventide.llm.common.with_row_id` does.
+    if that id is repeated); null texts are empty, null ids lose to others. ``row_id`` tells
+    repeated rows apart; name a column of ``docs`` in ``extra`` to find its rows again.
     """
     digest = verified_digest(docs, text, digests)
     recipe = F.transform(chunks(text_or_empty(text)), lambda c: digest(c.cast("binary")))
@@ -63,11 +63,8 @@ def exact_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ex
 
 
 def drop_exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one row of each group of equal texts, all columns as they were.
-
-    ``docs`` must be a table that Spark reads in the same order each time, as files are.
-    """
-    row = free_name(docs, "row_id")
-    dropped = stored(exact_groups(docs, doc_id, text).where(~F.col("kept")).select(F.col("row_id").alias(row)),
-                     "exact-copies")
-    return with_row_id(docs, row).join(dropped, row, "left_anti").drop(row)
+    """``docs`` with one row of each group of equal texts, all columns as they were."""
+    row = free_name(docs, "row_no")
+    rows = numbered(docs, row)
+    dropped = stored(exact_groups(rows, doc_id, text, [F.col(row)]).where(~F.col("kept")).select(row), "exact-copies")
+    return rows.join(dropped, row, "left_anti").drop(row)

@@ -11,16 +11,16 @@ survivors' distance is then counted.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.common import free_name, lower_words, stored, with_row_id
+from eventide.llm.common import free_name, lower_words, numbered, stored
 from eventide.llm.components import connected_components
 from eventide.llm.words import ranges, run_starts
 
@@ -126,8 +126,9 @@ def fingerprint_links(codes: DataFrame, max_bits: int) -> DataFrame:
     return dealt.mapInPandas(search, "a long, b long")
 
 
-def near_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """A row per row of ``docs``: ``row_id, doc_id, fingerprint, component_id, kept``.
+def near_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 4, max_bits: int = 4,
+                extra: Sequence[Column] = ()) -> DataFrame:
+    """A row per row of ``docs``: ``row_id, doc_id, fingerprint, component_id, kept`` and ``extra``.
 
     Fingerprints of ``shingle``-word shingles within ``max_bits`` bits are linked;
     ``component_id`` is the smallest id that links reach and ``kept`` marks one row of
@@ -140,7 +141,7 @@ def near_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shi
         return pd.Series([_signed(fingerprint(t, shingle)) for t in texts], dtype="int64")
 
     rows = stored(docs.select(F.monotonically_increasing_id().alias("row_id"), F.col(doc_id).alias("doc_id"),
-                              code(F.col(text)).alias("code")), "fingerprints")
+                              code(F.col(text)).alias("code"), *extra), "fingerprints")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row_id")).alias("first")
     codes = stored(rows.groupBy("code").agg(first), "fingerprint-codes")
     roots = connected_components(fingerprint_links(codes.select("code"), max_bits)).withColumnRenamed("node", "code")
@@ -149,15 +150,14 @@ def near_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shi
     named = rooted.select("code", "root").join(heads, "root").select("code", "head")
     return rows.join(named, "code").select(
         "row_id", "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"),
-        F.col("head.doc_id").alias("component_id"), (F.col("head.row_id") == F.col("row_id")).alias("kept"))
+        F.col("head.doc_id").alias("component_id"), (F.col("head.row_id") == F.col("row_id")).alias("kept"),
+        *rows.columns[3:])
 
 
 def drop_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """``docs`` with one row of each group of near copies, all columns as they were.
-
-    ``docs`` must be a table that Spark reads in the same order each time, as files are.
-    """
-    row = free_name(docs, "row_id")
-    groups = near_groups(docs, doc_id, text, shingle, max_bits)
-    dropped = stored(groups.where(~F.col("kept")).select(F.col("row_id").alias(row)), "near-copies")
-    return with_row_id(docs, row).join(dropped, row, "left_anti").drop(row)
+    """``docs`` with one row of each group of near copies, all columns as they were."""
+    row = free_name(docs, "row_no")
+    rows = numbered(docs, row)
+    groups = near_groups(rows, doc_id, text, shingle, max_bits, [F.col(row)])
+    dropped = stored(groups.where(~F.col("kept")).select(row), "near-copies")
+    return rows.join(dropped, row, "left_anti").drop(row)
