@@ -12,6 +12,8 @@ from eventide.session import work_dir
 
 #: Characters of text that a Python task turns into words or windows at a time.
 SLICE_CHARS = 4_000_000
+#: Spark's setting that removes a query's shuffle files at its end.
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,12 +25,18 @@ def stored(df: DataFrame, name: str, compression: str = "none") -> DataFrame:
     """``df`` written once to the shared folder and read back.
 
     Later steps reuse the rows instead of computing them again, lost executors cost
-    no more than a re-read, and Spark knows the table's size when it plans a join. Most such tables hold hashes
+    no more than a re-read, and Spark knows the table's size when it plans a join. The
+    shuffle files that led to the table are released at once. Most such tables hold hashes
     and numbers, which don't get smaller by ``compression``, and its buffers outside the heap
     add up over many small tasks.
     """
     spark, path = df.sparkSession, work_dir(df.sparkSession, name)
-    df.write.option("compression", compression).parquet(path)
+    before = spark.conf.get(RELEASE_SHUFFLES)
+    spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", compression).parquet(path)
+    finally:
+        spark.conf.set(RELEASE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -31,6 +31,8 @@ from eventide.llm.words import run_starts
 
 #: Counts above this are not discounted.
 LARGE = 5
+#: Characters of the corpus whose n-grams one bucket counts, which bounds a task's memory.
+BUCKET_CHARS = 16_000_000
 BLOCK_SCHEMA = "block long, doc_ids binary, null_ids binary, learn binary, n_tokens binary, words binary, n_words int, tokens binary, learned long"
 ASKED_SCHEMA = "bucket int, block long, context binary, word binary, times binary, lower binary, hot binary"
 ANSWER_SCHEMA = "level int, bucket int, block long, context long, counts binary, ids binary, bare binary, unseen binary, sums array<double>"
@@ -238,7 +240,8 @@ def katz_scores(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
     repeated rows count each time. Words are told apart by 64-bit hashes.
     """
     spark = docs.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    chars = docs.agg(F.sum(F.length(text))).first()[0] or 0
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-chars // BUCKET_CHARS))
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     blocks = stored(rows.mapInPandas(lambda batches: _blocks(batches, buckets), BLOCK_SCHEMA), "katz-blocks")
     documents = blocks.agg(F.coalesce(F.sum("learned"), F.lit(0))).first()[0]
