@@ -17,7 +17,8 @@ Segments start at those rows. Everything needed to find them (previous value,
 latest earlier time, sums so far) is a running aggregate computed with the
 skew-safe bucketed prefix, so a hot key is spread over many tasks. Each segment
 is then folded on the JVM with ``aggregate`` over its rows sorted by arrival;
-only one segment's rows are held together, never a whole key.
+only one segment's rows are held together, never a whole key. For the rising alert,
+a segment's rows are first reduced to one per rise.
 """
 
 from __future__ import annotations
@@ -115,30 +116,37 @@ def rising_alert(df: DataFrame, key: str, order: str, ts: str, value: str, hold=
         (has_prev & (F.col("_v") > F.col("_prev_v"))).alias("_rise"),
         (has_prev & (F.col("_v") < F.col("_prev_v"))).alias("_fall"),
         (F.col("_max_before").isNull() | (F.col("_t") > F.col("_max_before") + h)).alias("_gap"),
-    ).withColumn("_starts", F.col("_gap") | F.col("_fall"))
-    rows = _segment_ids(_checkpointed(rows), key, order, "_starts", splits)
-
+    )
+    rows = running_aggregates(_checkpointed(rows.select(
+        key, order, "_t", "_rise", F.when(F.col("_gap") | F.col("_fall"), F.col(order)).alias("_start_seq"),
+        F.when(F.col("_rise"), 1).alias("_is_rise"))), [key], [order],
+        [Running("_seg", "max", "_start_seq"), Running("_rises", "count", "_is_rise")], splits=splits)
+
+    # Between two rises only the latest time matters: it tells whether a timer fired. So a
+    # stretch of any length is one row here, and a segment, which has no fall, holds no more
+    # rows than there are different values.
+    stretch = F.col("_rises") - F.col("_rise").cast("int")
+    stretches = rows.groupBy(key, "_seg", stretch.alias("_nth")).agg(
+        F.max("_t").alias("latest"), F.max(F.when(F.col("_rise"), F.col("_t"))).alias("rise_t"),
+        F.min(F.struct(F.col(order).alias("o"), F.col("_t").alias("t"))).alias("_first"))
     # A segment's pending timer fires at its end unless the next segment opens with
     # a fall at or before the due time (that fall cancels it first).
-    segs = rows.groupBy(key, "_seg").agg(
-        F.array_sort(F.collect_list(F.struct(F.col(order).alias("o"), F.col("_t").alias("t"),
-                                             F.col("_rise").alias("rise")))).alias("_rows"),
-        F.min_by("_t", order).alias("_first_t"),
-        F.max(F.col("_rise").cast("int")).alias("_any_rise"),
-    )
+    segs = stretches.groupBy(key, "_seg").agg(
+        F.array_sort(F.collect_list(F.struct("_nth", "latest", "rise_t"))).alias("_rows"),
+        F.min("_first").getField("t").alias("_first_t"), F.count("rise_t").alias("_any_rise"))
     segs = segs.withColumn("_neg_seg", -F.col("_seg"))
     segs = running_aggregates(_checkpointed(segs), [key], ["_neg_seg"], [Running("_next_t", "last", "_first_t"),
                                                                          Running("_n_after", "count", None)],
                               include_current=False)
-    segs = segs.where(F.col("_any_rise") == 1).withColumn(
+    segs = segs.where(F.col("_any_rise") > 0).withColumn(
         "_next_t", F.when(F.col("_n_after") > 0, F.col("_next_t")))
     zero = F.struct(F.lit(None).cast("bigint").alias("pending"), F.array().cast("array<bigint>").alias("out"))
 
     def step(acc, x):
-        fire = acc["pending"].isNotNull() & (acc["pending"] < x["t"])
+        fire = acc["pending"].isNotNull() & (acc["pending"] < x["latest"])
         out = F.when(fire, F.concat(acc["out"], F.array(acc["pending"]))).otherwise(acc["out"])
         pending = F.when(fire, F.lit(None).cast("bigint")).otherwise(acc["pending"])
-        pending = F.when(x["rise"] & pending.isNull(), x["t"] + F.lit(h)).otherwise(pending)
+        pending = F.when(x["rise_t"].isNotNull() & pending.isNull(), x["rise_t"] + F.lit(h)).otherwise(pending)
         return F.struct(pending.alias("pending"), out.alias("out"))
 
     next_t = F.col("_next_t")

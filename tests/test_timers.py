@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from eventide.operators.timers import rising_alert, throttled_mean
@@ -87,3 +88,13 @@ def test_timers_match_models_on_odd_rows(spark, odd_dir):
     assert _alerts(readings.rising_alert(spark, odd_dir)) == sorted(rising_alert_model(rows, 1000))
     expected = sorted((k, n, d, round(m, 9)) for k, n, d, m in throttled_mean_model(rows, 1000))
     assert _reports(readings.throttled_mean(spark, odd_dir)) == expected
+
+
+def test_rising_alert_of_a_key_without_a_pause(spark):
+    """200,000 readings of one key, a tenth of a second apart, some late, with few falls."""
+    rnd = random.Random(6)
+    rows = [(1, i, i * 100 - rnd.choice([0, 0, 0, 500, 1500]), i // 7 % 5000) for i in range(200_000)]
+    data = spark.createDataFrame(pd.DataFrame(rows, columns=["key", "seq", "ms", "value"])).select(
+        "key", "seq", F.timestamp_millis("ms").alias("ts"), F.col("value").cast("int"))
+    got = _alerts(rising_alert(data, "key", "seq", "ts", "value", "1 second"))
+    assert got == sorted(rising_alert_model(rows, 1000))
