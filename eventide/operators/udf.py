@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 from typing import Any
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +52,42 @@ def map_with_setup(df: DataFrame, fn: Callable[[Any, pd.DataFrame], pd.DataFrame
     return df.mapInPandas(per_task, schema)
 
 
+def _same_keys(frame: pd.DataFrame, keys: list[str], row: pd.Series) -> pd.Series:
+    """Which rows of ``frame`` have the keys of ``row``; nulls equal each other."""
+    same = pd.Series(True, index=frame.index)
+    for k in keys:
+        same &= frame[k].isna() if pd.isna(row[k]) else (frame[k] == row[k])
+    return same
+
+
+def _whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """Recut sorted batches so that no group is divided. Each row is copied once at most."""
+    held: list[pd.DataFrame] = []  # the latest group so far, which the next batch may continue
+    for batch in batches:
+        if not len(batch):
+            continue
+        last = int(_same_keys(batch, keys, batch.iloc[-1]).to_numpy().argmax())
+        if last or (held and not _same_keys(batch.iloc[:1], keys, held[0].iloc[-1]).all()):
+            done = [*held, batch.iloc[:last]] if last else held
+            yield pd.concat(done, ignore_index=True)
+            held = []
+        held.append(batch.iloc[last:])
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
+def apply_sorted_frames(df: DataFrame, keys: list[str], order: list[str],
+                        fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str,
+                        partitions: int | None = None) -> DataFrame:
+    """Call ``fn`` with frames of many whole groups of equal ``keys``, sorted by ``keys`` and ``order``.
+
+    For functions that handle all groups of a frame in one go, which saves a call per group.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    clustered = df.repartition(n, *keys).sortWithinPartitions(*keys, *order)
+    return clustered.mapInPandas(lambda batches: map(fn, _whole_groups(batches, keys)), schema)
+
+
 def apply_sorted_groups(df: DataFrame, keys: list[str], order: list[str],
                         fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str,
                         partitions: int | None = None) -> DataFrame:
@@ -58,47 +95,23 @@ def apply_sorted_groups(df: DataFrame, keys: list[str], order: list[str],
 
     Rows are hash-partitioned by the keys and sorted within each partition, so a
     group is a contiguous run; Arrow batches stream through one Python worker per
-    partition and a group that spans two batches is joined before ``fn`` sees
-    it. This costs one shuffle and a sort, and far less per group than a grouped
-    map. A group is held in memory while ``fn`` runs.
+    partition and a group that spans batches is joined before ``fn`` sees it. This
+    costs one shuffle and a sort, and far less per group than a grouped map. A group
+    is held in memory while ``fn`` runs.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    clustered = df.repartition(n, *keys).sortWithinPartitions(*keys, *order)
+    columns = [f.name for f in df.sparkSession.createDataFrame([], schema).schema]
 
-    def run(frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        if not len(frame):
-            return
-        for _, group in frame.groupby(keys, sort=False, dropna=False):
-            out = fn(group.reset_index(drop=True))
-            if out is not None and len(out):
-                yield out
-
-    def same_as_last(frame: pd.DataFrame) -> pd.Series:
-        last = frame[keys].iloc[-1]
-        same = pd.Series(True, index=frame.index)
-        for k in keys:
-            same &= frame[k].isna() if pd.isna(last[k]) else (frame[k] == last[k])
-        return same
-
-    def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = None
-        for batch in batches:
-            frame = batch if carry is None else pd.concat([carry, batch], ignore_index=True)
-            if not len(frame):
-                continue
-            # Rows are sorted, so the last group is a suffix and may continue in the
-            # next batch: keep it back.
-            first_tail = int(same_as_last(frame).to_numpy().nonzero()[0][0])
-            carry = frame.iloc[first_tail:].reset_index(drop=True)
-            outs = list(run(frame.iloc[:first_tail]))
-            if outs:
-                yield pd.concat(outs, ignore_index=True)
-        if carry is not None and len(carry):
-            outs = list(run(carry))
-            if outs:
-                yield pd.concat(outs, ignore_index=True)
+    def each_group(frame: pd.DataFrame) -> pd.DataFrame:
+        groups = frame.groupby(keys, sort=False, dropna=False)
+        outs = [fn(group.reset_index(drop=True)) for _, group in groups]
+        outs = [out for out in outs if out is not None and len(out)]
+        return pd.concat(outs, ignore_index=True) if outs else pd.DataFrame(columns=columns)
 
-    return clustered.mapInPandas(per_partition, schema)
+    return apply_sorted_frames(df, keys, order, each_group, schema, partitions)
+
+
+#: States of one key that are merged in one call, and map tasks whose states meet in a first merge.
+STATES_PER_MERGE = 256
 
 
 def mergeable_fold(df: DataFrame, key: str, fn_schema: str, state_schema: str,
@@ -109,19 +122,34 @@ def mergeable_fold(df: DataFrame, key: str, fn_schema: str, state_schema: str,
 
     ``accumulate(rows)`` turns some rows of one key into one state row;
     ``merge(states)`` combines state rows of one key into one; ``finish(state)``
-    turns it into output rows. Every input batch is folded per key where it is
-    read (a map-side combine), so only state rows are shuffled and a hot key
-    reaches its final merge as one state row per input batch.
+    turns it into output rows. States are merged in levels, so that however many rows
+    a key has, no task receives more than a bounded share of its states: first those of
+    every ``STATES_PER_MERGE`` batches where the rows are read, then those of as many map
+    tasks, then the rest. ``merge`` must not depend on the order of the states.
     """
 
+    def per_key(frames: list[pd.DataFrame], fn: Callable[[pd.DataFrame], pd.DataFrame]) -> pd.DataFrame:
+        groups = pd.concat(frames, ignore_index=True).groupby(key, sort=False, dropna=False)
+        return pd.concat([fn(g.reset_index(drop=True)) for _, g in groups], ignore_index=True)
+
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        task = TaskContext.get().partitionId() // STATES_PER_MERGE
+        held: list[pd.DataFrame] = []
+        rows = 0
         for batch in batches:
-            outs = [accumulate(g) for _, g in batch.groupby(key, sort=False, dropna=False)]
-            if outs:
-                yield pd.concat(outs, ignore_index=True)
-
-    states = df.mapInPandas(partial, state_schema)
-    return apply_sorted_groups(states, [key], [], lambda g: finish(merge(g)), fn_schema)
+            if not len(batch):
+                continue
+            held.append(per_key([batch], accumulate))
+            rows += len(held[-1])
+            if len(held) == STATES_PER_MERGE or rows >= 1_000_000:  # many keys: pass their states on early
+                yield per_key(held, merge).assign(_tasks=task)
+                held, rows = [], 0
+        if held:
+            yield per_key(held, merge).assign(_tasks=task)
+
+    states = df.mapInPandas(partial, f"{state_schema}, _tasks long")
+    merged = apply_sorted_groups(states, [key, "_tasks"], [], lambda g: merge(g.drop(columns="_tasks")), state_schema)
+    return apply_sorted_groups(merged, [key], [], lambda g: finish(merge(g)), fn_schema)
 
 
 def window_apply(df: DataFrame, key: str, ts: str, size: str, fn: Callable[[pd.DataFrame], pd.DataFrame],

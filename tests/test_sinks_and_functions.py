@@ -207,3 +207,25 @@ def test_console_output_is_labelled(spark, capsys):
 
     to_console(spark.range(3), "three rows")
     assert "--- three rows" in capsys.readouterr().out
+
+
+def test_fold_merges_a_busy_key_in_levels(spark, monkeypatch):
+    """Many batches in many tasks: no merge gets more of a key's states than the levels allow."""
+    from eventide.operators import udf
+
+    monkeypatch.setattr(udf, "STATES_PER_MERGE", 4)
+    rows = spark.range(0, 6000, 1, 16).selectExpr("if(id % 3 = 0, id % 7, null) k", "id v")
+
+    def total(part):
+        return pd.DataFrame({"k": part["k"].iloc[:1], "n": [part["n"].sum()], "s": [part["s"].sum()], "most": [max(part["most"].max(), len(part))]})
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    try:
+        got = udf.mergeable_fold(
+            rows, "k", "k long, n long, s long, most long", "k long, n long, s long, most long",
+            lambda g: pd.DataFrame({"k": g["k"].iloc[:1].array, "n": [len(g)], "s": [g["v"].sum()], "most": [1]}), total, lambda s: s).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    want = rows.groupBy("k").agg({"v": "sum", "*": "count"}).selectExpr("k", "`count(1)`", "`sum(v)`").collect()
+    assert sorted((r.k is None, r.k or 0, r.n, r.s) for r in got) == sorted((r[0] is None, r[0] or 0, r[1], r[2]) for r in want)
+    assert max(r.most for r in got) <= 8  # two merged states from each of four tasks

@@ -90,11 +90,40 @@ def test_timers_match_models_on_odd_rows(spark, odd_dir):
     assert _reports(readings.throttled_mean(spark, odd_dir)) == expected
 
 
-def test_rising_alert_of_a_key_without_a_pause(spark):
+def _without_a_pause(spark):
     """200,000 readings of one key, a tenth of a second apart, some late, with few falls."""
     rnd = random.Random(6)
     rows = [(1, i, i * 100 - rnd.choice([0, 0, 0, 500, 1500]), i // 7 % 5000) for i in range(200_000)]
-    data = spark.createDataFrame(pd.DataFrame(rows, columns=["key", "seq", "ms", "value"])).select(
+    return rows, spark.createDataFrame(pd.DataFrame(rows, columns=["key", "seq", "ms", "value"])).select(
         "key", "seq", F.timestamp_millis("ms").alias("ts"), F.col("value").cast("int"))
+
+
+def test_rising_alert_of_a_key_without_a_pause(spark):
+    rows, data = _without_a_pause(spark)
     got = _alerts(rising_alert(data, "key", "seq", "ts", "value", "1 second"))
     assert got == sorted(rising_alert_model(rows, 1000))
+
+
+def test_throttled_mean_of_a_key_without_a_pause(spark):
+    rows, data = _without_a_pause(spark)
+    expected = sorted((k, n, d, round(m, 9)) for k, n, d, m in throttled_mean_model(rows, 1000))
+    assert _reports(throttled_mean(data, "key", "seq", "ts", "value", "1 second")) == expected
+
+
+def test_throttled_mean_across_stretches(spark):
+    """A period of 3 ms makes stretches of 3 s; keys skip some of them, one key is null, one has no time."""
+    rnd = random.Random(8)
+    rows, t = [], {None: 0, 1: -9000, 2: 2999}
+    for seq in range(6000):
+        k = rnd.choice([None, 1, 1, 2])
+        t[k] += rnd.choice([0, 1, 2, 3, 4, 5, 7, 3000 if rnd.random() < 0.02 else 1])
+        rows.append((k, seq, t[k], rnd.randint(-5, 5)))
+    data = _df(spark, rows).unionByName(spark.createDataFrame([(3, 1, None, 4)], SCHEMA))
+    got = throttled_mean(data, "key", "seq", "ts", "value", "3 milliseconds").select(
+        "key", "report_no", F.unix_millis("report_ts"), "mean_value").collect()
+    key = lambda r: (r[0] is None, r[0] or 0, r[1])
+    assert sorted(map(tuple, got), key=key) == sorted(throttled_mean_model(rows, 3), key=key)
+
+
+def test_throttled_mean_of_no_rows(spark):
+    assert throttled_mean(_df(spark, []), "key", "seq", "ts", "value").collect() == []
