@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs of :mod:`eventide.plans.shopping` and the scoreboard."""
+"""Reference SQL (DuckDB dialect) for the jobs of :mod:`eventide.plans.shopping` and of the streams about items and carts."""
 
 from eventide.plans.behavior_sql import BEHAVIOR_ROWS_SQL
 
@@ -34,3 +34,12 @@ SELECT to_timestamp(secs // 86400 * 86400) AS day_start, item_id,
        count(*) FILTER (behavior = 'fav') AS favs, count(*) FILTER (behavior = 'buy') AS buys, count(DISTINCT user_id) AS visitors
 FROM ({BEHAVIOR_ROWS_SQL}) WHERE behavior IN ('pv', 'cart', 'fav', 'buy') GROUP BY 1, 2
 """
+
+ABANDONED_CART_REMINDERS_SQL = """
+SELECT DISTINCT user_id, ts AS cart_ts, ts + INTERVAL 1 HOUR AS due_ts
+FROM user_actions c
+WHERE event_type = 'cart' AND ts IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM user_actions o
+    WHERE o.user_id = c.user_id AND o.ts <= c.ts + INTERVAL 1 HOUR
+      AND ((o.event_type = 'order' AND o.ts >= c.ts) OR (o.event_type = 'cart' AND o.ts > c.ts)))
+"""

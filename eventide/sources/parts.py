@@ -62,6 +62,10 @@ class PartedTable:
         """The numbers of the parts that ``rows`` belong to."""
         return sorted(r[0] for r in rows.select(self.part.cast("bigint")).distinct().collect())
 
+    def parts(self) -> list[int]:
+        """The numbers of the parts that are stored."""
+        return sorted(self._folders(LATEST))
+
     def latest(self) -> int:
         """The latest version, or -1."""
         return max((v for versions in self._folders(LATEST).values() for v, _ in versions), default=-1)

@@ -19,7 +19,7 @@ from eventide.plans import (
     shopping_sql,
     text,
 )
-from eventide.streaming import results
+from eventide.streaming import reminders, results
 from tests.compare import assert_same_rows, duckdb_result
 
 CASES = [
@@ -78,6 +78,7 @@ CASES = [
     (shopping.bought_together, shopping_sql.BOUGHT_TOGETHER_SQL, ["behavior_log"], ()),
     (shopping.purchase_funnel, shopping_sql.PURCHASE_FUNNEL_SQL, ["behavior_log"], ()),
     (shopping.visitor_retention, shopping_sql.VISITOR_RETENTION_SQL, ["behavior_log"], ("share",)),
+    (reminders.abandoned_cart_reminders, shopping_sql.ABANDONED_CART_REMINDERS_SQL, ["user_actions"], ()),
     (results.item_day_scoreboard, shopping_sql.ITEM_DAY_SCOREBOARD_SQL, ["behavior_log"], ()),
     (results.topic_decode, behavior_sql.TOPIC_DECODE_SQL, ["topic_messages"], ()),
     (results.hot_items_from_topic, behavior_sql.HOT_ITEMS_FROM_TOPIC_SQL, ["topic_messages"], ()),
