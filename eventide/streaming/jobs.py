@@ -17,6 +17,7 @@ from eventide.functions.time import duration_ms
 from eventide.operators.lateness import event_time
 from eventide.session import work_dir
 from eventide.sources.key_time import decode_key_time_lines
+from eventide.sources.parts import PartedTable
 from eventide.sources.tables import read_stream_table
 from eventide.streaming.runner import (
     committed_attempts,
@@ -28,6 +29,8 @@ from eventide.streaming.runner import (
     write_once,
 )
 
+HOUR_MS = 3_600_000
+
 
 def _paths(spark: SparkSession, job: str, work: str | None) -> tuple[str, str]:
     base = work or work_dir(spark, job)
@@ -101,8 +104,11 @@ def keyed_window_count_stream(spark: SparkSession, data_dir: str, work: str | No
 # --- clicks on the job's own clock ---------------------------------------------------------
 
 def live_arrival_writer(spark: SparkSession, data_dir: str, sink: str, size: str = "5 seconds"):
-    """Clicks per user per window of the time each row reaches the job."""
-    visits = read_stream_table(spark, data_dir, "url_visits").withColumn("seen_at", F.current_timestamp())
+    """Clicks per user per window of the time each row reaches the job.
+
+    The watermark lets Spark forget closed windows; its minute allows for a clock set back.
+    """
+    visits = read_stream_table(spark, data_dir, "url_visits").withColumn("seen_at", F.current_timestamp()).withWatermark("seen_at", "1 minute")
     counts = (visits.groupBy("user", F.window("seen_at", f"{duration_ms(size)} milliseconds").alias("w"))
               .agg(F.count(F.lit(1)).alias("clicks"))
               .select("user", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "clicks"))
@@ -270,24 +276,28 @@ def allowed_lateness_writer(spark: SparkSession, data_dir: str, sink: str, size:
     micro-batches minus the delay minus 1 ms. On-time rows are counted quietly;
     a window whose end the watermark has passed fires once with its count; each
     row within the grace period then emits the revised count; later rows go to a
-    side output. Window counts are kept as a changelog table (``windows``).
+    side output. Window counts are kept in parts of an hour; a micro-batch only reads those
+    with windows that were open or within grace when it began.
     """
     size_ms, g, d = duration_ms(size), duration_ms(grace), duration_ms(delay)
+    windows = _lateness_windows(spark, sink)
     lines = read_stream_table(spark, data_dir, "keyed_lines", max_files_per_trigger)
     parsed, _ = decode_key_time_lines(lines, keep=["seq"])
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        progress = read_epochs(spark, f"{sink}/progress", "max_ms bigint")
-        before = progress.where(F.col("epoch") < epoch_id).agg(F.max("max_ms")).first()[0]
+        progress = read_epochs(spark, f"{sink}/progress", "max_ms bigint").where(F.col("epoch") < epoch_id)
+        before, earlier = progress.agg(F.max("max_ms"), F.max(F.when(F.col("epoch") < epoch_id - 1, F.col("max_ms")))).first()
         wm = None if before is None else before - d - 1
+        # Windows that end before this were final when the last micro-batch had run.
+        final = None if earlier is None else min(earlier, before - g) - d - 1
         t = F.unix_millis("ts")
         rows = batch.withColumn("_ws", t - F.pmod(t, F.lit(size_ms)))
         close = F.col("_ws") + F.lit(size_ms - 1)
         wm_col = F.lit(wm).cast("bigint")
         rows = rows.withColumn("_class", F.when(wm_col.isNull() | (wm_col < close), F.lit(0))
                                .when(wm_col < close + F.lit(g), F.lit(1)).otherwise(F.lit(2))).persist()
-        state = latest_per_key(read_epochs(spark, f"{sink}/windows", WINDOW_STATE_SCHEMA).where(
-            F.col("epoch") < epoch_id), ["key", "window_start"]).withColumn("_ws", F.unix_millis("window_start"))
+        parts = None if final is None else [p for p in windows.parts() if (p + 1) * HOUR_MS + size_ms > final]
+        state = _latest_windows(windows.read(parts, before=epoch_id)).withColumn("_ws", F.unix_millis("window_start"))
         counts = rows.where(F.col("_class") < 2).groupBy("key", "_ws").agg(
             F.sum((F.col("_class") == 0).cast("bigint")).alias("_new_on_time"))
         grace_rows = rows.where(F.col("_class") == 1).withColumn(
@@ -320,7 +330,7 @@ def allowed_lateness_writer(spark: SparkSession, data_dir: str, sink: str, size:
             (F.col("_c0") + F.coalesce("_g", F.lit(0))).alias("cnt"),
             (F.when(F.col("_e0") > 0, F.col("_e0")).when(closed & (F.col("_c0") > 0), 1).otherwise(0)
              + F.coalesce("_g", F.lit(0))).cast("int").alias("emits"))
-        write_once(new_state, f"{sink}/windows/epoch={epoch_id}")
+        windows.write(new_state, epoch_id)
         write_once(rows.where(F.col("_class") == 2).select("seq", "key", "ts"), f"{sink}/too_late/epoch={epoch_id}")
         write_once(batch.agg(F.max(F.unix_millis("ts")).alias("max_ms")), f"{sink}/progress/epoch={epoch_id}")
         rows.unpersist()
@@ -328,13 +338,23 @@ def allowed_lateness_writer(spark: SparkSession, data_dir: str, sink: str, size:
     return parsed.writeStream.outputMode("append").foreachBatch(write)
 
 
+def _lateness_windows(spark: SparkSession, sink: str) -> PartedTable:
+    """Every state that a window has had, in parts of an hour."""
+    return PartedTable(spark, f"{sink}/windows", WINDOW_STATE_SCHEMA, F.floor(F.unix_millis("window_start") / HOUR_MS), appends=True)
+
+
+def _latest_windows(states: DataFrame) -> DataFrame:
+    """The latest state of each window; its numbers only grow."""
+    return states.groupBy("key", "window_start", "window_end").agg(F.max("cnt").alias("cnt"), F.max("emits").alias("emits"))
+
+
 def read_allowed_lateness(spark: SparkSession, sink: str, finished: bool = True) -> DataFrame:
     """Emissions so far; with ``finished``, windows the watermark never passed fire once
     with their count, as the end of input fires everything pending."""
     out = read_epochs(spark, f"{sink}/emissions", EMISSION_SCHEMA).drop("epoch")
     if not finished:
         return out
-    state = latest_per_key(read_epochs(spark, f"{sink}/windows", WINDOW_STATE_SCHEMA), ["key", "window_start"])
+    state = _latest_windows(_lateness_windows(spark, sink).read())
     pending = state.where((F.col("emits") == 0) & (F.col("cnt") > 0)).select(
         "key", "window_start", "window_end", F.lit(1).alias("emit_no"), "cnt", F.lit(True).alias("is_first"))
     return out.unionByName(pending)

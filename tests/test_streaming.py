@@ -294,7 +294,11 @@ def test_one_to_one_table_stream_restarts_in_many_batches(spark, sf001, fresh_di
     _same(jobs.read_one_to_one_table(spark, f"{work}/sink"), orders.order_payment_reconcile_one_to_one(spark, sf001))
 
 
-def test_allowed_lateness_stream_one_row_per_batch_equals_batch(spark, fresh_dirs):
+@pytest.mark.parametrize("secs", [
+    [1, 2, 10, 1, 15, 1, 3, 21],
+    [3599, 3601, 3607, 3598, 7300, 7302, 7299, 20000, 19996, 3],  # over several hours
+])
+def test_allowed_lateness_stream_one_row_per_batch_equals_batch(spark, fresh_dirs, secs):
     import datetime as dt
 
     import pyarrow as pa
@@ -304,7 +308,6 @@ def test_allowed_lateness_stream_one_row_per_batch_equals_batch(spark, fresh_dir
     data, work = fresh_dirs
     table_dir = os.path.join(data, "keyed_lines.parquet")
     os.makedirs(table_dir)
-    secs = [1, 2, 10, 1, 15, 1, 3, 21]
     for i, s in enumerate(secs):
         pq.write_table(pa.table({"seq": pa.array([i], pa.int64()), "line": [f"k {s}"]}),
                        os.path.join(table_dir, f"part-{i:03d}.parquet"))
