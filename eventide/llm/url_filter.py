@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.common import text_or_empty
+from eventide.llm.common import free_name, text_or_empty
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 URL_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -112,14 +112,15 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], url: str = "url", def
         return pd.Series(np.where(fits.any(axis=1), fits.argmax(axis=1), -1))
 
     address = text_or_empty(url)
-    parts = pages.select("*", F.translate(F.regexp_extract(address, URL_PARTS, 1), UPPER, LOWER).alias("__host"),
-                         F.regexp_extract(address, URL_PARTS, 2).alias("__path"))
-    at = longest(F.concat(F.lit("."), "__host", "__path")) if ranked else F.lit(-1)
-    judged = parts.withColumn("__rule", at)
+    host, path, best = (free_name(pages, name) for name in ("__host", "__path", "__rule"))
+    parts = pages.select("*", F.translate(F.regexp_extract(address, URL_PARTS, 1), UPPER, LOWER).alias(host),
+                         F.regexp_extract(address, URL_PARTS, 2).alias(path))
+    at = longest(F.concat(F.lit("."), host, path)) if ranked else F.lit(-1)
+    judged = parts.withColumn(best, at)
     texts, verdicts = F.array(*[F.lit(r.text) for r in ranked]), F.array(*[F.lit(r.verdict) for r in ranked])
-    known = F.col("__rule") >= 0
-    rule, verdict = ((F.when(known, F.get(a, F.col("__rule"))) for a in (texts, verdicts)) if ranked
+    known = F.col(best) >= 0
+    rule, verdict = ((F.when(known, F.get(a, F.col(best))) for a in (texts, verdicts)) if ranked
                      else (F.lit(None).cast("string"),) * 2)
     kept = [F.col(f"`{c}`") for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")]
-    return judged.select(*kept, F.col("__host").alias("host"), F.col("__path").alias("path"), rule.alias("rule"),
+    return judged.select(*kept, F.col(host).alias("host"), F.col(path).alias("path"), rule.alias("rule"),
                          F.coalesce(verdict, F.lit(default)).alias("verdict"))

@@ -54,6 +54,14 @@ def test_url_rules_equal_a_direct_test(spark):
         assert (row.host, row.path, row.rule, row.verdict) == (host, path, best and best.text, best.verdict if best else "allow")
 
 
+def test_urls_beside_columns_of_any_name_and_without_rows(spark):
+    pages = spark.createDataFrame([("http://example.com/en/", 1, 2, 3, 4)], "url string, __host int, __PATH int, __rule int, host int")
+    judged = url_filter.judge_urls(pages, jobs.URL_RULES)
+    assert judged.columns == ["url", "__host", "__PATH", "__rule", "host", "path", "rule", "verdict"]
+    assert tuple(judged.first()) == ("http://example.com/en/", 1, 2, 3, "example.com", "/en/", "example.com/en/", "block")
+    assert url_filter.judge_urls(pages.limit(0), jobs.URL_RULES).collect() == []
+
+
 def test_globs_over_several_words():
     globs = ["*." + "a" * 70 + "/?b**", "x*y", "**end", "a/*/c"]
     fits = url_filter.GlobAutomaton(globs).matches(["q." + "a" * 70 + "/zb/1", "x12y", "x/y", "an/end", "a/b/c", "a/b/b/c", ""])
