@@ -8,8 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.pairs import shared_pairs
-from eventide.operators.ranking import top_n
+from eventide.operators.pairs import most_shared
 from eventide.plans.behavior import behavior_rows
 from eventide.sources.behavior import page_views
 
@@ -22,10 +21,7 @@ def bought_together(spark: SparkSession, data_dir: str, min_buyers: int = 2, n:
     Pairs with under ``min_buyers`` shared buyers are left out; ties go by item id.
     """
     buys = behavior_rows(spark, data_dir).where(F.col("behavior") == "buy")
-    pairs = shared_pairs(buys, "user_id", "item_id", min_buyers, "buyers")
-    both_ways = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("item_id"), F.col("b").alias("other_item_id")),
-                                               F.struct(F.col("b").alias("item_id"), F.col("a").alias("other_item_id")))).alias("p"), "buyers")
-    ranked = top_n(both_ways.select("p.*", "buyers"), ["item_id"], [F.col("buyers").desc(), F.col("other_item_id")], n)
+    ranked = most_shared(buys, "user_id", "item_id", n, min_buyers, "buyers").withColumnRenamed("other", "other_item_id")
     return ranked.select("item_id", "rank", "other_item_id", "buyers")
 
 

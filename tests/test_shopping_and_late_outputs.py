@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from eventide.operators.pairs import shared_pairs
+from eventide.operators.pairs import most_shared, shared_pairs
 from eventide.operators.transforms import redistribute
 from eventide.plans import keyed_lines, kv
 
@@ -33,6 +33,29 @@ def test_pairs_of_a_buyer_of_twenty_thousand_items(spark):
     assert shared_pairs(rows, "u", "i").count() == len(shared) * (len(shared) - 1) // 2
 
 
+@pytest.mark.parametrize("largest", [0, 2, 12])
+@pytest.mark.parametrize("least", [1, 2, 3])
+def test_most_shared_values_equal_ranked_combinations(spark, largest, least):
+    draw = random.Random(5)
+    baskets = {f"u{u}": {f"i{draw.randrange(40)}" for _ in range(draw.choice([1, 2, 5, 30]))} for u in range(25)} | {"": {"", "i1", "i2"}}
+    rows = [(u, i) for u, items in baskets.items() for i in items] * 2 + [(None, "i1"), ("u1", None)]
+    got = most_shared(spark.createDataFrame(rows, "u string, i string"), "u", "i", 5, least, "n", largest).collect()
+    shared = Counter((a, b) for items in baskets.values() for a in items for b in items if a != b)
+    want = set()
+    for item in {a for a, _ in shared}:
+        others = sorted((-n, b) for (a, b), n in shared.items() if a == item and n >= least)
+        want |= {(item, rank, b, -n) for rank, (n, b) in enumerate(others[:5], 1)}
+    assert sorted((r.i, r.rank, r.other, r.n) for r in got) == sorted(want)
+
+
+def test_most_shared_values_of_buyers_of_a_hundred_thousand_items(spark):
+    # Paired with each other, these items would make five billion pairs.
+    rows = spark.range(100_000).selectExpr("explode(array('x', 'y')) u", "id i")
+    got = most_shared(rows, "u", "i", 2)
+    assert got.count() == 200_000
+    assert {(r.other, r.groups) for r in got.where("i = 77777").collect()} == {(0, 2), (1, 2)}
+
+
 def write(folder, name: str, columns: dict) -> None:
     pq.write_table(pa.table(columns), folder / f"{name}.parquet")
 
