@@ -8,7 +8,9 @@ never one row at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections import namedtuple
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
 from typing import Any
 
 import pandas as pd
@@ -152,13 +154,34 @@ def mergeable_fold(df: DataFrame, key: str, fn_schema: str, state_schema: str,
     return apply_sorted_groups(merged, [key], [], lambda g: finish(merge(g)), fn_schema)
 
 
-def window_apply(df: DataFrame, key: str, ts: str, size: str, fn: Callable[[pd.DataFrame], pd.DataFrame],
+def window_apply(df: DataFrame, key: str, ts: str, size: str, fn: Callable[[Any, Any, Any, list[tuple]], Iterable[tuple]],
                  schema: str, order: list[str] | None = None) -> DataFrame:
-    """Call ``fn`` with all rows of each (key, tumbling window), sorted by ``order``.
+    """Call ``fn(key, window_start, window_end, rows)`` for each (key, tumbling window).
 
-    Rows carry window_start and window_end. A window's rows are held together
-    by definition, so the window size bounds a group.
+    ``rows`` holds all rows of the window, sorted by ``order``, as named tuples of the columns of
+    ``df``; missing values are None. ``fn`` gives any number of output rows as tuples in the order of
+    ``schema``. Most windows hold few rows, so they come as plain tuples, which cost far less per
+    call than a frame each. A window's rows are held together by definition, so the window
+    size bounds a group.
     """
     w = F.window(F.col(ts), size)
-    rows = df.withColumn("window_start", w.start).withColumn("window_end", w.end)
-    return apply_sorted_groups(rows, [key, "window_start"], order or [ts], fn, schema)
+    rows = df.withColumn("_start", w.start).withColumn("_end", w.end)
+    columns, fields = df.columns, df.sparkSession.createDataFrame([], schema).schema
+    at = columns.index(key)
+
+    def each_window(frame: pd.DataFrame) -> pd.DataFrame:
+        row = namedtuple("Row", columns, rename=True)
+        starts, ends = _values(frame["_start"]), _values(frame["_end"])
+        tuples = map(row._make, zip(*[_values(frame[c]) for c in columns], strict=True))
+        out: list[tuple] = []
+        for (k, start, end), group in groupby(zip(tuples, starts, ends, strict=True), lambda r: (r[0][at], r[1], r[2])):
+            out.extend(fn(k, start, end, [r[0] for r in group]))
+        made = zip(*out, strict=True) if out else [()] * len(fields)
+        return pd.DataFrame({f.name: pd.Series(values, dtype=object) for f, values in zip(fields, made, strict=True)})
+
+    return apply_sorted_frames(rows, [key, "_start"], order or [ts], each_window, schema)
+
+
+def _values(column: pd.Series) -> list:
+    """The values of a column as Python objects, None where they are missing."""
+    return column.astype(object).where(column.notna(), None).tolist()

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import sys
 import unicodedata
+from datetime import datetime
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -92,14 +93,9 @@ def custom_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
                           _accumulate, _merge, _finish)
 
 
-def _window_summary(rows: pd.DataFrame) -> pd.DataFrame:
-    urls = rows["url"].dropna()
-    ordered = rows.sort_values("seq")
-    return pd.DataFrame({
-        "user": [rows["user"].iloc[0]], "window_start": [rows["window_start"].iloc[0]],
-        "window_end": [rows["window_end"].iloc[0]], "clicks": [len(rows)],
-        "distinct_urls": [urls.nunique()], "first_url": [ordered["url"].iloc[0]],
-    })
+def _window_summary(user: str, start: datetime, end: datetime, clicks: list[tuple]) -> list[tuple]:
+    urls = {click.url for click in clicks} - {None}
+    return [(user, start, end, len(clicks), len(urls), clicks[0].url)]
 
 
 def window_apply(spark: SparkSession, data_dir: str, size: str = "1 minute") -> DataFrame:

@@ -161,6 +161,21 @@ def test_window_apply_matches_sql(spark, sf001):
     assert_same_rows(functions.window_apply(spark, sf001), duckdb_result(sql, sf001, ["url_visits"]))
 
 
+def test_window_functions_get_bounds_and_all_rows_as_tuples(spark):
+    from eventide.operators.udf import window_apply
+
+    def joined(key, start, end, rows):
+        assert isinstance(rows, list) and all(isinstance(r, tuple) for r in rows)
+        text = ",".join(f"{r.v}" for r in rows)
+        return [] if key == "none" else [(key, int((end - start).total_seconds()), text)] * (2 if key == "twice" else 1)
+
+    rows = spark.createDataFrame([("a", 5, "y"), ("a", 3, None), ("a", 65, "z"), (None, 1, "n"), (None, 2, "m"), ("none", 1, "q"), ("twice", 1, "t")],
+                                 "k string, s long, v string").selectExpr("k", "timestamp_seconds(s) ts", "v")
+    got = window_apply(rows, "k", "ts", "1 minute", joined, "k string, seconds long, text string").collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [
+        ("a", 60, "None,y"), ("a", 60, "z"), (None, 60, "n,m"), ("twice", 60, "t"), ("twice", 60, "t")]))
+
+
 def test_sorted_groups_cross_batches_and_null_keys(spark):
     from eventide.operators.udf import apply_sorted_groups
 
