@@ -18,6 +18,7 @@ from eventide.operators.transforms import conditional_fanout, random_partition,
 from eventide.operators.windows import sliding_counts, tumbling_distinct
 from eventide.session import session_time_zone, work_dir
 from eventide.sources.behavior import behavior_outcomes, decode_behavior_lines, page_views, parse_behavior
+from eventide.sources.sinks import write_split
 from eventide.sources.tables import read_table
 
 HOUR = "1 hour"
@@ -157,5 +158,5 @@ def redistribute_at_random(spark: SparkSession, data_dir: str, n: int = 8, out:
     """Write the parsed rows to n partitions drawn at random, ``<out>/partition_no=<i>``: hot users are spread too."""
     rows = random_partition(behavior_rows(spark, data_dir).select(*PARSED_COLUMNS), n, "line_no")
     out = out or work_dir(spark, "behavior_at_random")
-    rows.write.partitionBy("partition_no").parquet(out)
+    write_split(rows, "partition_no", out)
     return spark.read.schema(f"{PARSED_SCHEMA}, partition_no int").parquet(out)

@@ -197,3 +197,23 @@ def to_console(df: DataFrame, label: str, rows: int | None = None):
     for row in (df.limit(rows) if rows else df).toLocalIterator():  # a partition at a time
         print(*row, sep="\t")
     return None
+
+
+#: Files that a task of :func:`write_split` fills at once, and the bytes each buffers before it writes them out.
+OPEN_FILES = 16
+BUFFER = 32 * 1024 * 1024
+
+
+def write_split(df: DataFrame, column: str, out: str) -> None:
+    """Write each value of ``column`` to its own new folder ``<out>/<column>=<value>``, for columns of few values.
+
+    Spark sorts each task's rows by such a column first, which holds them in memory. Here a task
+    keeps a file open for each of the first ``OPEN_FILES`` values and sorts only the rows of further ones.
+    """
+    conf, name = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(name)
+    conf.set(name, str(OPEN_FILES))
+    try:
+        df.write.partitionBy(column).option("parquet.block.size", BUFFER).parquet(out)
+    finally:
+        conf.set(name, before)
