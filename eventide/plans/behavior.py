@@ -50,7 +50,7 @@ def ingest_behavior_log(spark: SparkSession, data_dir: str, out: str | None = No
     """Write decoded and quarantined behaviour lines as one table; returns its path."""
     out = out or work_dir(spark, "behavior_ingest")
     rows = behavior_outcomes(read_table(spark, data_dir, "behavior_log"), keep=["line_no"])
-    rows.write.mode("errorifexists").partitionBy("outcome").parquet(out)
+    write_split(rows, "outcome", out)
     return out
 
 
@@ -141,7 +141,7 @@ def route_behavior_outputs(spark: SparkSession, data_dir: str, out: str | None =
     rows = behavior_rows(spark, data_dir)
     routed = route_outputs(rows, "behavior", main_value="pv", side_values=SIDE_OUTPUTS)
     out = out or work_dir(spark, "behavior_outputs")
-    routed.select("line_no", "behavior", "output").write.partitionBy("output").parquet(out)
+    write_split(routed.select("line_no", "behavior", "output"), "output", out)
     return spark.read.schema("line_no bigint, behavior string, output string").parquet(out)
 
 

@@ -14,6 +14,7 @@ from eventide.operators import lateness
 from eventide.operators.windows import tumbling_counts
 from eventide.session import work_dir
 from eventide.sources.key_time import decode_key_time_lines, parse_key_time
+from eventide.sources.sinks import write_split
 from eventide.sources.tables import read_table
 
 WINDOW = "5 seconds"
@@ -39,7 +40,7 @@ def late_rows(spark: SparkSession, data_dir: str, out: str | None = None) -> Dat
     """Every row flagged late or not; late rows are also a side output, ``<out>/is_late=true``."""
     rows = lateness.flag_late(lateness.with_watermark_column(key_time_rows(spark, data_dir), "seq", "ts"))
     out = out or work_dir(spark, "late_rows")
-    rows.select("seq", "key", "ts", "watermark", "is_late").write.partitionBy("is_late").parquet(out)
+    write_split(rows.select("seq", "key", "ts", "watermark", "is_late"), "is_late", out)
     return spark.read.schema("seq bigint, key string, ts timestamp, watermark timestamp, is_late boolean").parquet(out)
 
 
@@ -48,7 +49,7 @@ def classified_lines(spark: SparkSession, data_dir: str, out: str, grace=0) -> D
     rows = lateness.with_watermark_column(key_time_rows(spark, data_dir), "seq", "ts")
     columns = ["seq", "key", "ts", "window_start", "window_end", "watermark", "lateness"]
     rows = lateness.classify_lateness(lateness.with_window(rows, "ts", WINDOW), grace).select(*columns)
-    rows.write.partitionBy("lateness").parquet(out)
+    write_split(rows, "lateness", out)
     return spark.read.schema(rows.schema).parquet(out)
 
 

@@ -24,7 +24,7 @@ spark.stop()
 """
 
 
-@pytest.mark.parametrize("job", ["redistribute_at_random"])
+@pytest.mark.parametrize("job", ["redistribute_at_random", "parse_behavior_log", "route_behavior_outputs"])
 def test_tasks_write_folders_without_sorting(sf0001, tmp_path, job):
     (tmp_path / "log").mkdir()
     path = os.pathsep.join(filter(None, [os.path.dirname(os.path.dirname(__file__)), os.environ.get("PYTHONPATH")]))
