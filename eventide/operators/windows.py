@@ -98,6 +98,33 @@ def sliding_counts(df: DataFrame, keys: list[str], ts: str, size, slide,
     return windows_from_panes(pane_counts(df, keys, ts, slide), keys, size, slide, count_name)
 
 
+def leading_panes(panes: DataFrame, key: str, size, slide, n: int) -> DataFrame:
+    """Pane counts without those of keys that can't be among a sliding window's ``n`` highest counts.
+
+    If ``n`` keys have at least ``c`` rows in one pane, each window with that pane has ``n`` keys with at
+    least ``c`` rows. A key's pane is left out when all windows with it have such a ``c`` above the
+    key's rows in all of them together. Counts that can rank, ties included, stay complete.
+    """
+    slide_ms = duration_ms(slide)
+    reach = duration_ms(size) - slide_ms
+    panes = panes.repartition(int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    downwards = Window.partitionBy("_pane").orderBy(F.col("_n").desc())
+    sizes = panes.groupBy("_pane", "_n").agg(F.count("*").alias("_keys")).withColumn("_as_many", F.sum("_keys").over(downwards))
+    surely = sizes.groupBy("_pane").agg(F.coalesce(F.max(F.when(F.col("_as_many") >= n, F.col("_n"))), F.lit(0)).alias("_least"))
+    steps = F.explode(F.sequence(F.lit(0), F.lit(reach), F.lit(slide_ms)))
+    per_window = surely.select("_least", "_pane", steps.alias("_k")).groupBy((F.col("_pane") - F.col("_k")).alias("_start")).agg(F.max("_least").alias("_least"))
+    per_pane = per_window.select("_least", "_start", steps.alias("_k")).groupBy((F.col("_start") + F.col("_k")).alias("_pane")).agg(F.min("_least").alias("_least"))
+    around = F.sum("_n").over(Window.partitionBy(key).orderBy("_pane").rangeBetween(-reach, reach))
+    bounded = panes.withColumn("_around", around).join(F.broadcast(per_pane.where("_least > 1")), "_pane", "left")
+    return bounded.where(F.col("_least").isNull() | (F.col("_around") >= F.col("_least"))).select(key, "_pane", "_n")
+
+
+def leading_sliding_counts(df: DataFrame, key: str, ts: str, size, slide, n: int, count_name: str = "cnt") -> DataFrame:
+    """:func:`sliding_counts` for ranking: each window's ``n`` highest counts are there, most lower ones are not."""
+    panes = leading_panes(pane_counts(df, [key], ts, slide), key, size, slide, n)
+    return windows_from_panes(panes, [key], size, slide, count_name)
+
+
 def window_of(ts: str | Column, size) -> Column:
     """The tumbling window struct ``{start, end}`` of ``size`` holding ``ts``."""
     col = F.col(ts) if isinstance(ts, str) else ts

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eventide.functions.report import ranked_report
 from eventide.operators.ranking import top_n_per_window
 from eventide.operators.transforms import conditional_fanout, random_partition, redistribute, route_outputs
-from eventide.operators.windows import sliding_counts, tumbling_distinct
+from eventide.operators.windows import leading_sliding_counts, sliding_counts, tumbling_distinct
 from eventide.session import session_time_zone, work_dir
 from eventide.sources.behavior import behavior_outcomes, decode_behavior_lines, page_views, parse_behavior
 from eventide.sources.sinks import write_split
@@ -70,14 +70,14 @@ def item_view_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_items_from_log(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """The n most-viewed items in every 1 h window sliding by 5 min (ties by item id)."""
     views = page_views(behavior_rows(spark, data_dir))
-    counts = sliding_counts(views, ["item_id"], "ts", HOUR, FIVE_MINUTES, "views")
+    counts = leading_sliding_counts(views, "item_id", "ts", HOUR, FIVE_MINUTES, n, "views")
     return top_n_per_window(counts, "item_id", "views", n)
 
 
 def hot_users_from_log(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """The n users with most page views in every 1 h window sliding by 5 min."""
     views = page_views(behavior_rows(spark, data_dir))
-    counts = sliding_counts(views, ["user_id"], "ts", HOUR, FIVE_MINUTES, "views")
+    counts = leading_sliding_counts(views, "user_id", "ts", HOUR, FIVE_MINUTES, n, "views")
     return top_n_per_window(counts, "user_id", "views", n)
 
 
