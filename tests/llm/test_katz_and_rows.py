@@ -8,12 +8,14 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from eventide.llm import exact_dedup, simhash, surrogates
 from eventide.llm.katz import LARGE, discounts, katz_scores
+from eventide.session import checkpoint_root
 
 
 def plain_katz(texts: list[str], learn: list[bool], order: int):
@@ -73,6 +75,23 @@ def test_scores_equal_a_plain_backoff_model(spark, order):
         assert abs(got[i].base_score - base) < 1e-9 * max(1, abs(base))
 
 
+def test_stored_tables_stay_small_beside_the_texts(spark):
+    draw = random.Random(3)
+    texts = [" ".join(f"word{int(draw.paretovariate(0.6)) % 40_000}" for _ in range(300)) for _ in range(1200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    root = Path(checkpoint_root(spark).removeprefix("file:")) / "eventide"
+    before = set(root.glob("katz-*/*"))
+    assert katz_scores(docs, F.col("doc_id") % 5 != 1, order=3).count() == len(texts)
+    size = sum(f.stat().st_size for folder in set(root.glob("katz-*/*")) - before for f in folder.glob("*.parquet"))
+    assert 0 < size < 0.3 * sum(map(len, texts))
+
+
+def test_texts_are_scored_when_none_is_learned(spark):
+    docs = spark.createDataFrame([(1, "one two three"), (2, "one two"), (3, None)], "doc_id long, text string").repartition(2)
+    rows = katz_scores(docs, F.lit(False), order=3).collect()
+    assert sorted((r.doc_id, r.n_tokens, r.n_known, r.train_tokens, r.score) for r in rows) == [(1, 4, 0, 0, 0.0), (2, 3, 0, 0, 0.0), (3, 1, 0, 0, 0.0)]
+
+
 def test_no_text_is_lost_when_files_are_cut_differently(spark, tmp_path):
     path, setting = str(tmp_path / "docs"), "spark.sql.files.minPartitionNum"
     texts = [f"{i} " + " ".join(str(hash((i, j)) % 9973) for j in range(12)) for i in range(400)]
