@@ -4,8 +4,12 @@ redistribution and union. None of them shuffles except ``redistribute``.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +17,9 @@ from eventide.session import checkpoint_root
 
 from eventide.functions.text import tokens
 
+#: Size of the rows that a task packs at a time when it moves them.
+PACKED_BYTES = 16_000_000
+
 
 def project_map(df: DataFrame, **exprs: Column) -> DataFrame:
     """One row out per row in: keep the columns and add/replace the given expressions."""
@@ -63,10 +70,12 @@ def redistribute(df: DataFrame, n: int, key: str | list[str] | None = None) -> D
     Without a key the rows are numbered across all partitions and dealt out in turn, so
     sizes differ by one row at most. The numbered rows are checkpointed, so that lost
     executors can't change them. Hashing keeps equal keys in one partition by
-    definition, so a hot key makes one large partition.
+    definition, so a hot key makes one large partition. Rows travel packed, as one task
+    reads all rows of a partition.
     """
     if key is not None:
-        return df.repartition(n, *([key] if isinstance(key, str) else list(key)))
+        keys = [key] if isinstance(key, str) else list(key)
+        return _move_packed(df, F.pmod(F.hash(*keys), F.lit(n)), n)
     part, nth, before = "_part", "_nth", "_before"
     numbered = df.withColumns({part: F.spark_partition_id(), nth: F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)})
     checkpoint_root(df.sparkSession)
@@ -76,8 +85,47 @@ def redistribute(df: DataFrame, n: int, key: str | list[str] | None = None) -> D
         offsets.append((row[part], earlier))
         earlier += row["count"]
     starts = df.sparkSession.createDataFrame(offsets, f"{part} int, {before} bigint")
-    dealt = numbered.join(F.broadcast(starts), part).withColumn(nth, ((F.col(before) + F.col(nth)) % n).cast("int"))
-    return dealt.repartitionById(n, F.col(nth)).drop(part, nth, before)
+    dealt = numbered.join(F.broadcast(starts), part)
+    return _move_packed(dealt, (F.col(before) + F.col(nth)) % n, n, df.columns)
+
+
+def _move_packed(df: DataFrame, to: Column, n: int, columns: list[str] | None = None) -> DataFrame:
+    """Move each row to partition ``to`` of n, with many rows compressed column by column into one."""
+    rows = df.select(F.struct(*(columns or df.columns)).alias("row"), to.cast("int").alias("to"))
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(b.nbytes for b in held) >= PACKED_BYTES:
+                yield packed(held)
+                held = []
+        if held:
+            yield packed(held)
+
+    def packed(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(held)
+        numbers = table["to"].to_numpy()
+        order = np.argsort(numbers, kind="stable")
+        numbers, table = numbers[order], table.select(["row"]).take(pa.array(order))
+        cuts = np.flatnonzero(np.diff(numbers, prepend=-1))
+        parts = [_to_bytes(table.slice(a, b - a)) for a, b in zip(cuts, [*cuts[1:], len(numbers)], strict=True)]
+        return pa.record_batch({"to": pa.array(numbers[cuts], pa.int32()), "rows": pa.array(parts, pa.binary())})
+
+    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for data in batch["rows"]:
+                yield from pq.ParquetFile(pa.BufferReader(data.as_buffer())).iter_batches(10_000)
+
+    moved = rows.mapInArrow(pack, "to int, rows binary").repartitionById(n, F.col("to"))
+    return moved.mapInArrow(unpack, rows.select("row").schema).select("row.*")
+
+
+def _to_bytes(table: pa.Table) -> bytes:
+    """Rows as a Parquet file, which takes about half of Arrow's compressed stream."""
+    sink = pa.BufferOutputStream()
+    pq.write_table(table, sink, compression="zstd", use_dictionary=False, write_statistics=False)
+    return sink.getvalue().to_pybytes()
 
 
 def random_partition(df: DataFrame, n: int, row_key: str, seed: int = 0, out: str = "partition_no") -> DataFrame:
