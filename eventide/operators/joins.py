order_payment_reconcile_one_to_one: find pairs without joining the runs back

Symptom: order_payment_reconcile_one_to_one shuffled far more than it read.
Evidence: over 292,198 orders and payments it wrote 67 MB of shuffle, as the start of each run was aggregated and joined back to the rows, which computed all earlier steps a second time: 7 joins.
Fix: the start of a row's run is a running maximum, so that join is gone, and rows carry their time once, so that steps which deal out the same rows share one shuffle. Nothing new is broadcast.
Effect: at 1 GB of input CPU 509 -> 390 s, shuffle 0.80 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.10 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 122 -> 117 MB; at 6 GB of input CPU 1149 -> 821 s, shuffle 4.77 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.61 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 520 -> 390 s, shuffle 0.80 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.10 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 122 -> 117 MB.

@@ -117,7 +117,7 @@ def one_to_one_pairs(both: DataFrame, key: str, timeout="5 seconds", waiting_fir
     rows yet to come.
     """
     t_ms = duration_ms(timeout)
-    both = both.withColumn("_t", F.unix_micros("_ts"))
+    both = both.withColumn("_t", F.unix_micros("_ts")).drop("_ts")
     if waiting_first:
         # One numeric column that grows with (_pri, _t) carries the bucketing.
         both = both.withColumn("_o", F.col("_pri").cast("double") * F.lit(1e18) + F.col("_t").cast("double"))
@@ -130,22 +130,19 @@ def one_to_one_pairs(both: DataFrame, key: str, timeout="5 seconds", waiting_fir
     ], include_current=False, splits=splits)
     starts = ((F.col("_n_before") == 0) | (F.col("_prev_side") == F.col("_side"))
               | (F.col("_t") - F.col("_prev_t") > F.lit(t_ms * 1000)))
-    both = both.withColumn("_start", starts.cast("int")).drop("_prev_side", "_prev_t", "_n_before")
-    both = running_aggregates(both, [key], order, [Running("_run", "sum", "_start"),
-                                                   Running("_rownum", "count", None)], splits=splits)
-    run_first = both.groupBy(key, "_run").agg(F.min("_rownum").alias("_run_first")).select(
-        F.col(key).alias("_k"), F.col("_run").alias("_r"), "_run_first")
-    # Null ids are an id like any other: join null-safe so every row stays.
-    both = both.join(run_first, on=[both[key].eqNullSafe(run_first["_k"]), both["_run"] == run_first["_r"]]
-                     ).drop("_k", "_r").withColumn("_pair", F.floor((F.col("_rownum") - F.col("_run_first")) / 2))
-    pairs = both.groupBy(key, "_run", "_pair").agg(
-        F.min_by("_side", F.struct(*[F.col(c) for c in order])).alias("_first_side"),
+    both = both.withColumn("_start", F.when(starts, F.col("_n_before"))).drop("_prev_side", "_prev_t")
+    # A row's run is the latest start up to it, and its pair has the number of the pair's first row.
+    both = running_aggregates(both, [key], [order[0], "_n_before"], [Running("_run", "max", "_start")], splits=splits)
+    both = both.withColumn("_pair", F.col("_n_before") - (F.col("_n_before") - F.col("_run")) % 2)
+    is_order = F.col("_side") == 0
+    pairs = both.groupBy(key, "_pair").agg(
+        F.max(F.when(F.col("_n_before") == F.col("_pair"), F.col("_side"))).alias("_first_side"),
         F.count(F.lit(1)).alias("_n"),
-        F.max("_rownum").alias("_pair_last"),
-        F.max(F.when(F.col("_side") == 0, F.col("_seq"))).alias("order_seq"),
-        F.max(F.when(F.col("_side") == 1, F.col("_seq"))).alias("pay_seq"),
-        F.max(F.when(F.col("_side") == 0, F.col("_ts"))).alias("order_ts"),
-        F.max(F.when(F.col("_side") == 1, F.col("_ts"))).alias("pay_ts"),
+        F.max("_n_before").alias("_pair_last"),
+        F.max(F.when(is_order, F.col("_seq"))).alias("order_seq"),
+        F.max(F.when(~is_order, F.col("_seq"))).alias("pay_seq"),
+        F.timestamp_micros(F.max(F.when(is_order, F.col("_t")))).alias("order_ts"),
+        F.timestamp_micros(F.max(F.when(~is_order, F.col("_t")))).alias("pay_ts"),
     )
     status = (F.when(F.col("_n") == 2, F.lit("matched"))
               .when(F.col("order_seq").isNotNull(), F.lit("payment_missing"))
@@ -154,7 +151,7 @@ def one_to_one_pairs(both: DataFrame, key: str, timeout="5 seconds", waiting_fir
     cols = [key, status.alias("status"), first_side.alias("first_side"), "order_seq", "pay_seq", "order_ts", "pay_ts"]
     if not mark_last:
         return pairs.select(*cols)
-    key_last = both.groupBy(key).agg(F.max("_rownum").alias("_key_last")).select(F.col(key).alias("_k"), "_key_last")
+    key_last = both.groupBy(key).agg(F.max("_n_before").alias("_key_last")).select(F.col(key).alias("_k"), "_key_last")
     pairs = pairs.join(key_last, on=pairs[key].eqNullSafe(key_last["_k"])).drop("_k")
     last = (F.col("_n") == 1) & (F.col("_pair_last") == F.col("_key_last"))
     return pairs.select(*cols, last.alias("_last"))

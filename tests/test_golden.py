@@ -192,6 +192,18 @@ def test_reconcile_one_to_one_repeats_and_replacement(spark):
         ("payment_missing", 0, None), ("matched", 1, 0), ("matched", 2, 1)]
 
 
+def test_reconcile_one_to_one_keeps_ids_without_value_and_rows_that_come_twice(spark):
+    orders = _events(spark, [(None, 0), (None, 3000), ("", 0), ("x", 1000)])
+    pays = _events(spark, [(None, 1000), (None, 4000), ("x", 2000), ("x", 3000)])
+    pairs = joins.reconcile_one_to_one(orders.union(orders.where("order_id = 'x'")), pays)
+    got = [(r.order_id, r.status, r.first_side, r.order_seq, r.pay_seq) for r in pairs.collect()]
+    assert sorted(got, key=repr) == sorted([
+        (None, "matched", "order", 0, 0), (None, "matched", "order", 1, 1), ("", "payment_missing", None, 2, None),
+        ("x", "payment_missing", None, 3, None), ("x", "matched", "order", 3, 2), ("x", "order_missing", None, None, 3)], key=repr)
+    # Only the running values join, once for the pairs and twice for what the runs are found from.
+    assert pairs._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 3
+
+
 def test_followups_one_per_key_and_due_time(spark):
     df = spark.createDataFrame([("a", ms(0)), ("a", ms(0)), ("a", ms(1)), ("b", ms(0))], "k string, ts timestamp")
     got = sorted((r.k, int(r.due_ts.timestamp() * 1000)) for r in delayed_followups(df, "k", "ts", "5 seconds").collect())
